@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,11 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count them or add up their ``size``."""
-    observation = Observation()
-    total = F.count("*") if size is None else F.sum(size)
-    stored = materialize(rows.observe(observation, total.alias("total")))
-    return stored, observation.get.get("total") or 0
+    """Materialize ``rows``, and count them or add up their ``size``."""
+    # An Observation would save the second job, but in Spark 4.1 it leaves the session unable to
+    # serialize MLlib classifiers.
+    stored = materialize(rows)
+    return stored, stored.count() if size is None else stored.agg(F.sum(size)).first()[0] or 0
 
 
 def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:

@@ -18,13 +18,9 @@ def named_rows(values: Mapping[str, Column], name: str, value: str) -> Column:
     return F.stack(F.lit(len(values)), *cells).alias(name, value)
 
 
-def count_below(ascending: str, value: str, max_length: int) -> Column:
-    """How many entries of a sorted array column lie strictly below a value, by binary search."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max_length.bit_length())))
-    return F.expr(
-        f"aggregate(array({strides}), 0, (found, stride) -> "
-        f"if(get({ascending}, found + stride - 1) < {value}, found + stride, found))"
-    )
+def computed_once(value: Column) -> Column:
+    """``value`` behind a generator, so that the optimiser cannot copy it into later filters."""
+    return F.explode(F.array(value))
 
 
 def place_of_max(values: Column) -> Column:

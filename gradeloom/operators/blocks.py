@@ -105,7 +105,10 @@ def sum_over_batches(
 
 
 def sum_over_blocks(blocks: RDD, state: Any, summarise: Callable[[Any, Any], KeyedSums]) -> dict:
-    """One pass over cached blocks: the totals, per key, of ``summarise(block, state)``."""
+    """One pass over cached blocks: the totals, per key, of ``summarise(block, state)``.
+
+    The state is broadcast, so it may hold only built-in, NumPy and Arrow values.
+    """
     shared = blocks.context.broadcast(state)
 
     def partial(partition: Iterable) -> list[dict]:

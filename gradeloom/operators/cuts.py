@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import LABELS
-from gradeloom.functions.arrays import count_below
 from gradeloom.functions.scores import MIDPOINT_CUTS, label_inclusive, label_strict
 from gradeloom.operators.joins import Lookup
 from gradeloom.operators.kappa import kappa_of_matrices
-from gradeloom.operators.ranking import exact_quantiles, with_ranks
+from gradeloom.operators.ranking import exact_quantiles, with_bin, with_ranks
 
 CUT_COLUMNS = ("cut1", "cut2", "cut3", "cut4")
 
@@ -134,10 +133,9 @@ def grid_cuts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     read four times, so materialize it first.
     """
     lookup = Lookup(_grid_candidates(scored, keys), keys)
-    bin_number = count_below("candidates", "score", GRID_SIZE + len(GRID_PERCENTILES))
     histograms = (
-        lookup.attach(scored)
-        .groupBy(*keys, bin_number.alias("bin"))
+        with_bin(lookup.attach(scored), "candidates", GRID_SIZE + len(GRID_PERCENTILES))
+        .groupBy(*keys, "bin")
         .agg(*_label_counts())
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("bin", F.array(*_LABEL_COUNTS).alias("counts"))).alias("rows"))

@@ -9,16 +9,18 @@ results are exact.
 All functions take finite scores and non-null group ``keys``, and read their input three times.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.execution import materialize, parallelism
-from gradeloom.functions.arrays import count_below
+from gradeloom.functions.arrays import computed_once
 from gradeloom.operators.joins import join_lookup
 
 MIN_BUCKETS = 255
+_SEARCH_WAYS = 4
 
 
 def bucket_offsets(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,6 +31,21 @@ def bucket_offsets(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return sizes.withColumns({"_offset": before, "n": F.sum("_size").over(group)})
 
 
+def with_bin(scores: DataFrame, edges: str, max_edges: int) -> DataFrame:
+    """Add ``bin``: how many entries of the sorted array column ``edges`` lie below the score.
+
+    The search is unrolled into a few projections. These are compiled, while an array lambda would
+    be interpreted and would have the whole array copied into every row.
+    """
+    rows = scores.withColumn("bin", F.lit(0))
+    for level in reversed(range(math.ceil(math.log(max_edges + 1, _SEARCH_WAYS)))):
+        stride = _SEARCH_WAYS**level
+        probes = range(stride - 1, min(max_edges, stride * (_SEARCH_WAYS - 1)), stride)
+        passed = " + ".join(f"if(get({edges}, bin + {probe}) < score, 1, 0)" for probe in probes)
+        rows = rows.withColumn("bin", F.expr(f"bin + {stride} * ({passed})"))
+    return rows.withColumn("bin", computed_once(F.col("bin")))
+
+
 def _bucketed(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_bucket``, rising with the score. An odd bucket holds a single score value."""
     count = max(MIN_BUCKETS, 2 * parallelism(scores.sparkSession))
@@ -36,10 +53,9 @@ def _bucketed(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     sketch = F.expr(f"percentile_approx(score, array({fractions}), {4 * count})")
     edges = scores.groupBy(*keys).agg(F.array_distinct(sketch).alias("_edges"))
     return (
-        join_lookup(scores, edges, keys)
-        .withColumn("_gap", count_below("_edges", "score", count))
-        .withColumn("_bucket", F.expr("2 * coalesce(_gap, 0) + int(get(_edges, _gap) <=> score)"))
-        .drop("_edges", "_gap")
+        with_bin(join_lookup(scores, edges, keys), "_edges", count)
+        .withColumn("_bucket", F.expr("2 * bin + int(get(_edges, bin) <=> score)"))
+        .drop("_edges", "bin")
     )
 
 
@@ -111,5 +127,5 @@ def dictionary_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     )
     offsets = bucket_offsets(ordered, ["_column"], ["_range"]).select("_range", "_offset")
     within = F.row_number().over(Window.partitionBy("_range").orderBy(column))
-    number = (F.col("_offset") + within - 1).cast("int")
+    number = F.col("_offset") + within - 1
     return join_lookup(ordered, offsets, ["_range"]).select(column, number.alias(code))

@@ -42,12 +42,18 @@ def sized_for_passes(docs: DataFrame, specs: Sequence[TermSpec]) -> DataFrame:
     return docs.repartition(tasks, "id")
 
 
-def count_entries(documents: pa.Array | pa.ChunkedArray, terms: pa.Array) -> tuple:
-    """The rows, columns and counts of known terms in a column of term lists, row by row."""
+def known_terms(documents: pa.Array | pa.ChunkedArray, terms: pa.Array) -> tuple:
+    """The row and column of each occurrence of ``terms`` in a column of term lists, in order."""
     documents = whole(documents)
     columns = pc.index_in(documents.flatten(), terms).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(documents)), documents.value_lengths().to_numpy())
-    cells, counts = np.unique((rows * len(terms) + columns)[columns >= 0], return_counts=True)
+    return rows[columns >= 0], columns[columns >= 0]
+
+
+def count_entries(documents: pa.Array | pa.ChunkedArray, terms: pa.Array) -> tuple:
+    """The rows, columns and values of the documents' matrix of term counts, row by row."""
+    rows, columns = known_terms(documents, terms)
+    cells, counts = np.unique(rows * len(terms) + columns, return_counts=True)
     return *np.divmod(cells, max(1, len(terms))), counts
 
 

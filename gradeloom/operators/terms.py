@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.conventions import FOLDS
 from gradeloom.execution import materialize, union_all
+from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.text import char_ngrams, word_ngrams, words
 from gradeloom.operators.joins import join_lookup
 
@@ -65,8 +66,8 @@ def _term_totals(docs: DataFrame, spec: TermSpec, *keys: str) -> DataFrame:
 
     A document's distinct terms are listed ahead of its occurrences, and counted apart from them.
     """
-    listed = docs.select(*keys, F.explode(F.array(spec.terms())).alias("terms")).withColumn(
-        "distinct_terms", F.explode(F.array(F.array_distinct("terms")))
+    listed = docs.select(*keys, computed_once(spec.terms()).alias("terms")).withColumn(
+        "distinct_terms", computed_once(F.array_distinct("terms"))
     )
     entries = listed.select(
         *keys,

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from gradeloom.conventions import SEED
 from gradeloom.execution import local_table, materialize, task_count
-from gradeloom.functions.arrays import place_of_max
+from gradeloom.functions.arrays import computed_once, place_of_max
 from gradeloom.functions.text import words
 from gradeloom.operators.blocks import whole
 from gradeloom.operators.term_matrices import collect_vocabulary, count_entries
@@ -84,7 +84,7 @@ class TopicModel:
         shares = F.array_repeat(F.lit(1 / self._topics), self._topics)
         docs = self._docs
         if self._model is not None:
-            inferred = F.explode(F.array(vector_to_array("topicDistribution")))
+            inferred = computed_once(vector_to_array("topicDistribution"))
             docs = self._model.transform(docs).withColumn("inferred", inferred)
             shares = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(shares)
         mixes = docs.select(*self._docs.drop("features").columns, shares.alias("topic_shares"))

@@ -55,7 +55,8 @@ def metadata_features(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = read_table(spark, data_dir, "papers").withColumn("venue", venue_or(NO_VENUE))
     coded = join_lookup(papers, dictionary_codes(papers, "venue", "venue_code"), ["venue"])
     numbers, flags = metadata.numeric_metadata(), metadata.keyword_flags()
-    return coded.withColumns(numbers | flags).select("id", *numbers, "venue_code", *flags)
+    venue_code = F.col("venue_code").cast("int")
+    return coded.withColumns(numbers | flags).select("id", *numbers, venue_code, *flags)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,5 +124,10 @@ def stream_daily_grade_mix(
     mix = daily_grade_mix(stream_table(spark, data_dir, "fold_scores", files_per_batch))
     with JobRun(spark, "stream_daily_grade_mix", output_dir) as run:
         table = KeyedTable(run.table("daily_grade_mix"), mix.schema.toDDL(), mix.columns[:3])
-        drain(run, mix, table.upsert, mode="update")
+
+        def apply(changed: DataFrame, batch: int) -> None:
+            # Even a batch that is already stored must run, or its state would not be saved.
+            table.upsert(materialize(changed), batch)
+
+        drain(run, mix, apply, mode="update")
     return table.read()
