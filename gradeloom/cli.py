@@ -69,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--rebuild-stack", action="store_true", help="refit the final ensemble")
     source.add_argument("--bundle", help="grade from this saved bundle, not the final saved run")
     grade.add_argument("--expected", default=PREVIOUS_BEST, help="submission or CSV to compare")
-    grade.add_argument("--all-strategies", action="store_true", help="on a rebuild, write all eight")
+    grade.add_argument("--all-strategies", action="store_true", help="write all eight on rebuild")
 
     regress = command("regress", _regress, "train text regressors and save their scores")
     regress.add_argument("--encoder", nargs="+", default=ENCODERS)

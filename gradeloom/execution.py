@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SUMMARY_ROWS = 100_000
+_MIN_TASK_ROWS = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,9 +87,21 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal scanned papers out to all cores, ahead of work that far outweighs their bytes."""
+    """Deal scanned or materialized rows out to all cores, ahead of work that outweighs their bytes.
+
+    A large table has enough partitions already, and is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), "id")
+    return rows if rows.rdd.getNumPartitions() > 2 * cores else rows.repartition(cores, "id")
+
+
+def materialize_spread(rows: DataFrame) -> DataFrame:
+    """Materialize rows for several passes, on more tasks if Spark has packed them into too few."""
+    stored, count = materialize_measured(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, count // _MIN_TASK_ROWS)
+    if tasks > 3 and tasks > 3 * stored.rdd.getNumPartitions():
+        return materialize(stored.repartition(tasks, "id"))
+    return stored
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:

@@ -43,4 +43,5 @@ def venue_title_abstract() -> Column:
 def venue_year_text(abstract: str = "abstract") -> Column:
     """``venue: V | year: Y | Title.``, followed by the abstract unless it is a stub."""
     fields = venue_or(NO_VENUE), year_or_default(), title()
-    return _with_real_abstract(F.format_string("venue: %s | year: %d | %s.", *fields), " ", abstract)
+    heading = F.format_string("venue: %s | year: %d | %s.", *fields)
+    return _with_real_abstract(heading, " ", abstract)

@@ -8,6 +8,10 @@ from gradeloom.functions.arrays import using
 # Unicode white space, no-break space included; a plain \s covers ASCII only.
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
+_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A word: two or more Unicode letters, numbers or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
 
@@ -24,7 +28,7 @@ def lowered(text: Column | str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def normalize(text: Column | str) -> Column:

@@ -48,6 +48,11 @@ def _label_counts() -> list[Column]:
     return [F.expr(f"count_if(label = {label}) AS n{label}") for label in LABELS]
 
 
+def _across_cores(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Histograms are so small that Spark would otherwise run all searches in one task."""
+    return histograms.repartition(histograms.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _running_counts(histogram: np.ndarray) -> np.ndarray:
     """Row b counts each label in the bins before boundary b; the last row counts them all."""
     return np.vstack([np.zeros(len(LABELS)), np.cumsum(histogram, axis=0, dtype=float)])
@@ -137,6 +142,7 @@ def grid_cuts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         with_bin(lookup.attach(scored), "candidates", GRID_SIZE + len(GRID_PERCENTILES))
         .groupBy(*keys, "bin")
         .agg(*_label_counts())
+        .transform(_across_cores, keys)
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("bin", F.array(*_LABEL_COUNTS).alias("counts"))).alias("rows"))
     )
@@ -209,4 +215,4 @@ def free_cuts(
         return pd.DataFrame([(*key, int(running[-1].sum()), *cuts, kappas.max(), start_kappa)])
 
     schema = f"{scored.select(*keys).schema.toDDL()}, {_RESULT}, start_kappa double"
-    return histogram.groupBy(*keys).applyInPandas(search, schema)
+    return _across_cores(histogram, keys).groupBy(*keys).applyInPandas(search, schema)

@@ -70,12 +70,13 @@ def confusion_matrix(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def kappa_of_matrices(matrices: np.ndarray) -> np.ndarray:
     """Kappa of each matrix in a stack of 5 x 5 confusion matrices; NaN where undefined."""
-    first, second = matrices.sum(axis=2), matrices.sum(axis=1)
-    ranks = np.cumsum(first + second > 0, axis=1, dtype=float)
-    n = first.sum(axis=1)
-    margins = (ranks * first).sum(axis=1) * (ranks * second).sum(axis=1)
-    joint = np.einsum("ki,kij,kj->k", ranks, matrices, ranks)
-    expected = n * (ranks**2 * (first + second)).sum(axis=1) - 2 * margins
+    cells = np.ascontiguousarray(matrices.T, dtype=float)
+    first, second = cells.sum(axis=1), cells.sum(axis=0)
+    ranks = np.tri(len(cells)) @ (first + second > 0)
+    n = first.sum(axis=0)
+    margins = (ranks * first).sum(axis=0) * (ranks * second).sum(axis=0)
+    joint = (ranks * (cells * ranks).sum(axis=1)).sum(axis=0)
+    expected = n * (ranks**2 * (first + second)).sum(axis=0) - 2 * margins
     return 2 * (n * joint - margins) / np.where(expected > 0, expected, np.nan)
 
 

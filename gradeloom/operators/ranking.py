@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.execution import materialize, parallelism
+from gradeloom.execution import materialize, materialize_spread, parallelism
 from gradeloom.functions.arrays import computed_once
 from gradeloom.operators.joins import join_lookup
 
@@ -65,7 +65,7 @@ def with_ranks(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``n`` is the size of the group, ``below`` and ``through`` count its scores strictly below and
     at or below the row's, ``rank`` runs from 1 with ties averaged, and ``pct_rank`` is rank / n.
     """
-    rows = _bucketed(materialize(scores), keys)
+    rows = _bucketed(materialize_spread(scores), keys)
     rows = join_lookup(rows, bucket_offsets(rows, keys, ["_bucket"]), [*keys, "_bucket"])
     is_tie = F.col("_bucket") % 2 == 1
     salt = F.when(is_tie, F.pmod(F.xxhash64("id"), F.lit(parallelism(scores.sparkSession))))
@@ -90,30 +90,32 @@ def exact_quantiles(
     hold a wanted position are shuffled. Materialize ``scores`` first if they are costly.
     """
 
-    def position(point: Column) -> Column:
-        return (F.col("n") - 1) * point / out_of
+    def is_read_from(start: Column, size: Column) -> Column:
+        """Whether ``point`` needs any of the ``size`` scores from position ``start`` on."""
+        return (position > start - 1) & (position < start + size)
 
-    def points_within(start: Column, size: Column) -> Column:
-        """The points that are read from any of the ``size`` scores from ``start`` on."""
-        return F.filter(
-            wanted, lambda point: (position(point) > start - 1) & (position(point) < start + size)
-        )
-
-    wanted = F.lit(sorted(set(points)))
+    position = (F.col("n") - 1) * F.col("point") / out_of
     rows = _bucketed(scores.select(*keys, "score"), keys)
-    buckets = bucket_offsets(rows, keys, ["_bucket"])
-    needed = buckets.where(F.size(points_within(F.col("_offset"), F.col("_size"))) > 0)
+    needed = (
+        bucket_offsets(rows, keys, ["_bucket"])
+        .withColumn("point", F.explode(F.lit(sorted(set(points)))))
+        .where(is_read_from(F.col("_offset"), F.col("_size")))
+        .groupBy(*keys, "_bucket", "_offset", "n")
+        .agg(F.collect_list("point").alias("points"))
+    )
     values = (
         join_lookup(rows, needed, [*keys, "_bucket"], "inner")
-        .groupBy(*keys, "_bucket", "_offset", "n", "score")
+        .groupBy(*needed.columns, "score")
         .agg(F.count("*").alias("ties"))
     )
     running = F.sum("ties").over(Window.partitionBy(*keys, "_bucket").orderBy("score"))
-    neighbours = values.withColumn("below", F.col("_offset") + running - F.col("ties")).withColumn(
-        "point", F.explode(points_within(F.col("below"), F.col("ties")))
+    neighbours = (
+        values.withColumn("below", F.col("_offset") + running - F.col("ties"))
+        .withColumn("point", F.explode("points"))
+        .where(is_read_from(F.col("below"), F.col("ties")))
     )
     low, high = F.min("score"), F.max("score")
-    fraction = F.first(position(F.col("point")) % 1)
+    fraction = F.first(position % 1)
     return neighbours.groupBy(*keys, "point").agg((low + (high - low) * fraction).alias("score"))
 
 

@@ -12,7 +12,9 @@ _SLAB_ENTRIES = 8_192
 SparseMatrix = tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
-def from_entries(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int):
+def from_entries(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
+) -> SparseMatrix:
     """The matrix of ``height`` rows that holds ``values`` at ``(rows, columns)``."""
     order = np.argsort(rows, kind="stable")
     columns = columns[order].astype(np.min_scalar_type(columns.max(initial=0)))
@@ -33,7 +35,7 @@ def from_entries(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, heig
 def multiply(matrix: SparseMatrix, dense: np.ndarray) -> np.ndarray:
     """The product with the first axis of ``dense``."""
     height, slabs = matrix
-    product = np.zeros((height, *dense.shape[1:]))
+    product = np.zeros((height, *dense.shape[1:]), dense.dtype)
     if slabs:
         flat, target = dense.reshape(len(dense), -1), product.reshape(height, -1)
         for members, columns, values in slabs:
@@ -41,6 +43,11 @@ def multiply(matrix: SparseMatrix, dense: np.ndarray) -> np.ndarray:
     return product
 
 
+def row_means(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+    """For each of ``height`` rows, the mean of the ``dense`` rows that it lists; 0 without any."""
+    return multiply(from_entries(rows, columns, 1 / np.bincount(rows)[rows], height), dense)
+
+
 def squared(matrix: SparseMatrix) -> SparseMatrix:
     """The matrix with every entry squared."""
     height, slabs = matrix

@@ -124,8 +124,8 @@ def repeated_stack(
             for (half,), part in groups(batch, ["half"]):
                 for alpha in alphas:
                     scores = to_vectors(seed_scores(part, half == "test", alpha))
-                    trial = part.select(kept).append_column("alpha", np.full(len(part), alpha * 1.0))
-                    yield trial.append_column("seed_scores", scores)
+                    values = *part.select(kept).columns, pa.repeat(float(alpha), len(part)), scores
+                    yield pa.record_batch(list(values), [*kept, "alpha", "seed_scores"])
 
     schema = f"{folded.select(*kept).schema.toDDL()}, alpha double, seed_scores array<double>"
     total = " + ".join(f"seed_scores[{repeat}]" for repeat in range(len(seeds)))

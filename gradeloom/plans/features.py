@@ -91,10 +91,10 @@ def target_encode_fold_means(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = modelling_papers(read_table(spark, data_dir, "papers"))
     encoded = encoding.with_fold_means(rows, venue_or(NO_VENUE), "means")
     per_fit = F.posexplode(F.slice("means", 1, len(FOLDS))).alias("held_out", "venue_mean")
-    usage = "CASE WHEN fold IS NULL THEN 'test' WHEN fold = held_out THEN 'validation' ELSE 'fit' END"
-    return encoded.select("id", "fold", per_fit).selectExpr(
-        "held_out", "id", f"{usage} AS usage", "venue_mean"
-    )
+    is_held_out = F.col("fold") == F.col("held_out")
+    usage = F.when(F.isnull("fold"), "test").when(is_held_out, "validation").otherwise("fit")
+    means = encoded.select("id", "fold", per_fit)
+    return means.select("held_out", "id", usage.alias("usage"), "venue_mean")
 
 
 def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

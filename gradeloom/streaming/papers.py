@@ -79,7 +79,9 @@ def _grading_model(run: JobRun, data_dir: str, tag: str) -> dict[tuple, np.ndarr
         rows = embedded_papers(read_table(spark, data_dir, "papers"), vectors, [tag])
         if not (fits := fit_ridge(rows, EMBEDDING_ALPHA)):
             return fits
-        saved.write(local_table(spark, enumerate(fits[()].tolist()), "fit int, weights array<double>"))
+        saved.write(
+            local_table(spark, enumerate(fits[()].tolist()), "fit int, weights array<double>")
+        )
     return {(): np.array([row.weights for row in sorted(collect_summary(saved.read()))])}
 
 
@@ -93,7 +95,9 @@ def stream_grade_new_papers(
     """Train a ridge model on one embedding set once, then grade test papers as vectors arrive."""
     with JobRun(spark, "stream_grade_new_papers", output_dir) as run:
         fits = _grading_model(run, data_dir, tag)
-        grades = KeyedTable(run.table("streamed_grades"), "id bigint, score double, label int", ["id"])
+        grades = KeyedTable(
+            run.table("streamed_grades"), "id bigint, score double, label int", ["id"]
+        )
         papers = read_table(spark, data_dir, "papers").where(is_test())
         label = overridden(label_strict(F.col("score"), TUNED_CUTS_TV), is_frontmatter())
 

@@ -38,7 +38,7 @@ class KeyedTable:
         self._table.write(rows, batch=batch, is_whole=is_merge)
 
     def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, as it is or as it was, optionally only where key columns are in ``matching``."""
+        """The table, now or before a batch; with ``matching``, only the keys found in it."""
         layers = self._layers(before_batch)
         rows = union_all([self._empty, *map(self._table.read, layers)])
         if matching is not None:

@@ -67,7 +67,9 @@ def kappa(labels, predictions) -> float:
 
 
 def percentiles(scores, points) -> list[float]:
-    return list(np.interp((len(scores) - 1) * np.array(points) / 100, range(len(scores)), sorted(scores)))
+    return list(
+        np.interp((len(scores) - 1) * np.array(points) / 100, range(len(scores)), sorted(scores))
+    )
 
 
 def cut_labels(scores, cuts, inclusive: bool = False) -> np.ndarray:
@@ -98,7 +100,9 @@ def grid_search(scores: np.ndarray, labels: np.ndarray) -> tuple[list[float], fl
 
 def ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> Callable:
     centred = x - x.mean(axis=0)
-    weights = centred.T @ np.linalg.solve(centred @ centred.T + alpha * np.eye(len(x)), y - y.mean())
+    weights = centred.T @ np.linalg.solve(
+        centred @ centred.T + alpha * np.eye(len(x)), y - y.mean()
+    )
     return lambda rows: (rows - x.mean(axis=0)) @ weights + y.mean()
 
 

@@ -58,7 +58,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name, rows in tables.items():
         table_dir = folder / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
-        pq.write_table(to_table(name, rows), table_dir / f"{len(list(table_dir.iterdir()))}.parquet")
+        pq.write_table(
+            to_table(name, rows), table_dir / f"{len(list(table_dir.iterdir()))}.parquet"
+        )
     return str(folder)
 
 
@@ -95,7 +97,9 @@ def _score(draw: random.Random, paper: dict) -> float | None:
 
 
 def _vector(draw: random.Random, paper: dict, width: int) -> list[float]:
-    sound = [paper["grade"] - 2.5 + draw.gauss(0, 1), 0.0, *(draw.gauss(0, 1) for _ in range(width - 2))]
+    sound = [
+        paper["grade"] - 2.5 + draw.gauss(0, 1), 0.0, *(draw.gauss(0, 1) for _ in range(width - 2))
+    ]
     odd = [[0.0] * width, [1.0, 0.0, *sound[2:3] * (width - 2)], [1.0] + [0.0] * (width - 1)]
     return draw.choice([sound] * 25 + odd + [[math.nan, *sound[1:]], [-math.inf, *sound[1:]]])
 
@@ -107,7 +111,9 @@ def _delivered(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _prediction_log(draw: random.Random, papers: list[dict]) -> list[dict]:
-    trainings = [("ft2_alder_venue_title", 0, 5), ("ft2_alder_venue_title", 1, 5), ("ft2_new", 0, 3)]
+    trainings = [
+        ("ft2_alder_venue_title", 0, 5), ("ft2_alder_venue_title", 1, 5), ("ft2_new", 0, 3)
+    ]
     attempts = [
         {"model": model, "replicate": replicate, "fold": fold, "id": paper["id"]}
         | {"venue": paper["venue"], "score": _score(draw, paper)}

@@ -100,7 +100,9 @@ def test_embedding_models(spark, request, data, job, fit, error):
             *brute_force.with_vectors(data_dir, tag), brute_force.standardised(fit)
         ).items()
     }
-    assert keyed(job(spark, data_dir), "tag", "id", value="score") == pytest.approx(expected, abs=error)
+    assert keyed(job(spark, data_dir), "tag", "id", value="score") == pytest.approx(
+        expected, abs=error
+    )
 
 
 def test_custom_least_squares(spark, odd_dir):
@@ -171,6 +173,8 @@ def _fold_encoding(spark, data_dir):
 def test_labels_of_a_fold_never_reach_its_scores(spark, odd_dir, tmp_path, job):
     held_out = {p["id"] for p in brute_force.split_papers(odd_dir)[0] if p["fold"] == 3}
     papers = [p | {"label": 5} if p["id"] in held_out else p for p in load(odd_dir, "papers")]
-    changed_dir = write_tables(tmp_path, papers=papers, paper_vectors=load(odd_dir, "paper_vectors"))
+    changed_dir = write_tables(
+        tmp_path, papers=papers, paper_vectors=load(odd_dir, "paper_vectors")
+    )
     before, after = scores_of(job(spark, odd_dir)), scores_of(job(spark, changed_dir))
     assert {id_ for id_ in before if before[id_] == pytest.approx(after[id_])} == held_out

@@ -46,7 +46,9 @@ def test_ranks_and_quantiles_are_exact_under_skew(spark):
     assert keyed(with_ranks(rows, ["model"]), "id", value="rank") == dict(pd.Series(values).rank())
     points = list(range(101))
     found = keyed(exact_quantiles(rows, ["model"], points, 100), "point", value="score")
-    assert [found[p] for p in points] == pytest.approx(brute_force.percentiles(values, points), 1e-14)
+    assert [found[p] for p in points] == pytest.approx(
+        brute_force.percentiles(values, points), 1e-14
+    )
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

@@ -38,7 +38,9 @@ def test_csv_files_are_typed_checked_and_cleaned(spark, tmp_path):
             [3, "Too many", "kr", 2020, "", "", 1, 1],
             [4, "Bad label", "kr", 2020, "", "", 9],
         ],
-        "public": [["id", "title", "venue", "year", "authors", "doi"], [5, "", "kr", "n/a", "", ""]],
+        "public": [
+            ["id", "title", "venue", "year", "authors", "doi"], [5, "", "kr", "n/a", "", ""]
+        ],
     }
     for split, rows in files.items():
         with open(tmp_path / split, "w", newline="") as file:
@@ -83,7 +85,9 @@ def test_later_cache_files_win(spark, tmp_path):
     paths[0].write_text(json.dumps({"1": "x", "2": "old", "3": None}, indent=2))
     paths[1].write_text(json.dumps({"2": 5}))
     shards = abstracts.parse_shards(abstracts.read_cache_files(spark, list(map(str, paths))))
-    assert keyed(abstracts.abstract_lookup(shards), "id", value="abstract") == {1: "x", 2: "", 3: ""}
+    assert keyed(abstracts.abstract_lookup(shards), "id", value="abstract") == {
+        1: "x", 2: "", 3: ""
+    }
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):

@@ -37,7 +37,9 @@ def run_with_a_crash(spark, monkeypatch, folder, job, table, rows):
     return run()
 
 
-@pytest.mark.parametrize("name", ["stream_average_scores", "stream_fold_kappa", "stream_daily_grade_mix"])
+@pytest.mark.parametrize(
+    "name", ["stream_average_scores", "stream_fold_kappa", "stream_daily_grade_mix"]
+)
 def test_prediction_streams(spark, odd_dir, monkeypatch, tmp_path, name):
     write_tables(tmp_path, papers=load(odd_dir, "papers"))
     job, log = getattr(predictions, name), load(odd_dir, "fold_scores")
@@ -67,7 +69,9 @@ def test_embedding_papers(spark, odd_dir, monkeypatch, tmp_path):
     write_tables(tmp_path, encoder_tokens=load(odd_dir, "encoder_tokens"))
     rows, elm = load(odd_dir, "papers"), brute_force.token_encoder(odd_dir, "elm")
     known = {row["token"] for row in load(odd_dir, "encoder_tokens") if row["encoder"] == "elm"}
-    store = run_with_a_crash(spark, monkeypatch, tmp_path, papers.stream_embed_papers, "papers", rows)
+    store = run_with_a_crash(
+        spark, monkeypatch, tmp_path, papers.stream_embed_papers, "papers", rows
+    )
     found = keyed(store, "id")
     assert len(found) == len(rows)
     for paper in rows:
@@ -93,4 +97,6 @@ def test_late_papers_are_graded_by_the_saved_model(spark, odd_dir, tmp_path):
     assert found.keys() == {paper["id"] for paper in test}
     for id_, row in found.items():
         assert row["score"] == pytest.approx(scores[id_])
-        assert row["label"] == (1 if flagged[id_] else brute_force.cut_labels(scores[id_], TUNED_CUTS_TV))
+        assert row["label"] == (
+            1 if flagged[id_] else brute_force.cut_labels(scores[id_], TUNED_CUTS_TV)
+        )
