@@ -13,7 +13,6 @@ from gradeloom.plans.embeddings import ENCODERS
 from gradeloom.plans.submissions import PREVIOUS_BEST
 from gradeloom.reporting import JobRun, logger
 from gradeloom.session import build_session
-from gradeloom.sources.csv_records import read_csv_files
 
 _SPLITS = ("train", "public", "private")
 
@@ -35,10 +34,9 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return feature_bank.run_all_stages(spark, args.data_dir, args.output, args.reuse_scores)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    records = read_csv_files(spark, {split: getattr(args, split) for split in _SPLITS})
-    with JobRun(spark, "ingest_csv_files", args.output) as run:
-        return ingestion.store_delivery(run, records)
+def _import_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    splits = {split: getattr(args, split) for split in _SPLITS}
+    return ingestion.import_files(spark, splits, args.template, args.output, args.abstracts)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,9 +76,11 @@ def build_parser() -> argparse.ArgumentParser:
     run_all = command("run-all", _run_all, "run every stage from raw papers to grades")
     run_all.add_argument("--reuse-scores", action="store_true", help="keep stored regressor scores")
 
-    ingest = command("ingest", _ingest, "turn CSV files into a paper table", reads_tables=False)
+    files = command("import", _import_files, "build input tables from files", reads_tables=False)
     for split in _SPLITS:
-        ingest.add_argument(f"--{split}", required=True, help=f"CSV file or folder of {split}")
+        files.add_argument(f"--{split}", required=True, help=f"CSV file or folder of {split}")
+    files.add_argument("--template", required=True, help="CSV of the ids to grade, in order")
+    files.add_argument("--abstracts", nargs="+", default=(), help="JSON files of id to abstract")
 
     run = command("run", _run_job, "run any one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-TREE_FAN_IN = 32
+TREE_FAN_IN = 16
 
 KeyedSums = Iterable[tuple[Hashable, Any]]
 

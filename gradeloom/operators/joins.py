@@ -47,13 +47,11 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self._hot_keys(rows))
         ways = F.coalesce("_ways", F.lit(1))
-        salt = F.pmod(F.xxhash64(*rows.columns), ways)
-        salted = rows.join(hot, self.keys, "left").withColumn("_salt", salt)
+        draw = F.xxhash64("id") if "id" in rows.columns else F.xxhash64(*rows.columns)
         # A null key matches nothing, so its rows may go anywhere.
         is_unmatched = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
-        salted = salted.withColumn(
-            "_salt", F.when(is_unmatched, F.xxhash64(*rows.columns)).otherwise(F.col("_salt"))
-        )
+        salt = F.when(is_unmatched, draw).otherwise(F.pmod(draw, ways))
+        salted = rows.join(hot, self.keys, "left").withColumn("_salt", salt)
         copies = self.table.join(hot, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
         )

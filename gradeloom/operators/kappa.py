@@ -106,6 +106,11 @@ def resampled_kappa(
     return matrices.withColumn("kappa_std", deviations("cells")).drop("cells")
 
 
+def best_first(value: float | None) -> float:
+    """A sort key that puts the highest kappa first and a missing one last."""
+    return np.inf if value is None else -value
+
+
 def kappa_spread() -> list[Column]:
     """Aggregates that summarise repeated measurements of ``kappa``."""
     return [

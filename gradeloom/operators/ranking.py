@@ -95,7 +95,7 @@ def exact_quantiles(
         return (position > start - 1) & (position < start + size)
 
     position = (F.col("n") - 1) * F.col("point") / out_of
-    rows = _bucketed(scores.select(*keys, "score"), keys)
+    rows = _bucketed(scores, keys)
     needed = (
         bucket_offsets(rows, keys, ["_bucket"])
         .withColumn("point", F.explode(F.lit(sorted(set(points)))))

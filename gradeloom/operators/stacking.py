@@ -15,6 +15,7 @@ from gradeloom.functions.scores import is_finite
 from gradeloom.operators.blocks import groups, to_matrix, to_vectors
 from gradeloom.operators.cuts import CUT_COLUMNS, grid_cuts
 from gradeloom.operators.folds import fold_lists
+from gradeloom.operators.kappa import best_first
 from gradeloom.operators.moments import pairwise_moments
 from gradeloom.operators.ranking import with_ranks
 from gradeloom.operators.ridge import fold_coefficients, fold_moments, predict
@@ -159,7 +160,7 @@ def rank_trials(stacks: DataFrame, alphas: Sequence[float], per_seed: bool = Tru
     """
     scores = F.array_prepend("seed_scores", F.col("score")) if per_seed else F.array("score")
     candidates = stacks.where("half = 'oof'").select(
-        "alpha", "label", "is_tv", F.posexplode(scores).alias("repeat", "score")
+        "id", "alpha", "label", "is_tv", F.posexplode(scores).alias("repeat", "score")
     )
     keys = ["alpha", "slice", "repeat"]
     searches = sorted(collect_summary(grid_cuts(by_slice(candidates.where(is_finite())), keys)))
@@ -173,4 +174,4 @@ def rank_trials(stacks: DataFrame, alphas: Sequence[float], per_seed: bool = Tru
         return SliceResult(found[0].kappa, tuple(found[0][cut] for cut in CUT_COLUMNS), *spread)
 
     trials = [Trial(alpha, result(alpha, "all"), result(alpha, "tv")) for alpha in alphas]
-    return sorted(trials, key=lambda t: (t.tv.kappa is None, -(t.tv.kappa or 0.0), t.alpha))
+    return sorted(trials, key=lambda trial: (best_first(trial.tv.kappa), trial.alpha))

@@ -20,7 +20,7 @@ from gradeloom.operators.blocks import whole
 from gradeloom.operators.term_matrices import collect_vocabulary, count_entries
 from gradeloom.operators.terms import content_words
 
-_MIN_TASK_DOCS = 1_000
+_MIN_TASK_DOCS = 300
 _MAX_TASK_DOCS = 500_000
 
 

@@ -7,6 +7,7 @@ from gradeloom.conventions import LABELS
 from gradeloom.execution import local_table
 from gradeloom.functions.frontmatter import is_frontmatter, rule_flag
 from gradeloom.functions.metadata import UNKNOWN_VENUE, venue_or
+from gradeloom.functions.splits import has_valid_label, is_fittable, is_graded, is_test, is_train
 from gradeloom.functions.text import normalize
 from gradeloom.operators import profiling
 from gradeloom.operators.calibration import LabelCounts
@@ -48,6 +49,27 @@ def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.shared_values(read_table(spark, data_dir, "papers"), kinds)
 
 
+def consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up, in one checklist, whether papers and template are fit to train and grade on."""
+    papers = read_table(spark, data_dir, "papers")
+    template = read_table(spark, data_dir, "output_template")
+    test, shared = papers.where(is_test()), split_overlap_audit(spark, data_dir)
+    findings = {
+        "repeated_ids": papers.groupBy("id").count().where("count > 1"),
+        "train_without_label": papers.where(is_train() & ~has_valid_label()),
+        "graded_without_fold": papers.where(is_graded() & ~is_fittable().eqNullSafe(True)),
+        "shared_titles": shared.where("kind = 'title'"),
+        "shared_dois": shared.where("kind = 'doi'"),
+        "test_not_in_template": test.join(template, "id", "left_anti"),
+        "template_not_in_test": template.join(test, "id", "left_anti"),
+    }
+    counts = union_all(
+        rows.agg(F.lit(name).alias("check_name"), F.count("*").alias("findings"))
+        for name, rows in findings.items()
+    )
+    return counts.withColumn("passed", F.col("findings") == 0)
+
+
 def frontmatter_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many papers each front-matter rule flags, and how often it is right."""
     rules = {"is_frontmatter": is_frontmatter(), "rule_flag": rule_flag() == 1}

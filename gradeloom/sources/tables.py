@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Each lies at ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gradeloom.sources import files
 
@@ -42,6 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input in its declared schema. An existing one is an error."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

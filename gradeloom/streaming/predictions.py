@@ -19,6 +19,8 @@ from gradeloom.streaming.sinks import KeyedTable, drain
 
 _TRAINING_KEY = ["model", "replicate", "fold"]
 _TRAINING = "model string, replicate int, fold int"
+_CELLS = f"{_TRAINING}, label int, predicted int, n bigint"
+_METRICS = f"{_TRAINING}, n_papers bigint, kappa double"
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -72,12 +74,8 @@ def stream_fold_kappa(
 
     with JobRun(spark, "stream_fold_kappa", output_dir) as run:
         attempts = _attempts(run)
-        cells = KeyedTable(
-            run.table("fold_confusion"), f"{_TRAINING}, label int, predicted int, n bigint", cell_key
-        )
-        metrics = KeyedTable(
-            run.table("fold_kappa"), f"{_TRAINING}, n_papers bigint, kappa double", _TRAINING_KEY
-        )
+        cells = KeyedTable(run.table("fold_confusion"), _CELLS, cell_key)
+        metrics = KeyedTable(run.table("fold_kappa"), _METRICS, _TRAINING_KEY)
 
         def apply(log: DataFrame, batch: int) -> None:
             arrived = materialize(latest_attempts(log.join(papers, ["id", "fold"], "left_semi")))
