@@ -2,9 +2,11 @@
 
 import math
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import cycle
 from typing import Any
 
 import pyarrow as pa
@@ -49,6 +51,25 @@ def materialize_measured(rows: DataFrame, size: Column | None = None) -> tuple[D
     return stored, stored.count() if size is None else stored.agg(F.sum(size)).first()[0] or 0
 
 
+class LoopState:
+    """A table that a loop replaces again and again, kept in the shared folder.
+
+    Checkpoints would pile up, and would carry a size estimate that every join multiplies until
+    planning grinds to a halt. This alternates between two folders of its own instead.
+    """
+
+    def __init__(self, first: DataFrame):
+        folder = f"{shared_folder(first.sparkSession)}/gradeloom/loop-{uuid.uuid4().hex}"
+        self._paths = cycle([f"{folder}/even", f"{folder}/odd"])
+        self.replace(first)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows``, which may be derived from the current ones but from no earlier ones."""
+        path = next(self._paths)
+        rows.write.mode("overwrite").parquet(path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect a table that should be small, failing clearly if it is not."""
     rows = summary.take(max_rows + 1)

@@ -18,6 +18,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 TREE_FAN_IN = 16
+_MAX_GATHERED_BYTES = 512 << 20
 
 KeyedSums = Iterable[tuple[Hashable, Any]]
 
@@ -85,11 +86,11 @@ def add_by_key(pairs: KeyedSums, add: Callable = operator.add) -> dict:
     return totals
 
 
-def _add_in_tree(partials: RDD, add: Callable = operator.add) -> dict:
+def _add_in_tree(partials: RDD, add: Callable = operator.add, fan_in: int = TREE_FAN_IN) -> dict:
     def merge(first: dict, second: dict) -> dict:
         return add_by_key(chain(first.items(), second.items()), add)
 
-    depth = math.ceil(math.log(max(2, partials.getNumPartitions()), TREE_FAN_IN))
+    depth = math.ceil(math.log(max(2, partials.getNumPartitions()), fan_in))
     return partials.treeAggregate({}, merge, merge, depth)
 
 
@@ -104,17 +105,21 @@ def sum_over_batches(
     return _add_in_tree(map_batches(rows, partial), add)
 
 
-def sum_over_blocks(blocks: RDD, state: Any, summarise: Callable[[Any, Any], KeyedSums]) -> dict:
+def sum_over_blocks(
+    blocks: RDD, state: dict[Any, np.ndarray], summarise: Callable[[Any, dict], KeyedSums]
+) -> dict:
     """One pass over cached blocks: the totals, per key, of ``summarise(block, state)``.
 
-    The state is broadcast, so it may hold only built-in, NumPy and Arrow values.
+    The state is broadcast. Sums are about as large, so a large state is gathered in a deeper tree.
     """
+    size = 1 + sum(array.nbytes for array in state.values())
+    fan_in = max(2, min(TREE_FAN_IN, _MAX_GATHERED_BYTES // size))
     shared = blocks.context.broadcast(state)
 
     def partial(partition: Iterable) -> list[dict]:
         return [add_by_key(pair for block in partition for pair in summarise(block, shared.value))]
 
     try:
-        return _add_in_tree(blocks.mapPartitions(partial))
+        return _add_in_tree(blocks.mapPartitions(partial), fan_in=fan_in)
     finally:
         shared.destroy()

@@ -1,0 +1,203 @@
+"""Text models whose vocabulary is too large to send to every executor.
+
+The coefficients stay in a table with one row per fold and term, and meet the papers in joins. The
+search is the usual one, but it only handles each vector's coordinates in the few vectors that the
+table stores, and their inner products (Chen, Wang and Zhou, 2014). A pass costs several shuffles,
+so this is the slow way; it is exact, and no machine ever holds the model.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from weakref import WeakSet
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gradeloom.conventions import FOLDS, LABELS
+from gradeloom.execution import LoopState, collect_summary, materialize, union_all
+from gradeloom.operators.blocks import (
+    KeyedSums,
+    groups,
+    sum_over_batches,
+    to_column,
+    to_matrix,
+    to_vectors,
+)
+from gradeloom.operators.descent import Evaluation, minimize_together, quasi_newton
+from gradeloom.operators.joins import join_lookup
+from gradeloom.operators.linear import Logistic, Ridge
+from gradeloom.operators.terms import TermSpec, fold_vocabularies, tfidf_weights
+
+_KEY = ["fold", "block", "term"]
+_INTERCEPT_BLOCK = -1
+
+
+class _Space:
+    """One fold's stored vectors: their inner products, and the combinations still in use."""
+
+    def __init__(self):
+        self.products = np.zeros((1, 1))
+        self.in_use: WeakSet[_Combination] = WeakSet()
+
+    def rebase(self) -> np.ndarray:
+        """Make the combinations in use the stored vectors, leaving the last place for one more.
+
+        Returns their coordinates in the vectors stored so far.
+        """
+        kept = list(self.in_use)
+        recipes = np.array([vector.coordinates for vector in kept])
+        for vector, coordinates in zip(kept, np.eye(len(kept) + 1)):
+            vector.coordinates = coordinates
+        return recipes
+
+
+class _Combination:
+    """A linear combination of a space's stored vectors."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, space: _Space, coordinates: np.ndarray):
+        self.space, self.coordinates = space, coordinates
+        space.in_use.add(self)
+
+    def __add__(self, other: "_Combination") -> "_Combination":
+        return _Combination(self.space, self.coordinates + other.coordinates)
+
+    def __sub__(self, other: "_Combination") -> "_Combination":
+        return _Combination(self.space, self.coordinates - other.coordinates)
+
+    def __rmul__(self, factor: float) -> "_Combination":
+        return _Combination(self.space, factor * self.coordinates)
+
+    def __matmul__(self, other: "_Combination") -> float:
+        return self.coordinates @ self.space.products @ other.coordinates
+
+
+def _entries(docs: DataFrame, blocks: Sequence[TermSpec], intercept: float) -> DataFrame:
+    """``(id, half, label, fold, is_fitted, block, term, weight)`` under every held-out fold."""
+    per_fold = docs.withColumnRenamed("fold", "own").withColumn("fold", F.explode(F.lit([*FOLDS])))
+    roles = per_fold.selectExpr("id", "half", "label", "fold", "(own != fold) IS TRUE AS is_fitted")
+    constant = {"block": F.lit(_INTERCEPT_BLOCK), "term": F.lit(""), "weight": F.lit(intercept)}
+    parts = [roles.withColumns(constant)]
+    for block, spec in enumerate(blocks):
+        vocabulary = fold_vocabularies(docs.where("fold IS NOT NULL"), [spec])[spec]
+        weights = tfidf_weights(per_fold, spec, vocabulary, ["fold"])
+        parts.append(roles.join(weights, ["id", "fold"]).withColumn("block", F.lit(block)))
+    return materialize(union_all(parts))
+
+
+class _Fits:
+    """The table of all folds' coefficients, with the passes that evaluate and apply them."""
+
+    def __init__(self, entries: DataFrame, head: Ridge | Logistic, counts: Mapping):
+        self._entries, self._head = entries, head
+        self._offsets = np.full((len(FOLDS), head.outputs), np.nan)
+        self._label_weights = np.zeros((len(FOLDS), len(LABELS)))
+        for fold, label_counts in counts.items():
+            self._offsets[fold] = head.offsets(label_counts)
+            self._label_weights[fold] = head.label_weights(label_counts)
+        zeros = F.array_repeat(F.lit(0.0), head.outputs).alias("stored")
+        self._table = LoopState(entries.where("is_fitted").select(*_KEY, zeros).distinct())
+
+    def _weighted_sums(self, values: str) -> Column:
+        sums = ", ".join(f"sum(weight * {values}[{k}])" for k in range(self._head.outputs))
+        return F.expr(f"array({sums})")
+
+    def _combined(self, recipes: Mapping[int, np.ndarray]) -> DataFrame:
+        """The table of some folds, with ``stored`` replaced by combinations of its vectors."""
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for (fold,), part in groups(batch, ["fold"]):
+                    stored = to_matrix(part["stored"]).reshape(len(part), len(recipes[fold].T), -1)
+                    combined = (recipes[fold] @ stored).reshape(len(part), -1)
+                    yield part.select(_KEY).append_column("stored", to_vectors(combined))
+
+        schema = "fold int, block int, term string, stored array<double>"
+        return self._table.rows.where(F.col("fold").isin(*recipes)).mapInArrow(combine, schema)
+
+    def weights(self, points: Mapping[int, _Combination]) -> DataFrame:
+        """The coefficients that each fold's point stands for, as ``stored``."""
+        return self._combined({fold: point.coordinates[None] for fold, point in points.items()})
+
+    def _margins(self, entries: DataFrame, weights: DataFrame) -> DataFrame:
+        papers = join_lookup(entries, weights, _KEY, "inner").groupBy("id", "half", "label", "fold")
+        return papers.agg(self._weighted_sums("stored").alias("margins"))
+
+    def _gradients(self, weights: DataFrame) -> DataFrame:
+        """Per coefficient row: the penalised ``gradient``, and its share of the ``loss``."""
+        head, offsets, label_weights = self._head, self._offsets, self._label_weights
+
+        @F.arrow_udf("loss double, slopes array<double>")
+        def judge(margins: pa.Array, label: pa.Array, fold: pa.Array) -> pa.Array:
+            labels, folds = label.to_numpy(), fold.to_numpy()
+            losses, slopes = head.losses((to_matrix(margins) + offsets[folds])[:, None], labels)
+            weight = label_weights[folds, labels - LABELS[0]]
+            parts = [losses[:, 0] * weight, to_vectors(slopes[:, 0] * weight[:, None])]
+            return pa.StructArray.from_arrays(parts, ["loss", "slopes"])
+
+        fitted = self._entries.where("is_fitted")
+        judged = self._margins(fitted, weights).withColumn("of", judge("margins", "label", "fold"))
+        sums = (
+            fitted.join(judged.select("id", "fold", "of.*"), ["id", "fold"])
+            .groupBy(*_KEY)
+            .agg(self._weighted_sums("slopes").alias("slopes"), F.sum("loss").alias("loss"))
+        )
+        # Every paper has one intercept entry, so that row has gathered the papers' whole loss.
+        is_free = f"block = {_INTERCEPT_BLOCK}"
+        return sums.join(weights, _KEY).selectExpr(
+            *_KEY,
+            f"if({is_free}, slopes, zip_with(slopes, stored, (g, w) -> g + w)) AS gradient",
+            f"if({is_free}, loss, aggregate(stored, 0D, (total, w) -> total + w * w / 2)) AS loss",
+        )
+
+    def evaluate(self, points: Mapping[int, _Combination]) -> dict[int, Evaluation]:
+        """Each fold's loss and gradient at its point. The gradient joins the stored vectors."""
+        gradients, outputs = self._gradients(self.weights(points)), self._head.outputs
+        kept = self._combined({fold: point.space.rebase() for fold, point in points.items()})
+        extended = kept.join(gradients, _KEY).withColumn("stored", F.concat("stored", "gradient"))
+        is_active = F.col("fold").isin(*points)
+        self._table.replace(union_all([extended, self._table.rows.where(~is_active)]))
+
+        def summarise(batch: pa.RecordBatch) -> KeyedSums:
+            for (fold,), part in groups(batch, ["fold"]):
+                stored = to_matrix(part["stored"]).reshape(len(part), -1, outputs)
+                yield (fold, "products"), np.tensordot(stored, stored, ([0, 2], [0, 2]))
+                yield (fold, "loss"), part["loss"].to_numpy().sum()
+
+        sums, evaluations = sum_over_batches(self._table.rows.where(is_active), summarise), {}
+        for fold, point in points.items():
+            point.space.products = sums[fold, "products"]
+            gradient = _Combination(point.space, np.eye(len(point.space.products))[-1])
+            evaluations[fold] = sums[fold, "loss"], gradient
+        return evaluations
+
+    def scores(self, optima: Mapping[int, _Combination]) -> DataFrame:
+        """``(id, score)``: the mean over the fits that have not seen the paper."""
+        head, offsets = self._head, self._offsets
+
+        @F.arrow_udf("double")
+        def score(margins: pa.Array, fold: pa.Array) -> pa.Array:
+            return to_column(head.scores(to_matrix(margins) + offsets[fold.to_numpy()]))
+
+        margins = self._margins(self._entries.where("NOT is_fitted"), self.weights(optima))
+        return margins.groupBy("id").agg(F.avg(score("margins", "fold")).alias("score"))
+
+
+def cross_fit_by_joins(
+    docs: DataFrame, blocks: Sequence[TermSpec], head: Ridge | Logistic
+) -> DataFrame:
+    """``(id, half, score)`` for modelling papers with a ``text``."""
+    sizes = np.zeros((len(FOLDS), len(LABELS)))
+    for row in collect_summary(docs.where("fold IS NOT NULL").groupBy("fold", "label").count()):
+        sizes[row.fold, row.label - LABELS[0]] = row["count"]
+    counts = {fold: fitted for fold, fitted in enumerate(sizes.sum(axis=0) - sizes) if fitted.any()}
+    # The intercept is a feature of every paper, scaled down to the curvature of the others.
+    fits = _Fits(_entries(docs, blocks, 3 / float(sizes.sum() + 1) ** 0.5), head, counts)
+    searches = {
+        fold: quasi_newton(_Combination(_Space(), np.ones(1)), isinstance(head, Ridge))
+        for fold in counts
+    }
+    scores = fits.scores(minimize_together(searches, fits.evaluate))
+    return docs.select("id", "half").join(scores, "id", "left")

@@ -1,0 +1,81 @@
+"""Topics over a vocabulary that is too large to send to every executor.
+
+This is batch variational inference (Blei, Ng and Jordan, 2003) with the topic weights kept in a
+table, one row per term. Each pass joins them to the documents and sums what comes back by term.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gradeloom.execution import LoopState, materialize
+from gradeloom.operators.blocks import to_matrix, to_vectors
+from gradeloom.operators.joins import join_lookup
+
+_DOCUMENT_STEPS = 30
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By six steps of the recurrence and then the asymptotic series."""
+    far = x + 6
+    series = -1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4)
+    return far * np.exp(series - sum(1 / (x + step) for step in range(6)))
+
+
+class JoinedTopics:
+    """Topics fitted to ``(id, term, term_count)`` rows."""
+
+    def __init__(self, counts: DataFrame, topics: int, prior: float, passes: int, seed: int):
+        self._counts, self._topics, self._prior = materialize(counts), topics, prior
+        draws = [F.hash("term", F.lit(seed), F.lit(topic)) / 2**31 for topic in range(topics)]
+        start = F.array(*(1 + 0.2 * draw for draw in draws))
+        self._weights = LoopState(self._counts.select("term", start.alias("weights")).distinct())
+        for _ in range(passes):
+            by_term = self._inferred().select(F.inline("assigned")).groupBy("term")
+            self._weights.replace(by_term.agg(self._summed_weights(prior).alias("weights")))
+
+    def _summed_weights(self, start: float = 0.0) -> Column:
+        return F.array(*(start + F.sum(F.col("weights")[topic]) for topic in range(self._topics)))
+
+    def _inferred(self) -> DataFrame:
+        """Per document: its topic shares, and each term's count as ``assigned`` to the topics."""
+        (totals,), prior = self._weights.rows.agg(self._summed_weights()).first(), self._prior
+
+        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                terms, counts, weights = batch["bag"].flatten().flatten()
+                bounds = np.append(0, np.cumsum(batch["bag"].value_lengths()))
+                affinities = _exp_digamma(to_matrix(weights)) / _exp_digamma(np.array(totals))
+                mixes = np.ones((len(batch), len(totals)))
+                for _ in range(_DOCUMENT_STEPS):
+                    parts = affinities * _exp_digamma(mixes).repeat(np.diff(bounds), axis=0)
+                    parts *= (counts.to_numpy() / parts.sum(axis=1))[:, None]
+                    mixes = prior + np.add.reduceat(parts, bounds[:-1])
+                pairs = pa.StructArray.from_arrays([terms, to_vectors(parts)], ["term", "weights"])
+                shares = to_vectors(mixes / mixes.sum(axis=1, keepdims=True))
+                assigned = pa.ListArray.from_arrays(bounds, pairs)
+                yield pa.record_batch({"id": batch["id"], "inferred": shares, "assigned": assigned})
+
+        bag = F.array_sort(F.collect_list(F.struct("term", "term_count", "weights")))
+        weighted = join_lookup(self._counts, self._weights.rows, ["term"])
+        docs = weighted.groupBy("id").agg(bag.alias("bag"))
+        assignments = "array<struct<term: string, weights: array<double>>>"
+        return docs.mapInArrow(infer, f"id bigint, inferred array<double>, assigned {assignments}")
+
+    def shares(self) -> DataFrame:
+        """``(id, inferred)``: the topic shares of the documents that have terms."""
+        return self._inferred().drop("assigned")
+
+    def top_terms(self, count: int) -> list[tuple[list[str], list[float]]]:
+        """Per topic, its likeliest terms and their probabilities."""
+        (totals,), described = self._weights.rows.agg(self._summed_weights()).first(), []
+        for topic, total in enumerate(totals):
+            terms = self._weights.rows.select(
+                "term", (F.col("weights")[topic] / total).alias("share")
+            )
+            best = terms.orderBy(F.desc("share"), "term").take(count)
+            described.append(([row.term for row in best], [row.share for row in best]))
+        return described

@@ -13,22 +13,17 @@ from gradeloom.operators import sparse
 from gradeloom.operators.blocks import whole
 from gradeloom.operators.terms import TermSpec
 
-# A model has coefficients for every term, and they are sent to every executor.
-MAX_MODEL_TERMS = 4_000_000
+# Up to this many terms, a model's coefficients are sent to every executor.
+MAX_MODEL_TERMS = 2_000_000
 
 _MIN_TASK_TERMS = 800_000
 _MAX_TASK_TERMS = 20_000_000
 
 
-def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
-    """A model's vocabulary, one row per ``term``, in term order and after a check of its size."""
+def collect_vocabulary(vocabulary: DataFrame) -> pa.Table | None:
+    """A model's vocabulary, one row per ``term`` and in term order; None if it is too large."""
     stored, n_terms = materialize_measured(vocabulary)
-    if n_terms > MAX_MODEL_TERMS:
-        raise ValueError(
-            f"A model can hold {MAX_MODEL_TERMS} terms, not {n_terms}: "
-            "limit the vocabulary or require terms to occur in more documents."
-        )
-    return stored.toArrow().sort_by("term")
+    return stored.toArrow().sort_by("term") if n_terms <= MAX_MODEL_TERMS else None
 
 
 def sized_for_passes(docs: DataFrame, specs: Sequence[TermSpec]) -> DataFrame:

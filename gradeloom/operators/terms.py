@@ -124,16 +124,16 @@ def fold_vocabularies(docs: DataFrame, specs: Sequence[TermSpec]) -> dict[TermSp
 def tfidf_weights(
     docs: DataFrame, spec: TermSpec, vocabulary: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """``(id, term, weight)``: (1 + ln tf) * idf of the known terms, scaled to unit length.
+    """``(id, *keys, term, weight)``: (1 + ln tf) * idf of the known terms, scaled to unit length.
 
     With ``keys=["fold"]`` each document uses the vocabulary that was fitted without it.
     """
     occurrences = docs.select("id", *keys, F.explode(spec.terms()).alias("term"))
     idf = vocabulary.select(*keys, "term", "idf")
     known = join_lookup(occurrences, idf, [*keys, "term"], "inner")
-    raw = known.groupBy("id", "term").agg(F.expr("(1 + ln(count(*))) * max(idf) AS raw"))
-    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id")))
-    return raw.select("id", "term", (F.col("raw") / length).alias("weight"))
+    raw = known.groupBy("id", *keys, "term").agg(F.expr("(1 + ln(count(*))) * max(idf) AS raw"))
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id", *keys)))
+    return raw.select("id", *keys, "term", (F.col("raw") / length).alias("weight"))
 
 
 def content_word_counts(

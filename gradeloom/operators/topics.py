@@ -1,4 +1,4 @@
-"""Topics of short texts, by MLlib's online latent Dirichlet allocation."""
+"""Topics of short texts, by latent Dirichlet allocation."""
 
 from collections.abc import Iterator
 
@@ -13,20 +13,20 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from gradeloom.conventions import SEED
-from gradeloom.execution import local_table, materialize, task_count
+from gradeloom.execution import collect_summary, local_table, materialize, task_count
 from gradeloom.functions.arrays import computed_once, place_of_max
 from gradeloom.functions.text import words
 from gradeloom.operators.blocks import whole
+from gradeloom.operators.joined_topics import JoinedTopics
 from gradeloom.operators.term_matrices import collect_vocabulary, count_entries
-from gradeloom.operators.terms import content_words
+from gradeloom.operators.terms import content_word_counts, content_words
 
 _MIN_TASK_DOCS = 300
 _MAX_TASK_DOCS = 500_000
 
 
-def _with_count_vectors(docs: DataFrame, terms: pa.Array) -> DataFrame:
-    """Replace ``text`` by ``features``, MLlib's sparse vector of its counts of ``terms``."""
-    kept = docs.drop("text").schema
+def _count_vectors(docs: DataFrame, terms: pa.Array) -> DataFrame:
+    """``(id, features)``: MLlib's sparse vector of each text's counts of ``terms``."""
     vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,33 +41,22 @@ def _with_count_vectors(docs: DataFrame, terms: pa.Array) -> DataFrame:
             ]
             typed = [part.cast(field.type) for part, field in zip(parts, vector_fields)]
             vectors = pa.StructArray.from_arrays(typed, fields=vector_fields)
-            yield batch.select(kept.names).append_column("features", vectors)
+            yield pa.record_batch({"id": batch["id"], "features": vectors})
 
-    schema = StructType([*kept, StructField("features", VectorUDT())])
-    return docs.select(*kept.names, words("text").alias("words")).mapInArrow(vectorise, schema)
+    schema = StructType([docs.schema["id"], StructField("features", VectorUDT())])
+    return docs.select("id", words("text").alias("words")).mapInArrow(vectorise, schema)
 
 
-class TopicModel:
-    """Topics fitted to the content words of documents with ``id`` and ``text``."""
+class _BroadcastTopics:
+    """Topics fitted by MLlib's online optimiser. The methods are those of ``JoinedTopics``."""
 
     def __init__(
-        self,
-        docs: DataFrame,
-        stop_words: DataFrame,
-        topics: int = 5,
-        prior: float = 0.2,
-        passes: int = 20,
-        seed: int = SEED,
+        self, docs: DataFrame, terms: pa.Array, topics: int, prior: float, passes: int, seed: int
     ):
-        self._topics = topics
-        self._terms = whole(collect_vocabulary(content_words(docs, stop_words))["term"])
-        self._docs, self._model = docs.drop("text"), None
-        if not len(self._terms):
-            return
         # The fit draws its random numbers per partition; a fixed layout makes reruns agree.
         tasks = task_count(docs.sparkSession, docs.count(), _MIN_TASK_DOCS, _MAX_TASK_DOCS)
         ordered = docs.repartition(tasks, "id").sortWithinPartitions("id")
-        self._docs = materialize(_with_count_vectors(ordered, self._terms))
+        self._terms, self._vectors = terms, materialize(_count_vectors(ordered, terms))
         self._model = LDA(
             k=topics,
             docConcentration=[prior],
@@ -77,26 +66,50 @@ class TopicModel:
             learningOffset=1e-3,
             maxIter=passes,
             seed=seed,
-        ).fit(self._docs)
+        ).fit(self._vectors)
+
+    def shares(self) -> DataFrame:
+        inferred = computed_once(vector_to_array("topicDistribution")).alias("inferred")
+        mixes = self._model.transform(self._vectors).select("id", inferred)
+        return mixes.where(F.array_max("inferred") > 0)
+
+    def top_terms(self, count: int) -> list[tuple[list[str], list[float]]]:
+        described = sorted(collect_summary(self._model.describeTopics(count)))
+        return [(self._terms.take(places).to_pylist(), shares) for _, places, shares in described]
+
+
+class TopicModel:
+    """Topics fitted to the content words of documents with ``id`` and ``text``."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        stop_words: DataFrame,
+        topics: int = 5,
+        prior: float = 0.2,
+        passes: int = 20,
+        seed: int = SEED,
+    ):
+        self._docs, self._topics, self._fit = docs.drop("text"), topics, None
+        settings = topics, prior, passes, seed
+        vocabulary = collect_vocabulary(content_words(docs, stop_words))
+        if vocabulary is None:
+            self._fit = JoinedTopics(content_word_counts(docs, stop_words), *settings)
+        elif len(vocabulary):
+            self._fit = _BroadcastTopics(docs, whole(vocabulary["term"]), *settings)
 
     def mixes(self) -> DataFrame:
-        """The documents with ``topic_shares``, even without terms, and ``dominant_topic``."""
-        shares = F.array_repeat(F.lit(1 / self._topics), self._topics)
-        docs = self._docs
-        if self._model is not None:
-            inferred = computed_once(vector_to_array("topicDistribution"))
-            docs = self._model.transform(docs).withColumn("inferred", inferred)
-            shares = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(shares)
-        mixes = docs.select(*self._docs.drop("features").columns, shares.alias("topic_shares"))
+        """The documents with ``topic_shares``, equal without any terms, and ``dominant_topic``."""
+        docs, shares = self._docs, F.array_repeat(F.lit(1 / self._topics), self._topics)
+        if self._fit is not None:
+            docs = docs.join(self._fit.shares(), "id", "left")
+            shares = F.coalesce("inferred", shares)
+        mixes = docs.select(*self._docs.columns, shares.alias("topic_shares"))
         return mixes.withColumn("dominant_topic", place_of_max(F.col("topic_shares")))
 
     def top_terms(self, count: int = 10) -> DataFrame:
         """``(topic, top_terms, top_weights)``: each topic's likeliest terms, from topic 1 on."""
-        rows = [(topic + 1, [], []) for topic in range(self._topics)]
-        if self._model is not None:
-            rows = [
-                (topic + 1, self._terms.take(places).to_pylist(), weights)
-                for topic, places, weights in self._model.describeTopics(count).take(self._topics)
-            ]
+        described = self._fit.top_terms(count) if self._fit else [([], [])] * self._topics
+        rows = [(topic, *best) for topic, best in enumerate(described, start=1)]
         schema = "topic int, top_terms array<string>, top_weights array<double>"
         return local_table(self._docs.sparkSession, rows, schema)

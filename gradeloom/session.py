@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One session per application needs no class loader of its own, which slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

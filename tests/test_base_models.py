@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from gradeloom.execution import local_table
-from gradeloom.operators import text_models
+from gradeloom.operators import term_matrices, text_models
 from gradeloom.operators.boosting import Boosting, cross_fit_boosting
 from gradeloom.operators.cross_fitting import cross_fit
 from gradeloom.operators.encoding import with_smoothed_means
@@ -71,7 +71,9 @@ def test_word_char_logistic(spark, odd_dir):
     assert found == expect(odd_dir, fit, tfidf(WORD_PAIRS, SHORT_CHARS))
 
 
-def test_balanced_logistic_when_folds_lack_labels(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("max_terms", [10_000, 0], ids=["broadcast", "joined"])
+def test_balanced_logistic_when_folds_lack_labels(spark, odd_dir, tmp_path, monkeypatch, max_terms):
+    monkeypatch.setattr(term_matrices, "MAX_MODEL_TERMS", max_terms)
     papers = [
         paper | {"title": re.sub("[^a-z0-9+-]", " ", (paper["title"] or "").lower())}
         for paper in load(odd_dir, "papers")
