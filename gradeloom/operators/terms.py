@@ -17,6 +17,9 @@ from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.text import char_ngrams, word_ngrams, words
 from gradeloom.operators.joins import join_lookup
 
+# Each task keeps a shortlist of its most frequent terms, and one task merges the shortlists.
+_MAX_SHORTLISTS = 128
+
 
 @dataclass(frozen=True)
 class TermSpec:
@@ -83,7 +86,8 @@ def _term_totals(docs: DataFrame, spec: TermSpec, *keys: str) -> DataFrame:
 def _pruned(totals: DataFrame, spec: TermSpec, n_docs: int) -> DataFrame:
     kept = totals.where((F.col("doc_count") >= spec.min_docs) & spec.covers(F.col("term")))
     if spec.max_terms is not None:
-        kept = kept.orderBy(F.desc("total_count"), "term").limit(spec.max_terms)
+        ranked = kept.coalesce(_MAX_SHORTLISTS).orderBy(F.desc("total_count"), "term")
+        kept = ranked.limit(spec.max_terms)
     return kept.withColumn("idf", F.log((1 + n_docs) / (1 + F.col("doc_count"))) + 1)
 
 

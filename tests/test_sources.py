@@ -54,6 +54,17 @@ def test_csv_files_are_typed_checked_and_cleaned(spark, tmp_path):
     assert reasons == ["wrong field count", "wrong field count", "bad label"]
 
 
+def test_csv_columns_go_by_their_headings(spark, tmp_path):
+    path = tmp_path / "papers.csv"
+    path.write_text("Venue,notes,title,ID\nkr,ignored,A title,7\n")
+    (paper,) = csv_records.latest_papers(
+        csv_records.read_csv_files(spark, {"public": str(path)})
+    ).collect()
+    assert paper[:8] == (7, "public", "A title", "kr", None, "", "", None)
+    with pytest.raises(ValueError, match="label"):
+        csv_records.read_csv_files(spark, {"train": str(path)})
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, odd_dir, tmp_path):
     ingestion.ingest_paper_csv(spark, odd_dir, str(tmp_path))
     rejected = VersionedTable(spark, f"{tmp_path}/rejected_lines").read()
