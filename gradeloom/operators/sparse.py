@@ -45,7 +45,8 @@ def multiply(matrix: SparseMatrix, dense: np.ndarray) -> np.ndarray:
 
 def row_means(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
     """For each of ``height`` rows, the mean of the ``dense`` rows that it lists; 0 without any."""
-    return multiply(from_entries(rows, columns, 1 / np.bincount(rows)[rows], height), dense)
+    sums = multiply(from_entries(rows, columns, np.ones(len(rows)), height), dense)
+    return sums / np.maximum(1, np.bincount(rows, minlength=height))[:, None]
 
 
 def squared(matrix: SparseMatrix) -> SparseMatrix:

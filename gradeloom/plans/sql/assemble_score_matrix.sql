@@ -1,7 +1,8 @@
 -- uses: finite_scores
 WITH chosen AS (
     SELECT model,
-        CASE WHEN model ^@ 'ft_' THEN 1 WHEN model ^@ 'ft2_' THEN 2 WHEN model = 'early_stack' THEN 3 END
+        CASE WHEN model ^@ 'ft_' THEN 1 WHEN model ^@ 'ft2_' THEN 2 WHEN model
+            = 'early_stack' THEN 3 END
             AS family
     FROM model_scores
     WHERE family IS NOT NULL AND model NOT IN ('ft2_alder_venue_titabs', 'ft2_dune_venue_title')

@@ -1,2 +1,3 @@
 -- uses: fold_terms
-SELECT fold, term, doc_count, total_count, idf FROM fold_terms WHERE block = 'char' AND place <= 50000
+SELECT fold, term, doc_count, total_count, idf
+FROM fold_terms WHERE block = 'char' AND place <= 50000

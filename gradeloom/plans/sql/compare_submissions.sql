@@ -2,7 +2,8 @@
 WITH old AS (
     SELECT * FROM usable_submissions WHERE submission = 'previous_best'
 ), joined AS (
-    SELECT new.submission AS bucket, old.label, new.label AS predicted, new.pos = old.pos AS in_place,
+    SELECT new.submission AS bucket, old.label, new.label AS predicted,
+        new.pos = old.pos AS in_place,
         (SELECT count(*) FROM old) AS n_old
     FROM usable_submissions new LEFT JOIN old USING (id)
     WHERE new.submission <> 'previous_best'

@@ -1,6 +1,7 @@
 -- uses: flagged_papers
 WITH winning AS (
-    SELECT unnest([1, 2, 3, 4, 5]) AS label, unnest([0.409, 0.174, 0.159, 0.094, 0.163])::DOUBLE AS share
+    SELECT unnest([1, 2, 3, 4, 5]) AS label,
+        unnest([0.409, 0.174, 0.159, 0.094, 0.163])::DOUBLE AS share
 ), counted AS (
     SELECT target, label, count(id) FILTER (target = 'train' OR is_tv) AS n_papers
     FROM (SELECT label, unnest(['train', 'tv']) AS target FROM winning)

@@ -6,6 +6,7 @@ WITH points AS (
 )
 SELECT model, pct, low + (high - low) * (p - floor(p)) AS score
 FROM (
-    SELECT *, (len(s) - 1) * pct / 100 AS p, s[floor(p)::INT + 1] AS low, s[ceil(p)::INT + 1] AS high
+    SELECT *, (len(s) - 1) * pct / 100 AS p, s[floor(p)::INT + 1] AS low,
+        s[ceil(p)::INT + 1] AS high
     FROM points
 )

@@ -2,7 +2,8 @@
 -- The final run's scores under each strategy, before the front-matter override.
 WITH ranked AS (
     SELECT id, half, score,
-        (rank() OVER ascending + count(*) OVER ascending) / 2 / count(*) OVER (PARTITION BY half) AS r
+        (rank() OVER ascending + count(*) OVER ascending) / 2 / count(*) OVER (PARTITION BY half)
+            AS r
     FROM saved_runs
     WHERE run = 'final' AND isfinite(score)
         AND (half = 'test' OR id IN (SELECT id FROM flagged_papers WHERE is_graded))

@@ -8,7 +8,8 @@ WITH word_starts AS (
 ), char_starts AS (
     SELECT id, piece, unnest(range(1, length(piece) + 1)) AS start FROM pieces
 )
-SELECT id, 'word' AS block, array_to_string(words[start:start + n - 1], ' ') AS term, n, count(*) AS tf
+SELECT id, 'word' AS block, array_to_string(words[start:start + n - 1], ' ') AS term, n,
+    count(*) AS tf
 FROM word_starts, range(1, 4) AS widths (n) WHERE start + n - 1 <= len(words) GROUP BY ALL
 UNION ALL
 SELECT id, 'char', substring(piece, start, n), n, count(*)

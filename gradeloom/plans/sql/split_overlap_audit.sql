@@ -1,5 +1,6 @@
 -- uses: flagged_papers
-SELECT kind, shared_value, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test
+SELECT kind, shared_value, count(*) FILTER (NOT is_test) AS n_train,
+    count(*) FILTER (is_test) AS n_test
 FROM (
     SELECT is_test, unnest(['title', 'doi']) AS kind, unnest([clean_title, doi]) AS shared_value
     FROM flagged_papers

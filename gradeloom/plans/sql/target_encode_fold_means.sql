@@ -6,4 +6,5 @@ SELECT
         avg(label) FILTER (usage = 'fit') OVER (PARTITION BY held_out, coalesce(venue, 'na')),
         avg(label) FILTER (usage = 'fit') OVER (PARTITION BY held_out)
     ) AS venue_mean
-FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS held_out FROM flagged_papers WHERE is_fittable OR is_test)
+FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS held_out
+    FROM flagged_papers WHERE is_fittable OR is_test)

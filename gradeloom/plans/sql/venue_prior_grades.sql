@@ -15,5 +15,6 @@ WITH scored AS (
     FROM flagged_papers WHERE is_fittable AND is_tv
 )
 SELECT id, score,
-    if(is_frontmatter, 1, 1 + (b1 <= r)::INT + (b2 <= r)::INT + (b3 <= r)::INT + (b4 <= r)::INT) AS label
+    if(is_frontmatter, 1, 1 + (b1 <= r)::INT + (b2 <= r)::INT + (b3 <= r)::INT + (b4 <= r)::INT)
+        AS label
 FROM ranked, boundaries

@@ -23,6 +23,9 @@ _PAPERS = (
     "label int, line_id bigint"
 )
 _REJECTED = "line_id bigint, split string, reason string, line string"
+_EMBEDDINGS = "id bigint, n_tokens int, embedding array<float>"
+_FITS = "fit int, weights array<double>"
+_GRADES = "id bigint, score double, label int"
 
 
 def quarantine(run: JobRun) -> KeyedTable:
@@ -61,8 +64,7 @@ def stream_embed_papers(
     """Embed the title and abstract of arriving papers, and add them to a store."""
     frozen = TokenEncoder(read_table(spark, data_dir, "encoder_tokens"), encoder)
     with JobRun(spark, "stream_embed_papers", output_dir) as run:
-        schema = "id bigint, n_tokens int, embedding array<float>"
-        store = KeyedTable(run.table("streamed_embeddings"), schema, ["id"])
+        store = KeyedTable(run.table("streamed_embeddings"), _EMBEDDINGS, ["id"])
 
         def apply(papers: DataFrame, batch: int) -> None:
             store.upsert(frozen.embed(papers, title_abstract(), "mean", max_tokens), batch)
@@ -79,9 +81,7 @@ def _grading_model(run: JobRun, data_dir: str, tag: str) -> dict[tuple, np.ndarr
         rows = embedded_papers(read_table(spark, data_dir, "papers"), vectors, [tag])
         if not (fits := fit_ridge(rows, EMBEDDING_ALPHA)):
             return fits
-        saved.write(
-            local_table(spark, enumerate(fits[()].tolist()), "fit int, weights array<double>")
-        )
+        saved.write(local_table(spark, enumerate(fits[()].tolist()), _FITS))
     return {(): np.array([row.weights for row in sorted(collect_summary(saved.read()))])}
 
 
@@ -95,9 +95,7 @@ def stream_grade_new_papers(
     """Train a ridge model on one embedding set once, then grade test papers as vectors arrive."""
     with JobRun(spark, "stream_grade_new_papers", output_dir) as run:
         fits = _grading_model(run, data_dir, tag)
-        grades = KeyedTable(
-            run.table("streamed_grades"), "id bigint, score double, label int", ["id"]
-        )
+        grades = KeyedTable(run.table("streamed_grades"), _GRADES, ["id"])
         papers = read_table(spark, data_dir, "papers").where(is_test())
         label = overridden(label_strict(F.col("score"), TUNED_CUTS_TV), is_frontmatter())
 
