@@ -1,7 +1,6 @@
 """Checkpoints, guarded collection and task sizing, as every operator needs them."""
 
 import math
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -23,15 +22,15 @@ _MIN_TASK_ROWS = 10_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without that setting it lies in the warehouse, unless that is a local disk of a cluster.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="gradeloom-")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

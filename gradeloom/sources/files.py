@@ -2,10 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from gradeloom.execution import shared_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,3 +51,16 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed again at the end of the block."""
+    path = f"{shared_folder(spark)}/gradeloom/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
