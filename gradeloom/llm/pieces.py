@@ -8,7 +8,7 @@ prefix before it. The ids are then read from that table backwards, in time linea
 
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -23,7 +23,7 @@ from gradeloom.llm.columns import packed, text_or_empty, unpacked
 from gradeloom.llm.word_cache import WordCache, ship_tokenizer
 
 SPACE = "▁"
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_PAIRS = 250_000
 
 
 class PrefixTableEncoder:
@@ -117,6 +117,10 @@ class PrefixTableEncoder:
         return (array("i", self.encode(word.decode())).tobytes() for word in words)
 
 
+def _processor(model_bytes: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model_bytes)
+
+
 def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
     rows = ids.to_numpy(zero_copy_only=False)
     texts = ["" if row is None else processor.decode(row.tolist()) for row in rows]
@@ -129,12 +133,10 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
     A null or empty text has no ids. With ``round_trip``, the same pass also adds ``decoded``, as
     ``decode_pieces`` would. Nothing is shuffled.
     """
-    model = ship_tokenizer(docs.sparkSession, model_path)
     types = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 
-    def start():
-        processor = SentencePieceProcessor(model_proto=model.value)
-        encoder = PrefixTableEncoder(model.value)
+    def build(model_bytes: bytes) -> Callable[[pa.Array], pa.Array]:
+        processor, encoder = _processor(model_bytes), PrefixTableEncoder(model_bytes)
         cache = WordCache(encoder.word_starts, encoder.encode_words)
 
         def encode(texts: pa.Array) -> pa.Array:
@@ -145,6 +147,7 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
 
         return encode
 
+    start = ship_tokenizer(docs.sparkSession, model_path, build)
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     rows = packed(docs, encoded=map_texts(text_or_empty(), schema, start))
     return unpacked(rows.select("row", "encoded.*"), *types)
@@ -152,13 +155,12 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of the array ``ids``; it is empty for a null or empty array."""
-    model = ship_tokenizer(rows.sparkSession, model_path)
+    processor = ship_tokenizer(rows.sparkSession, model_path, _processor)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
         for ids in batches:
             for part in slice_bounds(pc.list_value_length(ids)):
-                yield _decode(processor, ids[part])
+                yield _decode(processor(), ids[part])
 
     return rows.withColumn("decoded", decode("ids"))

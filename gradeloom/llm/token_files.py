@@ -8,14 +8,13 @@ whole documents: its ``part`` (the file's number), its ``offset`` among the part
 import json
 import os
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,45 +52,45 @@ class _LibraryEncoder:
         self.size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._is_cut = np.zeros((256, 256), bool)
+        self._opens_word, self._ends_word = np.zeros(256, bool), np.zeros((256, 256), bool)
+        self.cache = WordCache(self._find_cuts, self._encode_words)
         if self._splits_words(settings):
             # White space beyond ASCII starts with one of these bytes.
-            visible = sorted(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
-            self._is_cut[ord(" "), visible] = True
-            self._is_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?\n"))] = True
+            self._opens_word[sorted(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})] = True
+            self._ends_word[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?\n"))] = True
             for token in settings["added_tokens"]:
                 content = list(token["content"].encode())
-                self._is_cut[content[:-1], content[1:]] = False
+                self._ends_word[content[:-1], content[1:]] = False
                 self._token_bytes[token["id"]] = len(content)
 
     @staticmethod
     def _splits_words(settings: dict) -> bool:
-        model, standard = settings["model"], {"type": "ByteLevel", "add_prefix_space": False}
+        standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         extras = "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
+        added = settings["added_tokens"]
         return (
             settings["normalizer"] is None
-            and (settings["pre_tokenizer"] or {}).items() >= (standard | {"use_regex": True}).items()
-            and not any(map(model.get, extras))
-            and not any(
-                token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-                for token in settings["added_tokens"]
-            )
+            and (settings["pre_tokenizer"] or {}).items() >= standard.items()
+            and not any(map(settings["model"].get, extras))
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+            and not any(" " in token["content"] for token in added)
         )
 
-    def find_cuts(self, data: np.ndarray) -> np.ndarray:
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
         """The places in UTF-8 bytes at which the pre-tokenizer is certain to split."""
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        places = np.flatnonzero(self._is_cut.ravel().take(pairs))
-        return places + (data[places] != ord(" "))
+        places = np.flatnonzero(data[1:-1] < ord("A"))
+        before, at, after = (data[shift:].take(places) for shift in range(3))
+        opens_word = (at == ord(" ")) & self._opens_word[after]
+        return places[opens_word | self._ends_word[before, at]] + 1
 
     def _encode(self, texts: Iterable[bytes]) -> list[list[int]]:
         strings = [text.decode() for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         """Each word's ids. Words that split from whatever precedes them share a call."""
-        openings = {bytes([ord(" "), byte]) for byte in np.flatnonzero(self._is_cut[ord(" ")])}
+        openings = {bytes([ord(" "), byte]) for byte in np.flatnonzero(self._opens_word)}
         chained = [word for word in words if word[:2] in openings]
         alone = [word for word in words if word[:2] not in openings]
         starts = range(0, len(chained), _WORDS_PER_CALL)
@@ -118,14 +117,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 def _encode_part(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], load: Callable, end_id: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, offset = None, 0
+    offset = 0
     for docs in _blocks(batches, block_bytes):
-        if encoder is None:
-            encoder = _LibraryEncoder(definition.value)
-            cache = WordCache(encoder.find_cuts, encoder.encode_words)
-        encoded = cache.encode(docs["text"])
+        encoder = load()
+        encoded = encoder.cache.encode(docs["text"])
         bounds = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
         yield pa.record_batch(
@@ -146,8 +143,8 @@ def write_tokens(
     path: str,
     tokenizer_path: str,
     end_id: int = 0,
-    block_bytes: int = 8 << 20,
-    part_bytes: int = 96 << 20,
+    block_bytes: int = 4 << 20,
+    part_bytes: int = 32 << 20,
 ) -> None:
     """Encode every text without special tokens, append ``end_id``, and write new token files.
 
@@ -160,8 +157,8 @@ def write_tokens(
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     parts = task_count(spark, total_bytes, min(_MIN_PART_BYTES, part_bytes), part_bytes)
     in_order = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    definition = ship_tokenizer(spark, tokenizer_path)
-    encode = partial(_encode_part, definition=definition, end_id=end_id, block_bytes=block_bytes)
+    load = ship_tokenizer(spark, tokenizer_path, _LibraryEncoder)
+    encode = partial(_encode_part, load=load, end_id=end_id, block_bytes=block_bytes)
     blocks = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(encode, SCHEMA)
     # With a row group per block, readers can split a file and hold one block at a time.
     blocks.write.option("parquet.block.row.count.limit", 1).parquet(path, compression="none")

@@ -1,32 +1,44 @@
-"""Tokenizing each distinct word once per task, and shipping tokenizer files to the tasks."""
+"""Tokenizing each distinct word once per worker, and shipping tokenizer files to the tasks."""
 
 import os
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from gradeloom.llm.batches import as_bytes, flat_bytes
 
 MAX_TOKENIZER_BYTES = 64 << 20
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 96 << 20
 ID_TYPE = np.dtype("<i4")
 _ENTRY_OVERHEAD = 130
 
+T = TypeVar("T")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a tokenizer file, so that only the submitting machine needs to have it."""
+def ship_tokenizer(spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
+    """A function by which tasks get ``build`` of a tokenizer file that only the submitter has.
+
+    The result is kept with the broadcast, so a worker builds it once for all of its tasks.
+    """
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes.")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    shipped = spark.sparkContext.broadcast({"file": Path(path).read_bytes()})
+
+    def load() -> T:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["file"])
+        return shipped.value["built"]
+
+    return load
 
 
 class WordCache:
