@@ -42,11 +42,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, model).drop("text")
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's number of SentencePiece ids, and digests of the ids and of their text."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    encoded = pieces.encode_pieces(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir), round_trip=True)
-    return encoded.selectExpr(
+    model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
+    return pieces.encode_pieces(docs, model, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
@@ -60,7 +62,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     ``law`` names what is balanced. Adding a shard would reassign rows, so ``grown_shard`` is null.
     """
     return sharding.shard_manifest(read_corpus_table(spark, data_dir), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 
@@ -74,7 +76,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_list(spans: str) -> Column:
-    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    parts = F.expr(f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))")
+    return F.array_join(parts, ",")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 13-word runs that an earlier one also has."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     kept = F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256")
-    return substrings.remove_repeats(docs, min_words=13).select("doc_id", "n_words", "n_removed", kept)
+    cleaned = substrings.remove_repeats(docs, min_words=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

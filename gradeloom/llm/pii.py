@@ -131,13 +131,11 @@ def _without_covered(strict: Column, selected: Column) -> Column:
 
 
 def _named(spans: Column) -> Column:
-    kinds = F.lit(list(KINDS))
-    return F.transform(
-        F.sort_array(spans),
-        lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
-    )
+    def named(span: Column) -> Column:
+        kind = F.lit(list(KINDS))[span["rank"]].alias("kind")
+        return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
+
+    return F.transform(F.sort_array(spans), named)
 
 
 def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -184,7 +182,9 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
 
     reaches = running(F.array_prepend(spans["end"], 0), F.greatest)
-    spliced = using(F.encode(text, "UTF-32"), lambda utf32: using(reaches, lambda r: splice(utf32, r)))
+    spliced = using(
+        F.encode(text, "UTF-32"), lambda utf32: using(reaches, lambda reach: splice(utf32, reach))
+    )
     return F.when(F.size(spans) > 0, spliced).otherwise(text)
 
 

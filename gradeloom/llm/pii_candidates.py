@@ -121,7 +121,7 @@ def _is_card_number(value: Column) -> Column:
 
 
 def strict_spans(text: Column) -> Column:
-    """``(start, rank, end)`` of the valid matches of ``STRICT_PATTERNS``; rank indexes ``KINDS``."""
+    """``(start, rank, end)`` of valid matches of ``STRICT_PATTERNS``; rank indexes ``KINDS``."""
 
     def is_valid(match: Column) -> Column:
         rank, value = match["rank"], match["value"]

@@ -81,7 +81,7 @@ def _covered(members: DataFrame, radius: int) -> DataFrame:
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Compare inside sorted buckets, and link each fingerprint only to the first that it reaches."""
+    """Compare inside sorted buckets, and link each fingerprint only to the first it reaches."""
     unfinished = np.empty((3, 0), np.int64)
     for batch in batches:
         fresh = [batch[name].to_numpy() for name in ("mask", "bucket", "fingerprint")]

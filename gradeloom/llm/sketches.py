@@ -94,7 +94,7 @@ def subtract(left: Column, right: Column) -> Column:
 
 
 def peel(cells: Column) -> Column:
-    """The entries of a difference, with ``count`` 1 or -1 for their side; null if it is too full."""
+    """The entries of a difference, with ``count`` 1 or -1 for their side; null if too full."""
 
     def is_single(cell: Column) -> Column:
         return (F.abs(cell["count"]) == 1) & (cell["checksum"] == F.xxhash64(cell["digest"]))

@@ -98,8 +98,8 @@ class BlockList:
     def _bits() -> dict[str, Column]:
         """A URL's one bit in each word of its block."""
         return {
-            f"word{word}": F.expr(f"shiftleft(1L, int((xxhash64(1, canonical) >> {6 * word}) & 63))")
-            for word in range(_BLOCK_WORDS)
+            f"word{n}": F.expr(f"shiftleft(1L, int((xxhash64(1, canonical) >> {6 * n}) & 63))")
+            for n in range(_BLOCK_WORDS)
         }
 
     def mark(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ class BlockList:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_list: BlockList) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``possible_hit`` and ``listed``.
+    """Add a ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``possible_hit`` and ``listed``.
 
     The longest fitting rule gives the verdict, and of equally long ones a blocking rule. Without
     one, ``rule`` is null and a page is blocked exactly if it is listed. A null URL or one without

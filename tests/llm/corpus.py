@@ -54,7 +54,8 @@ def odd_rows() -> list[tuple]:
     sources = ["web", "books", None, "", "Web"]
     rows = [(7 * place - 20, text, sources[place % 5]) for place, text in enumerate(texts)]
     repeated = [(500, prose(5, 90), "web")] * 2 + [(500, prose(6, 70), "books")]
-    return rows + repeated + [(None, prose(7, 60), "web"), (None, None, None), (1 << 62, "z", "web")]
+    without_ids = [(None, prose(7, 60), "web"), (None, None, None)]
+    return [*rows, *repeated, *without_ids, (1 << 62, "z", "web")]
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str = SCHEMA) -> DataFrame:

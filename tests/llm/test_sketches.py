@@ -39,8 +39,9 @@ def test_the_width_follows_the_difference_and_not_the_length(spark):
 
 def test_stored_fingerprints_can_be_subtracted_unless_they_are_too_full(spark):
     pairs = [(paragraphs(0, 300), paragraphs(0, stop)) for stop in (303, 600)]
-    old, new = (sketches.from_fingerprint(sketches.fingerprint(F.col(c))) for c in ("text", "new_text"))
-    found = table(spark, pairs, VERSIONS).select("new_text", sketches.peel(sketches.subtract(new, old)))
+    stored = (sketches.fingerprint(F.col(name)) for name in ("new_text", "text"))
+    difference = sketches.subtract(*map(sketches.from_fingerprint, stored))
+    found = table(spark, pairs, VERSIONS).select("new_text", sketches.peel(difference))
     few, many = (dict(found.collect())[text] for _, text in pairs)
     assert {(entry["count"], entry.digest) for entry in few} == {
         (1, digest) for digest in digests(paragraphs(300, 303))
