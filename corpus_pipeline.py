@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes what the one before it kept, and all but the last keep the columns of ``documents``.
+Each stage takes what the one before it kept, and all but the last keep the documents' columns.
 A null text counts as empty, a null source is a source of its own, further columns pass through,
 and an empty table stays empty.
 """
