@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        folder = spark.conf.get("spark.sql.warehouse.dir", "file:").rstrip("/") + "/checkpoints"
         if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     if in_use is None:
@@ -47,7 +47,9 @@ def materialize_measured(rows: DataFrame, size: Column | None = None) -> tuple[D
     # An Observation would save the second job, but in Spark 4.1 it leaves the session unable to
     # serialize MLlib classifiers.
     stored = materialize(rows)
-    return stored, stored.count() if size is None else stored.agg(F.sum(size)).first()[0] or 0
+    # Spark does not know that a checkpoint is a single partition, and would shuffle its total.
+    summed = stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+    return stored, summed.agg(F.sum(F.lit(1) if size is None else size)).collect()[0][0] or 0
 
 
 class LoopState:
