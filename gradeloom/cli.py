@@ -8,13 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.catalog import all_jobs
-from gradeloom.plans import feature_bank, grading, ingestion, regressors
+from gradeloom.plans import feature_bank, grading, ingestion, regressors, stages
 from gradeloom.plans.embeddings import ENCODERS
 from gradeloom.plans.submissions import PREVIOUS_BEST
 from gradeloom.reporting import JobRun, logger
 from gradeloom.session import build_session
-
-_SPLITS = ("train", "public", "private")
+from gradeloom.sources.deliveries import SPLITS, Delivery
 
 
 def _grade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -34,9 +33,16 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return feature_bank.run_all_stages(spark, args.data_dir, args.output, args.reuse_scores)
 
 
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+    return Delivery.from_paths(spark, vars(args), args.template, args.abstracts, not args.one_line)
+
+
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    splits = {split: getattr(args, split) for split in _SPLITS}
-    return ingestion.import_files(spark, splits, args.template, args.output, args.abstracts)
+    return ingestion.import_files(spark, None, args.output, _delivery(spark, args))
+
+
+def _cold_start(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return stages.grade_from_raw_files(spark, args.data_dir, args.output, _delivery(spark, args))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     source = grade.add_mutually_exclusive_group()
     source.add_argument("--rebuild-stack", action="store_true", help="refit the final ensemble")
     source.add_argument("--bundle", help="grade from this saved bundle, not the final saved run")
-    grade.add_argument("--expected", default=PREVIOUS_BEST, help="submission or CSV to compare")
+    grade.add_argument("--expected", default=PREVIOUS_BEST, help="submission name or path")
     grade.add_argument("--all-strategies", action="store_true", help="write all eight on rebuild")
 
     regress = command("regress", _regress, "train text regressors and save their scores")
@@ -76,11 +82,15 @@ def build_parser() -> argparse.ArgumentParser:
     run_all = command("run-all", _run_all, "run every stage from raw papers to grades")
     run_all.add_argument("--reuse-scores", action="store_true", help="keep stored regressor scores")
 
-    files = command("import", _import_files, "build input tables from files", reads_tables=False)
-    for split in _SPLITS:
-        files.add_argument(f"--{split}", required=True, help=f"CSV file or folder of {split}")
-    files.add_argument("--template", required=True, help="CSV of the ids to grade, in order")
-    files.add_argument("--abstracts", nargs="+", default=(), help="JSON files of id to abstract")
+    for files in (
+        command("import", _import_files, "build input tables from files", reads_tables=False),
+        command("cold-start", _cold_start, "go from files and encoder weights to a submission"),
+    ):
+        for split in SPLITS:
+            files.add_argument(f"--{split}", required=True, help=f"CSV file or folder of {split}")
+        files.add_argument("--template", required=True, help="CSV of the ids to grade, in order")
+        files.add_argument("--abstracts", nargs="+", default=(), help="JSON of id to abstract")
+        files.add_argument("--one-line", action="store_true", help="no record spans lines (faster)")
 
     run = command("run", _run_job, "run any one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")

@@ -183,11 +183,12 @@ def free_cuts(
     starts: Sequence[Sequence[float]] = (MIDPOINT_CUTS,),
     percentile_starts: Sequence[Sequence[int]] = (REFINE_START,),
     inclusive: bool = True,
+    n_bins: int = REFINE_BINS,
 ) -> DataFrame:
     """``(*keys, n_papers, cut1..cut4, kappa, start_kappa)``: starting cuts improved off any grid.
 
     Labels follow ``label_inclusive``, or ``label_strict`` if not ``inclusive``. Candidates lie
-    between bins of equally many papers, which are also split at every start. So the result is
+    between ``n_bins`` bins of equally many papers, also split at every start. So the result is
     never worse than the best start, and is within one bin of the best place for each cut.
     """
     rule = label_inclusive if inclusive else label_strict
@@ -198,7 +199,7 @@ def free_cuts(
     ]
     histogram = (
         with_ranks(scored.select(*keys, "id", "score", "label"), keys)
-        .withColumn("bin", F.expr(f"below * {REFINE_BINS} div n"))
+        .withColumn("bin", F.expr(f"below * {n_bins} div n"))
         .groupBy(*keys, "bin", F.array(*start_labels).alias("start_labels"))
         .agg(*_label_counts(), F.min("score").alias("lowest"), F.max("score").alias("highest"))
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from gradeloom.execution import materialize, materialize_measured, parallelism
 
@@ -18,15 +18,24 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8 + 8 * greatest(size({value}), 0)"
+    if isinstance(kind, ArrayType):
+        element = _value_bytes("element", kind.elementType)
+        return f"8 + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    return "8"
+
+
 def row_bytes(schema: StructType) -> Column:
-    """The in-memory size of a row of numbers, strings and numeric arrays."""
-    sizes = [str(8 * (len(schema) + 1))]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8 * greatest(size(`{field.name}`), 0)")
-    return F.expr(" + ".join(sizes))
+    """The in-memory size of a row of numbers, strings, structs and arrays."""
+    fields = (_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
+    return F.expr(" + ".join(["8L", *fields]))
 
 
 class Lookup:

@@ -6,7 +6,6 @@ squares, this loses nothing to cancellation, and a constant column has a scatter
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -56,17 +55,3 @@ def grouped_moments(rows: DataFrame, keys: Sequence[str], vector: str) -> dict[t
 
     totals = sum_over_batches(rows.select(*keys, vector), summarise, _merge)
     return {key: Moments(*totals[key]) for key in sorted(totals)}
-
-
-def pairwise_moments(rows: DataFrame, vector: str) -> dict[tuple[int, int], Moments]:
-    """For each two places of a short array column, their moments where neither is null."""
-
-    def summarise(batch: pa.RecordBatch) -> KeyedSums:
-        columns = to_matrix(batch[vector]).T.copy()
-        present = ~np.isnan(columns)
-        for a, b in combinations(range(len(columns)), 2):
-            if (shared := present[a] & present[b]).any():
-                yield (a, b), _measure(np.array([columns[a, shared], columns[b, shared]]).T)
-
-    totals = sum_over_batches(rows.select(vector), summarise, _merge)
-    return {pair: Moments(*totals[pair]) for pair in sorted(totals)}

@@ -1,24 +1,24 @@
 """Combining base models: lining their scores up, blending them and stacking them."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean, pstdev
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.conventions import SEEDS
-from gradeloom.execution import collect_summary, distinct_names, local_table, materialize
+from gradeloom.conventions import FOLDS, SEEDS
+from gradeloom.execution import collect_summary, distinct_names, materialize, union_all
+from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.scores import is_finite
-from gradeloom.operators.blocks import groups, to_matrix, to_vectors
 from gradeloom.operators.cuts import CUT_COLUMNS, grid_cuts
 from gradeloom.operators.folds import fold_lists
 from gradeloom.operators.kappa import best_first
-from gradeloom.operators.moments import pairwise_moments
 from gradeloom.operators.ranking import with_ranks
-from gradeloom.operators.ridge import fold_coefficients, fold_moments, predict
+from gradeloom.operators.ridge import fold_coefficients, fold_moments
 from gradeloom.operators.selection import by_slice
 
 # Ridge penalties tried for the stack.
@@ -31,6 +31,22 @@ EARLIER_ENSEMBLE = "early_stack"
 EXCLUDED_MODELS = ("ft2_alder_venue_titabs", "ft2_dune_venue_title")
 
 
+class BaseScores(NamedTuple):
+    """The ``names`` of base models in feature order, and rows that hold their ``scores``."""
+
+    names: list[str]
+    scores: DataFrame
+
+    @classmethod
+    def joined(cls, *parts: Self) -> Self:
+        """The parts' models one after the other, with their ``(id, model, score)`` rows."""
+        rows = (scores.where(F.col("model").isin(names)) for names, scores in parts)
+        return cls(
+            [name for part in parts for name in part.names],
+            union_all(part.select("id", "model", "score") for part in rows),
+        )
+
+
 def choose_models(
     scores: DataFrame, excluded: Sequence[str] = EXCLUDED_MODELS
 ) -> tuple[list[str], list[str]]:
@@ -65,13 +81,24 @@ def with_score_features(rows: DataFrame, scores: DataFrame, models: Sequence[str
 def correlations(scores: DataFrame) -> DataFrame:
     """Pearson's correlation of each two models, over the ids where both have a finite score."""
     models = distinct_names(scores, "model")
-    rows = []
-    for (a, b), shared in pairwise_moments(score_arrays(scores, models), "features").items():
-        spread = np.sqrt(np.diag(shared.scatter)).prod()
-        value = float(np.clip(shared.scatter[0, 1] / spread, -1, 1)) if spread > 0 else None
-        rows.append((models[a], models[b], shared.n, value))
-    schema = "model_a string, model_b string, n_shared bigint, correlation double"
-    return local_table(scores.sparkSession, rows, schema)
+    pairs = (
+        score_arrays(scores, models)
+        .selectExpr("features", "posexplode(features) AS (a, x)")
+        .selectExpr("a", "x", "posexplode(features) AS (b, y)")
+        .where("a < b AND x IS NOT NULL AND y IS NOT NULL")
+    )
+    pearson = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x)))"
+    names = F.lit(models).cast("array<string>")
+    return (
+        pairs.groupBy("a", "b")
+        .agg(F.count("*").alias("n_shared"), F.expr(pearson).alias("r"))
+        .select(
+            names[F.col("a")].alias("model_a"),
+            names[F.col("b")].alias("model_b"),
+            "n_shared",
+            F.expr("if(abs(r) > 1, sign(r), r) AS correlation"),
+        )
+    )
 
 
 def blend_ranks(scores: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -100,37 +127,33 @@ def repeated_stack(
     features. It gains its ``folds`` and ``seed_scores`` in seed order, and their mean as
     ``score``. A training paper's scores are held out; a test paper's are means over the folds.
     """
-    rows = materialize(rows.drop("fold"))
+    rows = rows.drop("fold")
     folded = materialize(rows.join(fold_lists(rows.where("half = 'oof'"), seeds), "id", "left"))
     repeats = folded.select("label", "features", F.posexplode("folds").alias("repeat", "fold"))
-    fits = {
-        (alpha, repeat): fold_coefficients(moments, alpha)
-        for (repeat,), moments in fold_moments(repeats, ["repeat"]).items()
-        for alpha in alphas
-    }
-    kept = [name for name in folded.columns if name != "features"]
-
-    def seed_scores(part: pa.RecordBatch, is_test: bool, alpha: float) -> np.ndarray:
-        shape = len(part), len(seeds)
-        if not fits:
-            return np.full(shape, np.nan)
-        features = to_matrix(part["features"])
-        folds = np.full(shape, -1) if is_test else to_matrix(part["folds"], int)
-        return np.column_stack(
-            [predict(features, own, fits[alpha, repeat]) for repeat, own in enumerate(folds.T)]
-        )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (half,), part in groups(batch, ["half"]):
-                for alpha in alphas:
-                    scores = to_vectors(seed_scores(part, half == "test", alpha))
-                    values = *part.select(kept).columns, pa.repeat(float(alpha), len(part)), scores
-                    yield pa.record_batch(list(values), [*kept, "alpha", "seed_scores"])
-
-    schema = f"{folded.select(*kept).schema.toDDL()}, alpha double, seed_scores array<double>"
+    by_seed = fold_moments(repeats, ["repeat"]).values()
+    fits = np.array([[fold_coefficients(moments, a) for moments in by_seed] for a in alphas])
+
+    def seed_score(repeat: int) -> str:
+        width = fits.shape[-1]
+        fit = f"{repeat * (len(FOLDS) + 1)} + coalesce(folds[{repeat}], {len(FOLDS)})"
+        values = [*(f"features[{place}]" for place in range(width - 1)), "1"]
+        terms = (f"{x} * get(weights, {width} * ({fit}) + {i})" for i, x in enumerate(values))
+        return " + ".join(terms)
+
+    models = [
+        {"alpha": float(alpha), "weights": np.where(np.isnan(fit), None, fit).ravel().tolist()}
+        for alpha, fit in zip(alphas, fits)
+    ]
+    schema = "array<struct<alpha: double, weights: array<double>>>"
+    table = F.from_json(F.lit(json.dumps(models)), schema)
+    seed_scores = F.expr(f"array({', '.join(map(seed_score, range(len(seeds))))})")
     total = " + ".join(f"seed_scores[{repeat}]" for repeat in range(len(seeds)))
-    return folded.mapInArrow(score, schema).withColumn("score", F.expr(f"({total}) / {len(seeds)}"))
+    return (
+        folded.select("*", F.inline(table))
+        .withColumn("seed_scores", computed_once(seed_scores))
+        .withColumn("score", F.expr(f"({total}) / {len(seeds)}"))
+        .drop("features", "weights")
+    )
 
 
 @dataclass(frozen=True)

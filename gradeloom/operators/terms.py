@@ -4,7 +4,7 @@ Documents are rows with ``id`` and ``text``. They are tokenised once for all fol
 are kept per fold, and a fit without a fold is the total minus that fold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import FOLDS
-from gradeloom.execution import materialize, union_all
+from gradeloom.execution import collect_summary, materialize, union_all
 from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.text import char_ngrams, word_ngrams, words
 from gradeloom.operators.joins import join_lookup
 
-# Each task keeps a shortlist of its most frequent terms, and one task merges the shortlists.
-_MAX_SHORTLISTS = 128
+_BANDS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -83,17 +82,47 @@ def _term_totals(docs: DataFrame, spec: TermSpec, *keys: str) -> DataFrame:
     )
 
 
-def _pruned(totals: DataFrame, spec: TermSpec, n_docs: int) -> DataFrame:
-    kept = totals.where((F.col("doc_count") >= spec.min_docs) & spec.covers(F.col("term")))
-    if spec.max_terms is not None:
-        ranked = kept.coalesce(_MAX_SHORTLISTS).orderBy(F.desc("total_count"), "term")
-        kept = ranked.limit(spec.max_terms)
-    return kept.withColumn("idf", F.log((1 + n_docs) / (1 + F.col("doc_count"))) + 1)
+def _count_floors(
+    totals: DataFrame, counts: Sequence[Column], limits: Sequence[int | None]
+) -> list[int | None]:
+    """For each column of counts, a count that its ``limit`` most frequent terms all reach.
+
+    It is None where there are no more terms than that. One logarithmic histogram serves all
+    columns, and leaves so few terms above the floor that sorting them is cheap on any cluster.
+    """
+    floors, seen = [None] * len(counts), [0] * len(counts)
+    if any(limit is not None for limit in limits):
+        entries = totals.select(F.posexplode(F.array(*counts)).alias("place", "n")).dropna()
+        bands = entries.groupBy("place", F.floor(_BANDS_PER_DOUBLING * F.log2("n")))
+        histogram = collect_summary(bands.agg(F.min("n"), F.count("*")))
+        for place, _, least, n_terms in sorted(histogram, reverse=True):
+            seen[place] += n_terms
+            if floors[place] is None and limits[place] is not None and seen[place] > limits[place]:
+                floors[place] = least
+    return floors
+
+
+def _pruned(totals: DataFrame, fits: Sequence[tuple[TermSpec, str, int]]) -> Iterator[DataFrame]:
+    """The vocabulary of each (spec, suffix of its count columns, number of documents)."""
+
+    def eligible_count(spec: TermSpec, suffix: str) -> Column:
+        is_eligible = (F.col(f"doc_count{suffix}") >= spec.min_docs) & spec.covers(F.col("term"))
+        return F.when(is_eligible, F.col(f"total_count{suffix}")).alias("total_count")
+
+    counts = [eligible_count(spec, suffix) for spec, suffix, _ in fits]
+    floors = _count_floors(totals, counts, [spec.max_terms for spec, _, _ in fits])
+    for (spec, suffix, n_docs), count, floor in zip(fits, counts, floors):
+        kept = totals.select("term", F.col(f"doc_count{suffix}").alias("doc_count"), count)
+        kept = kept.where(f"total_count >= {floor or 0}")
+        if floor is not None:
+            kept = kept.orderBy(F.desc("total_count"), "term").limit(spec.max_terms)
+        yield kept.withColumn("idf", F.expr(f"ln({1 + n_docs} / (1 + doc_count)) + 1"))
 
 
 def corpus_vocabulary(docs: DataFrame, spec: TermSpec) -> DataFrame:
     """``(term, doc_count, total_count, idf)``, fitted on all documents."""
-    return _pruned(_term_totals(docs, spec), spec, docs.count())
+    totals = materialize(_term_totals(docs, spec).where(F.col("doc_count") >= spec.min_docs))
+    return next(_pruned(totals, [(spec, "", docs.count())]))
 
 
 def fold_vocabularies(docs: DataFrame, specs: Sequence[TermSpec]) -> dict[TermSpec, DataFrame]:
@@ -110,17 +139,10 @@ def fold_vocabularies(docs: DataFrame, specs: Sequence[TermSpec]) -> dict[TermSp
     totals = per_fold.groupBy("term").agg(F.sum("doc_count").alias("doc_count"), *counts)
     totals = materialize(totals.where(F.col("doc_count") >= min(spec.min_docs for spec in specs)))
     n_docs = docs.selectExpr(*(f"count_if(fold != {fold})" for fold in FOLDS)).first()
-
-    def fitted_without(fold: int) -> DataFrame:
-        return totals.selectExpr(
-            f"{fold} AS fold",
-            "term",
-            f"doc_count_{fold} AS doc_count",
-            f"total_count_{fold} AS total_count",
-        )
-
+    fits = [(spec, f"_{fold}", n_docs[fold]) for spec in specs for fold in FOLDS]
+    vocabularies = _pruned(totals, fits)
     return {
-        spec: union_all(_pruned(fitted_without(fold), spec, n_docs[fold]) for fold in FOLDS)
+        spec: union_all([next(vocabularies).selectExpr(f"{fold} AS fold", "*") for fold in FOLDS])
         for spec in specs
     }
 

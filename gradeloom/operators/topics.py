@@ -13,14 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from gradeloom.conventions import SEED
-from gradeloom.execution import collect_summary, local_table, materialize, task_count
+from gradeloom.execution import collect_summary, local_table, materialize, materialize_measured
 from gradeloom.functions.arrays import computed_once, place_of_max
 from gradeloom.functions.text import words
 from gradeloom.operators.blocks import whole
-from gradeloom.operators.joined_topics import JoinedTopics
-from gradeloom.operators.term_matrices import collect_vocabulary, count_entries
-from gradeloom.operators.terms import content_word_counts, content_words
+from gradeloom.operators.term_matrices import count_entries
+from gradeloom.operators.terms import content_words
 
+_SMALL_FIT_TASKS = 8
 _MIN_TASK_DOCS = 300
 _MAX_TASK_DOCS = 500_000
 
@@ -47,39 +47,19 @@ def _count_vectors(docs: DataFrame, terms: pa.Array) -> DataFrame:
     return docs.select("id", words("text").alias("words")).mapInArrow(vectorise, schema)
 
 
-class _BroadcastTopics:
-    """Topics fitted by MLlib's online optimiser. The methods are those of ``JoinedTopics``."""
-
-    def __init__(
-        self, docs: DataFrame, terms: pa.Array, topics: int, prior: float, passes: int, seed: int
-    ):
-        # The fit draws its random numbers per partition; a fixed layout makes reruns agree.
-        tasks = task_count(docs.sparkSession, docs.count(), _MIN_TASK_DOCS, _MAX_TASK_DOCS)
-        ordered = docs.repartition(tasks, "id").sortWithinPartitions("id")
-        self._terms, self._vectors = terms, materialize(_count_vectors(ordered, terms))
-        self._model = LDA(
-            k=topics,
-            docConcentration=[prior],
-            topicConcentration=prior,
-            optimizeDocConcentration=False,
-            subsamplingRate=1.0,
-            learningOffset=1e-3,
-            maxIter=passes,
-            seed=seed,
-        ).fit(self._vectors)
-
-    def shares(self) -> DataFrame:
-        inferred = computed_once(vector_to_array("topicDistribution")).alias("inferred")
-        mixes = self._model.transform(self._vectors).select("id", inferred)
-        return mixes.where(F.array_max("inferred") > 0)
-
-    def top_terms(self, count: int) -> list[tuple[list[str], list[float]]]:
-        described = sorted(collect_summary(self._model.describeTopics(count)))
-        return [(self._terms.take(places).to_pylist(), shares) for _, places, shares in described]
+def _in_fixed_layout(docs: DataFrame) -> DataFrame:
+    """MLlib draws random numbers per partition, so the partitions follow from the data alone."""
+    count = docs.count()
+    tasks = max(1, min(_SMALL_FIT_TASKS, count // _MIN_TASK_DOCS), -(-count // _MAX_TASK_DOCS))
+    return docs.repartition(tasks, "id").sortWithinPartitions("id")
 
 
 class TopicModel:
-    """Topics fitted to the content words of documents with ``id`` and ``text``."""
+    """Topics of documents with ``id`` and ``text``, fitted by MLlib's online optimiser.
+
+    The terms are the content words of at least ``min_docs`` documents. MLlib sends all their
+    weights to every executor, so a vocabulary of over ``max_terms`` is an error.
+    """
 
     def __init__(
         self,
@@ -89,27 +69,43 @@ class TopicModel:
         prior: float = 0.2,
         passes: int = 20,
         seed: int = SEED,
+        min_docs: int = 2,
+        max_terms: int = 10_000_000,
     ):
-        self._docs, self._topics, self._fit = docs.drop("text"), topics, None
-        settings = topics, prior, passes, seed
-        vocabulary = collect_vocabulary(content_words(docs, stop_words))
-        if vocabulary is None:
-            self._fit = JoinedTopics(content_word_counts(docs, stop_words), *settings)
-        elif len(vocabulary):
-            self._fit = _BroadcastTopics(docs, whole(vocabulary["term"]), *settings)
+        self._docs, self._topics, self._model = docs.drop("text"), topics, None
+        vocabulary, n_terms = materialize_measured(content_words(docs, stop_words, min_docs))
+        if n_terms > max_terms:
+            raise ValueError(f"There are {n_terms} terms: raise min_docs or max_terms.")
+        if n_terms:
+            self._terms = whole(vocabulary.toArrow().sort_by("term")["term"])
+            self._vectors = materialize(_count_vectors(_in_fixed_layout(docs), self._terms))
+            self._model = LDA(
+                k=topics,
+                docConcentration=[prior],
+                topicConcentration=prior,
+                optimizeDocConcentration=False,
+                subsamplingRate=1.0,
+                learningOffset=1e-3,
+                maxIter=passes,
+                seed=seed,
+            ).fit(self._vectors)
 
     def mixes(self) -> DataFrame:
         """The documents with ``topic_shares``, equal without any terms, and ``dominant_topic``."""
         docs, shares = self._docs, F.array_repeat(F.lit(1 / self._topics), self._topics)
-        if self._fit is not None:
-            docs = docs.join(self._fit.shares(), "id", "left")
+        if self._model is not None:
+            inferred = computed_once(vector_to_array("topicDistribution")).alias("inferred")
+            fitted = self._model.transform(self._vectors).select("id", inferred)
+            docs = docs.join(fitted.where(F.array_max("inferred") > 0), "id", "left")
             shares = F.coalesce("inferred", shares)
         mixes = docs.select(*self._docs.columns, shares.alias("topic_shares"))
         return mixes.withColumn("dominant_topic", place_of_max(F.col("topic_shares")))
 
     def top_terms(self, count: int = 10) -> DataFrame:
         """``(topic, top_terms, top_weights)``: each topic's likeliest terms, from topic 1 on."""
-        described = self._fit.top_terms(count) if self._fit else [([], [])] * self._topics
-        rows = [(topic, *best) for topic, best in enumerate(described, start=1)]
+        rows = [(topic + 1, [], []) for topic in range(self._topics)]
+        if self._model is not None:
+            for topic, places, weights in collect_summary(self._model.describeTopics(count)):
+                rows[topic] = topic + 1, self._terms.take(places).to_pylist(), weights
         schema = "topic int, top_terms array<string>, top_weights array<double>"
         return local_table(self._docs.sparkSession, rows, schema)

@@ -61,11 +61,15 @@ def word_char_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_scores(papers, text_models.WORD_CHAR_LOGISTIC).drop("model")
 
 
+def balanced_title_scores(papers: DataFrame) -> DataFrame:
+    """``(model, id, half, score)`` from the class-balanced logistic model on normalised titles."""
+    titles = modelling_papers(papers).withColumn("text", normalize("title"))
+    return cross_fit_text(titles, [text_models.BALANCED_LOGISTIC])
+
+
 def balanced_title_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score papers by a class-balanced logistic model on the words of normalised titles."""
-    rows = modelling_papers(read_table(spark, data_dir, "papers"))
-    titles = rows.withColumn("text", normalize("title"))
-    return cross_fit_text(titles, [text_models.BALANCED_LOGISTIC]).drop("model")
+    return balanced_title_scores(read_table(spark, data_dir, "papers")).drop("model")
 
 
 def named_by_tag(scores: DataFrame, head: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that derive model inputs from titles, metadata and embeddings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import FOLDS
@@ -70,14 +70,18 @@ def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.where(F.col("held_out").isin(*FOLDS))
 
 
-def with_venue_encodings(rows: DataFrame) -> DataFrame:
-    """Add ``venue_year``, ``te_venue`` and ``te_venue_year`` to modelling papers."""
-    encodings = {
+def venue_encodings() -> dict[str, tuple[Column, float]]:
+    """The key and the smoothing weight of each encoding of a paper's venue."""
+    return {
         "te_venue": (venue_or(UNKNOWN_VENUE), VENUE_SMOOTHING),
-        "te_venue_year": (F.col("venue_year"), VENUE_YEAR_SMOOTHING),
+        "te_venue_year": (metadata.venue_year(), VENUE_YEAR_SMOOTHING),
     }
+
+
+def with_venue_encodings(rows: DataFrame) -> DataFrame:
+    """Add ``venue_year``, ``te_venue`` and ``te_venue_year`` to modelling papers."""
     keyed = rows.withColumn("venue_year", metadata.venue_year())
-    return encoding.with_smoothed_means(keyed, encodings)
+    return encoding.with_smoothed_means(keyed, venue_encodings())
 
 
 def target_encode_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:

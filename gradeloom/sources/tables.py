@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gradeloom.execution import local_table
 from gradeloom.sources import files
 
 SCHEMAS = {
@@ -26,6 +27,7 @@ SCHEMAS = {
     "submissions": "submission string, pos bigint, id bigint, label int",
     "encoder_tokens": "token string, encoder string, weights array<float>",
     "stop_words": "word string",
+    "raw_files": "file_id bigint, kind string, body string",
 }
 
 
@@ -43,6 +45,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input that a job can do without; it is empty if it is missing."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return local_table(spark, [], SCHEMAS[name])
+
+
 def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Write a new input in its declared schema. An existing one is an error."""
     rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(_path(data_dir, name))

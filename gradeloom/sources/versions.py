@@ -1,23 +1,45 @@
 """Outputs that are replaced by writing a new version, never by overwriting.
 
 Data goes to a fresh folder, and a small marker written afterwards makes it count. A job that
-stops midway thus leaves the previous version in force, and readers are never disturbed. Old
-versions are left to the storage's retention policy.
+stops midway thus leaves the previous version in force, and readers are never disturbed. A version
+may build on folders of earlier ones, which its marker lists. Storage may be reclaimed from any
+folder that is not among a table's ``live_folders``, but never by age alone.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from itertools import islice
+from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradeloom.execution import union_all
 from gradeloom.sources import files
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
 
 
+class Layer(TypedDict):
+    """The ``folder`` of one write, with that write's ``details``.
+
+    ``only`` names the values of the partition column that still count, if not all do.
+    """
+
+    folder: str
+    details: dict[str, Any]
+    only: NotRequired[list[str]]
+
+
+class Upsert(TypedDict):
+    """Of the layers' rows with equal ``keys``, the one highest in the column ``order`` counts."""
+
+    keys: list[str]
+    order: str
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete write. ``details`` holds whatever the writer wanted kept with it."""
@@ -27,6 +49,20 @@ class Version:
     schema: dict
     partition_by: list[str]
     details: dict[str, Any]
+    kept: Sequence[Layer] = ()
+    upsert: Upsert | None = None
+
+    @property
+    def layers(self) -> list[Layer]:
+        """This write and the earlier ones that it keeps, newest first."""
+        return [{"folder": self.folder, "details": self.details}, *self.kept]
+
+
+def winning_rows(rows: DataFrame, upsert: Upsert) -> DataFrame:
+    """One row per key."""
+    values = F.struct(*(name for name in rows.columns if name not in upsert["keys"]))
+    winners = rows.groupBy(*upsert["keys"]).agg(F.max_by(values, upsert["order"]).alias("values"))
+    return winners.select(*upsert["keys"], "values.*").select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -51,25 +87,51 @@ class VersionedTable:
         """The folder with a version's files."""
         return f"{self.path}/{version.folder}"
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **details: Any) -> Version:
-        """Store ``rows`` as the next version. Partition columns must be non-null strings."""
+    def live_folders(self) -> list[str]:
+        """The markers, and the data of the last two versions; a replayed batch reads the older."""
+        folders = {layer["folder"] for last in islice(self.history(), 2) for layer in last.layers}
+        return [f"{self.path}/{folder}" for folder in ["_versions", *sorted(folders)]]
+
+    def write(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        keep: Sequence[Layer] = (),
+        upsert: Upsert | None = None,
+        **details: Any,
+    ) -> Version:
+        """Store ``rows`` and the layers to ``keep`` as the next version.
+
+        Partition columns must be non-null strings.
+        """
         previous = self.latest()
         number = previous.number + 1 if previous else 1
-        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        version = Version(number, folder, rows.schema.jsonValue(), list(partition_by), details)
+        folder, schema = f"v{number:08d}-{uuid.uuid4().hex[:8]}", rows.schema.jsonValue()
+        version = Version(number, folder, schema, list(partition_by), details, keep, upsert)
         writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*partition_by).save(self.location(version))
         files.write_json(self.spark, f"{self.path}/_versions/{number:08d}.json", asdict(version))
         return version
 
+    def read_layers(self, version: Version, layers: Sequence[Layer]) -> DataFrame:
+        """The rows of some of a version's layers, before any upsert is applied."""
+        schema, options = StructType.fromJson(version.schema), _FORMAT_OPTIONS[self.file_format]
+
+        def load(layer: Layer) -> DataFrame:
+            path = f"{self.path}/{layer['folder']}"
+            rows = self.spark.read.load(path, self.file_format, schema, **options)
+            # Spark reads the partition of an empty string back as null.
+            rows = rows.fillna("", subset=version.partition_by).select(*schema.names)
+            if "only" in layer:
+                return rows.where(F.col(version.partition_by[0]).isin(layer["only"]))
+            return rows
+
+        return union_all(map(load, layers))
+
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
+        """All rows of a version, by default the newest. This reads any table, store or stream."""
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"No complete version under {self.path}")
-        schema = StructType.fromJson(version.schema)
-        rows = self.spark.read.load(
-            self.location(version), self.file_format, schema, **_FORMAT_OPTIONS[self.file_format]
-        )
-        # Spark reads the partition of an empty string back as null.
-        return rows.fillna("", subset=version.partition_by).select(*schema.names)
+        rows = self.read_layers(version, version.layers)
+        return winning_rows(rows, version.upsert) if version.upsert and version.kept else rows

@@ -1,5 +1,7 @@
 """Ingesting, embedding and grading papers as they arrive."""
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +11,15 @@ from gradeloom.functions.encoder_inputs import title_abstract
 from gradeloom.functions.frontmatter import is_frontmatter, overridden
 from gradeloom.functions.scores import TUNED_CUTS_TV, label_strict
 from gradeloom.functions.splits import is_test
-from gradeloom.operators.encoders import TokenEncoder
+from gradeloom.operators.encoders import Encoder
 from gradeloom.operators.ridge import apply_ridge, fit_ridge
 from gradeloom.operators.selection import embedded_papers
 from gradeloom.plans.base_models import EMBEDDING_ALPHA
+from gradeloom.plans.embeddings import find_encoder
 from gradeloom.reporting import JobRun
-from gradeloom.sources.csv_records import latest_papers, parse_lines, rejected_lines
+from gradeloom.sources.csv_records import latest_papers, parse_lines, parsed_once, rejected_lines
 from gradeloom.sources.tables import read_table, stream_table
-from gradeloom.streaming.sinks import KeyedTable, drain
+from gradeloom.streaming.sinks import AppendedTable, KeyedTable, drain
 
 _PAPERS = (
     "id bigint, split string, title string, venue string, year int, authors string, doi string, "
@@ -28,9 +31,9 @@ _FITS = "fit int, weights array<double>"
 _GRADES = "id bigint, score double, label int"
 
 
-def quarantine(run: JobRun) -> KeyedTable:
+def quarantine(run: JobRun) -> AppendedTable:
     """The lines that ``stream_ingest_papers`` has rejected."""
-    return KeyedTable(run.table("streamed_rejects"), _REJECTED, ["line_id"])
+    return AppendedTable(run.table("streamed_rejects"), _REJECTED)
 
 
 def stream_ingest_papers(
@@ -46,7 +49,8 @@ def stream_ingest_papers(
         rejects = quarantine(run)
 
         def apply(records: DataFrame, batch: int) -> None:
-            rejects.upsert(rejected_lines(records), batch)
+            records = parsed_once(records)
+            rejects.append(rejected_lines(records), batch)
             papers.upsert(latest_papers(records), batch)
 
         drain(run, parse_lines(lines), apply)
@@ -60,14 +64,15 @@ def stream_embed_papers(
     files_per_batch: int | None = None,
     encoder: str = "elm",
     max_tokens: int = 384,
+    own_encoders: Mapping[str, Encoder] | None = None,
 ) -> DataFrame:
     """Embed the title and abstract of arriving papers, and add them to a store."""
-    frozen = TokenEncoder(read_table(spark, data_dir, "encoder_tokens"), encoder)
+    frozen = find_encoder(spark, data_dir, encoder, own_encoders)
     with JobRun(spark, "stream_embed_papers", output_dir) as run:
-        store = KeyedTable(run.table("streamed_embeddings"), _EMBEDDINGS, ["id"])
+        store = AppendedTable(run.table("streamed_embeddings"), _EMBEDDINGS)
 
         def apply(papers: DataFrame, batch: int) -> None:
-            store.upsert(frozen.embed(papers, title_abstract(), "mean", max_tokens), batch)
+            store.append(frozen.embed(papers, title_abstract(), "mean", max_tokens), batch)
 
         drain(run, stream_table(spark, data_dir, "papers", files_per_batch), apply)
     return store.read()

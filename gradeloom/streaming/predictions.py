@@ -1,7 +1,7 @@
 """Following the prediction log while training workers write it.
 
 Rows may come days late or twice, and still count exactly once. That rules out a watermark, so what
-is remembered grows with the log: on a cluster, use the RocksDB state store.
+is remembered grows with the log, in files and in the RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,70 +1,97 @@
 """Tables that micro-batches update exactly once."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.execution import local_table, union_all
+from gradeloom.execution import collect_summary, local_table
 from gradeloom.reporting import JobRun
-from gradeloom.sources.versions import Version, VersionedTable
+from gradeloom.sources.versions import Upsert, VersionedTable, winning_rows
 
-MAX_LAYERS = 16
+BUCKETS = 4_096
+LAYERS_PER_MERGE = 4
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class AppendedTable:
+    """Rows that are only ever added. No file is rewritten, and a replayed batch changes nothing."""
+
+    def __init__(self, table: VersionedTable, schema: str):
+        self._table, self._empty = table, local_table(table.spark, [], schema)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows."""
+        latest = self._table.latest()
+        if latest is None or latest.details["batch"] < batch:
+            kept = latest.layers if latest else []
+            self._table.write(rows.select(*self._empty.columns), keep=kept, batch=batch)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._table.read() if self._table.latest() else self._empty
 
 
 class KeyedTable:
     """One row per key, maintained by upserts.
 
     A batch writes only its own rows, as a layer over the earlier ones, and readers take each key's
-    winning row: the one highest in ``order``, or else the newest. Every so often a batch merges
-    the layers. Layers remember their batch, so a batch that is replayed changes nothing.
+    winning row: the one highest in ``order``, or else the newest. Only layers that span equally
+    many batches are merged, so a row is rewritten a logarithmic number of times. Files are sorted
+    by a hash bucket of the last key, which lets a lookup skip the pages of all other buckets.
+    Layers remember their batch, so a batch that is replayed changes nothing.
     """
 
     def __init__(
         self, table: VersionedTable, schema: str, keys: Sequence[str], order: str = "_batch"
     ):
-        self._table, self._keys, self._order = table, list(keys), order
-        self._empty = local_table(table.spark, [], f"{schema}, _batch bigint")
+        self._table, self._upsert = table, Upsert(keys=list(keys), order=order)
+        self._bucket = F.pmod(F.hash(keys[-1]), F.lit(BUCKETS)).alias("_bucket")
+        self._empty = local_table(table.spark, [], schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch's rows, at most one per key."""
-        layers = self._layers()
-        if layers and layers[0].details["batch"] >= batch:
+        latest = self._table.latest()
+        if latest and latest.details["batch"] >= batch:
             return
-        rows = rows.withColumn("_batch", F.lit(batch).cast("bigint")).select(*self._empty.columns)
-        is_merge = len(layers) >= MAX_LAYERS
-        if is_merge:
-            rows = self._winners(union_all([rows, *map(self._table.read, layers)]))
-        self._table.write(rows, batch=batch, is_whole=is_merge)
+        rows = rows.select(*self._empty.columns, self._bucket, F.expr(f"{batch}L AS _batch"))
+        layers, merged, level = latest.layers if latest else [], 0, 0
+        levels, peers = [layer["details"]["level"] for layer in layers], LAYERS_PER_MERGE - 1
+        while levels[merged : merged + peers] == [level] * peers:
+            merged, level = merged + peers, level + 1
+        if merged:
+            earlier = self._table.read_layers(latest, layers[:merged])
+            rows = winning_rows(rows.unionByName(earlier), self._upsert)
+        in_order = rows.sortWithinPartitions("_bucket")
+        self._table.write(in_order, (), layers[merged:], self._upsert, batch=batch, level=level)
 
-    def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before_batch: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table, now or before a batch; with ``matching``, only the keys found in it."""
-        layers = self._layers(before_batch)
-        rows = union_all([self._empty, *map(self._table.read, layers)])
+        earlier = (old for old in self._table.history() if old.details["batch"] < before_batch)
+        if (version := next(earlier, None)) is None:
+            return self._empty
+        rows = self._table.read_layers(version, version.layers)
         if matching is not None:
+            if version.kept:
+                touched = collect_summary(matching.select(self._bucket).distinct())
+                listed = ", ".join(str(bucket) for (bucket,) in touched)
+                rows = rows.where(f"_bucket IN ({listed or 'NULL'})")
             rows = rows.join(matching, matching.columns, "left_semi")
-        rows = self._winners(rows) if len(layers) > 1 else rows
-        return rows.select(*self._empty.columns).drop("_batch")
-
-    def _layers(self, before_batch: int | None = None) -> list[Version]:
-        layers = []
-        for version in self._table.history():
-            if before_batch is None or version.details["batch"] < before_batch:
-                layers.append(version)
-                if version.details["is_whole"]:
-                    break
-        return layers
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in self._keys))
-        winners = rows.groupBy(*self._keys).agg(F.max_by(values, self._order).alias("values"))
-        return winners.select(*self._keys, "values.*")
+        rows = winning_rows(rows, self._upsert) if version.kept else rows
+        return rows.select(*self._empty.columns)
 
 
 def drain(
     run: JobRun, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Hand everything that has arrived to ``apply(rows, batch)``, keeping track in the run."""
+    """Hand everything that has arrived to ``apply(rows, batch)``, keeping track in the run.
+
+    State is kept in RocksDB, off the heap, unless the session names a store of its own.
+    """
+    run.spark.conf.set(_STATE_STORE, run.spark.conf.get(_STATE_STORE, _ROCKS_DB))
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(apply)

@@ -1,6 +1,7 @@
 """Reading tables and comparing results in tests."""
 
 import math
+import shutil
 from operator import itemgetter
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gradeloom.sources.tables import SCHEMAS
+from gradeloom.sources.versions import VersionedTable
 
 
 def load(data_dir: str, name: str) -> list[dict]:
@@ -65,3 +67,10 @@ def csv_lines(folder: str) -> list[str]:
     """The header and then all rows of a folder of CSV parts, in name order."""
     parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("*.csv"))]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+def copy_of_live_folders(table: VersionedTable, folder: Path) -> VersionedTable:
+    """The table as it is once everything else has expired."""
+    for path in map(Path, table.live_folders()):
+        shutil.copytree(path, folder / path.name)
+    return VersionedTable(table.spark, str(folder))

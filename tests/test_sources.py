@@ -15,7 +15,7 @@ from gradeloom.sources.stores import ScoreStore
 from gradeloom.sources.tables import SCHEMAS, read_table, stream_table
 from gradeloom.sources.versions import VersionedTable
 from tests.sample_data import write_tables
-from tests.support import csv_lines, keyed, load, records
+from tests.support import copy_of_live_folders, csv_lines, keyed, load, records
 
 
 def test_missing_inputs_are_errors(spark, tmp_path):
@@ -65,6 +65,62 @@ def test_csv_columns_go_by_their_headings(spark, tmp_path):
         csv_records.read_csv_files(spark, {"train": str(path)})
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_an_unclosed_quote_costs_one_line_and_later_names_win(spark, tmp_path, multi_line):
+    # Made-up records, the second one broken on purpose.
+    lines = ["id,title,venue,year,authors,doi", "1,Old,kr,,,", '2,"Open,kr,,,', "3,C,kr,,,"]
+    (tmp_path / "part-0.csv").write_text("\r\n".join([*lines, '4,"D",kr,,,', "5,E,kr,,,"]))
+    (tmp_path / "part-1.csv").write_text(f"1,New,kr,,{'Long name ' * 99},\n")
+    found = csv_records.read_csv_files(spark, {"public": str(tmp_path)}, multi_line)
+    titles = keyed(csv_records.latest_papers(found), "id", value="title")
+    assert titles == {1: "New", 3: "C", 4: "D", 5: "E"}
+    (rejected,) = csv_records.rejected_lines(found).collect()
+    assert (rejected.line_id.place, *rejected[2:]) == (3, "broken quoting", lines[2])
+
+
+def test_many_tasks_read_label_files_in_order(spark, tmp_path):
+    for part, ids in enumerate([range(2), range(2, 3_000)]):
+        (tmp_path / f"{part}.csv").write_text("id,Label\n" + "".join(f"{i},1\n" for i in ids))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    try:
+        lines = csv_records.read_lines(spark, str(tmp_path / "1.csv"), "labels", multi_line=False)
+        places = keyed(csv_records.read_label_csv(spark, str(tmp_path)), "id", value="pos")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert lines.rdd.getNumPartitions() > 5 and places == {id_: id_ for id_ in range(3_000)}
+
+
+def test_raw_files_become_tables(spark, tmp_path):
+    # Made-up files, some of them broken on purpose.
+    bodies = [
+        ("train", 'id,title\n1,Old,kr,,,,1\n2,"Two\nlines",NA,2019.0,,,5'),
+        ("public", '3,"Open,kr,,,\r\n\r\n1,New,kr,,,\r\n4,"Say ""hi""",kr,,,\r\n5,too few\r\n'),
+        ("private", None),
+        ("template", "id,Label\n9,1\n1,1\nx,1\n9,1\n"),
+        ("template", "2,\n1,1"),
+        ("abstracts", '{"1": "First", "2": 7}'),
+        ("abstracts", '{"1": "Cut off'),
+    ]
+    files = [{"file_id": n, "kind": kind, "body": body} for n, (kind, body) in enumerate(bodies)]
+    data_dir, out = write_tables(tmp_path, raw_files=files[::-1]), f"{tmp_path}/out"
+    assert sorted(ingestion.import_files(spark, data_dir, out).collect()) == [
+        (1, "public", "New", "kr", None, "", "", "First", None, None, 2),
+        (2, "train", "Two\nlines", "unknown", 2019, "", "", "", 5, 0, 3),
+        (4, "public", 'Say "hi"', "kr", None, "", "", "", None, None, None),
+    ]
+    rejected = VersionedTable(spark, f"{out}/rejected_lines").read()
+    assert keyed(rejected, "file", "place", value="reason") == {
+        (1, 1): "broken quoting", (1, 5): "wrong field count", (3, 4): "bad id"
+    }
+    report = read_report(spark, out, "import_files")
+    ids = {name: sorted(v for row in rows for v in row.values()) for name, rows in report.items()}
+    assert ids == {
+        "skipped_json_files": [6], "unknown_template_ids": [2, 9], "unlisted_test_papers": [4]
+    }
+    with pytest.raises(FileNotFoundError, match="train"):
+        ingestion.import_files(spark, write_tables(tmp_path / "partial", raw_files=files[1:]))
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, odd_dir, tmp_path):
     ingestion.ingest_paper_csv(spark, odd_dir, str(tmp_path))
     rejected = VersionedTable(spark, f"{tmp_path}/rejected_lines").read()
@@ -120,6 +176,11 @@ def test_replacing_a_model_removes_all_of_its_old_scores(spark, tmp_path):
     store.replace(rows((1, "a"), (1, "b"), (1, "c")), ["a", "b", "c"])
     store.replace(rows((2, "a")), ["a", "b"])
     assert sorted(store.read().select("id", "model").collect()) == [(1, "c"), (2, "a")]
+    for id_ in (3, 4):
+        store.replace(rows((id_, "a")), ["a", "b"])
+    expired = copy_of_live_folders(VersionedTable(spark, str(tmp_path)), tmp_path / "live")
+    assert len(list(tmp_path.glob("live/v*"))) == 3
+    assert sorted(expired.read().select("id", "model").collect()) == [(1, "c"), (4, "a")]
 
 
 def test_publishing_again_rewrites_only_finished_models(spark, odd_dir, tmp_path):

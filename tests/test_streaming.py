@@ -10,27 +10,28 @@ from gradeloom import definitions
 from gradeloom.functions.scores import TUNED_CUTS_TV
 from gradeloom.plans.features import frontmatter_flags
 from gradeloom.reporting import JobRun
+from gradeloom.sources.versions import VersionedTable
 from gradeloom.streaming import papers, predictions, sinks
 from tests import brute_force
 from tests.sample_data import write_tables
-from tests.support import assert_same_rows, keyed, load, run_sql
+from tests.support import assert_same_rows, copy_of_live_folders, keyed, load, run_sql
 
 
 def run_with_a_crash(spark, monkeypatch, folder, job, table, rows):
     """Deliver shuffled rows as four files, with a crash in mid-batch and a later restart."""
-    monkeypatch.setattr(sinks, "MAX_LAYERS", 2)
+    monkeypatch.setattr(sinks, "LAYERS_PER_MERGE", 2)
     rows = random.Random(1).sample(rows, len(rows))
     run = partial(job, spark, str(folder), str(folder / "out"), files_per_batch=1)
-    upsert = sinks.KeyedTable.upsert
+    write = VersionedTable.write
 
-    def upsert_then_crash(self, changes, batch):
-        upsert(self, changes, batch)
-        assert batch == 0
+    def write_then_crash(*args, **details):
+        write(*args, **details)
+        assert details["batch"] == 0
 
     for part in range(3):
         write_tables(folder, **{table: rows[part::4]})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks.KeyedTable, "upsert", upsert_then_crash)
+        patch.setattr(VersionedTable, "write", write_then_crash)
         run()
     run()
     write_tables(folder, **{table: rows[3::4]})
@@ -45,6 +46,24 @@ def test_prediction_streams(spark, odd_dir, monkeypatch, tmp_path, name):
     job, log = getattr(predictions, name), load(odd_dir, "fold_scores")
     found = run_with_a_crash(spark, monkeypatch, tmp_path, job, "fold_scores", log)
     assert_same_rows(found, run_sql(odd_dir, definitions.sql(name))[1])
+    assert "RocksDB" in (tmp_path / f"out/progress/{name}/offsets/0").read_text()
+
+
+def test_many_batches_merge_only_like_layers_and_resume_from_live_folders(spark, tmp_path):
+    def apply(stored, batches):
+        table = sinks.KeyedTable(stored, "id bigint, value int", ["id"])
+        for batch in batches:
+            rows = spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS value")
+            table.upsert(rows, batch)
+        return table
+
+    first = VersionedTable(spark, f"{tmp_path}/first")
+    apply(first, range(18))
+    resumed = copy_of_live_folders(first, tmp_path / "resumed")
+    table = apply(resumed, range(17, 21))
+    assert [layer["details"]["level"] for layer in resumed.latest().layers] == [0, 1, 2]
+    assert keyed(resumed.read(), "id", value="value") == {id_: min(id_, 20) for id_ in range(22)}
+    assert sorted(table.read(matching=spark.range(3, 30, 16)).collect()) == [(3, 3), (19, 19)]
 
 
 def test_days_are_utc_in_any_session(spark, odd_dir):
@@ -73,7 +92,8 @@ def test_embedding_papers(spark, odd_dir, monkeypatch, tmp_path):
         spark, monkeypatch, tmp_path, papers.stream_embed_papers, "papers", rows
     )
     found = keyed(store, "id")
-    assert len(found) == len(rows)
+    stored = VersionedTable(spark, f"{tmp_path}/out/streamed_embeddings")
+    assert len(found) == len(rows) == stored.read().count() and len(stored.latest().layers) == 4
     for paper in rows:
         text, row = f"{paper['title'] or ''}. {paper['abstract'] or ''}", found[paper["id"]]
         assert row["embedding"] == pytest.approx(elm(text, "mean", 384), abs=1e-6)
