@@ -20,6 +20,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
             rows.write.parquet(path, compression="zstd")
+            # Spark frees the shuffle files behind a finished write only on a garbage collection.
+            spark.sparkContext._jvm.System.gc()
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store

@@ -13,6 +13,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,13 @@ def _sliced(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
         yield from (batch[rows] for rows in slice_bounds(pc.binary_length(batch["text"]), limit))
 
 
+def _tuples(lists: pa.Array) -> Iterator[list[tuple]]:
+    """Each row's list of structs, converted field by field, which is far quicker than by row."""
+    fields = lists.flatten().flatten()
+    entries = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+    return (list(islice(entries, size or 0)) for size in lists.value_lengths().to_pylist())
+
+
 def _true_runs(flags: np.ndarray) -> list[Span]:
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).tolist()
     return list(zip(edges[::2], edges[1::2]))
@@ -105,32 +113,35 @@ class _Matcher:
             end += 1
         return start, end
 
-    def match(self, doc: dict) -> dict[bytes | None, list[Span]]:
+    def match(
+        self, doc_id: int, variant: int, text: bytes, seeds: list[tuple], tiles: list[tuple]
+    ) -> dict[bytes | None, list[Span]]:
         """A document's repeats under the key None, and its unsettled windows under their digest."""
-        words = doc["text"].encode().split()
+        words, sources = text.split(), defaultdict(dict)
+        for source_id, source_variant, tile, excerpt in tiles:
+            numbered = enumerate(excerpt.split(), tile * _TILE_WORDS)
+            sources[source_id, source_variant].update(numbered)
         hashes, anchor_places = self.winnow(words)
-        sources = defaultdict(dict)
-        for tile in doc["tiles"] or []:
-            numbered = enumerate(tile["words"].split(), tile["tile"] * _TILE_WORDS)
-            sources[tile["source_id"], tile["source_variant"]].update(numbered)
-        seeds = {hashes[seed["place"]]: seed for seed in doc["seeds"]}
-        unsettled = np.isin(hashes[anchor_places], list(seeds))
-        places = np.unique(anchor_places[unsettled])
-        firsts, stops = (np.searchsorted(anchor_places, places, side) for side in ("left", "right"))
-        repeated = np.zeros(len(words), bool)
-        for place, first, stop in zip(places.tolist(), firsts.tolist(), stops.tolist()):
-            seed = seeds[hashes[place]]
-            holder = seed["source_id"], seed["source_variant"]
-            if holder == (doc["doc_id"], doc["variant"]) and place == seed["source_place"]:
-                # Every later holder compares itself with just these windows.
-                unsettled[first:stop] = False
-            elif seed["source_id"] < doc["doc_id"] and unsettled[first:stop].any():
-                start, end = self.extend(words, place, sources[holder], seed["source_place"])
+        partners = dict(zip(hashes[[seed[0] for seed in seeds]].tolist(), seeds))
+        places, firsts = np.unique(anchor_places, return_index=True)
+        windows = pairwise([*firsts.tolist(), len(anchor_places)])
+        repeated, seeded, matched = np.zeros((3, len(words)), bool)
+        last_match = range(0)
+        for anchor, place, (first, stop) in zip(hashes[places].tolist(), places.tolist(), windows):
+            if anchor not in partners or (first in last_match and stop - 1 in last_match):
+                continue
+            _, source_id, source_variant, source_place = partners[anchor]
+            # The very first windows of an anchor are those that every later holder is compared with.
+            if (source_id, source_variant, source_place) != (doc_id, variant, place):
+                seeded[first:stop] = True
+            if source_id < doc_id:
+                source = sources[source_id, source_variant]
+                start, end = self.extend(words, place, source, source_place)
                 if end - start >= self.min_words:
-                    repeated[start:end] = True
-                    unsettled[start : end - self.min_words + 1] = False
-        found = defaultdict(list, {None: _true_runs(repeated)} if repeated.any() else {})
-        for start in np.flatnonzero(unsettled).tolist():
+                    last_match = range(start, end - self.min_words + 1)
+                    repeated[start:end] = matched[start : last_match.stop] = True
+        found = defaultdict(list, {None: _true_runs(repeated)} if last_match else {})
+        for start in np.flatnonzero(seeded & ~matched).tolist():
             end = start + self.min_words
             found[xxhash.xxh3_128_digest(b" ".join(words[start:end]))].append((start, end))
         return found
@@ -138,7 +149,8 @@ class _Matcher:
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``match`` for each document, as rows of ``digest`` and ``spans``."""
         for batch in _sliced(batches, 1 << 20):
-            found = [self.match(doc) for doc in batch.to_pylist()]
+            docs = *(batch[name].to_pylist() for name in _KEY), as_bytes(batch["text"])
+            found = list(map(self.match, *docs, _tuples(batch["seeds"]), _tuples(batch["tiles"])))
             holders = np.repeat(np.arange(len(found)), [len(entries) for entries in found])
             digests = pa.array([digest for entries in found for digest in entries], pa.binary())
             spans = pa.array([spans for entries in found for spans in entries.values()], _SPANS)
