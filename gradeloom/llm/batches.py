@@ -6,10 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slice_bounds(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -35,7 +36,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def map_texts(
     text: Column, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
 ) -> Column:
-    """A value for each non-null text. Each task calls ``start`` once to get its batch function."""
+    """A value for each non-null text. Each task calls ``start`` once to get its batch function.
+
+    Unless the session limits the bytes of Arrow batches itself, this sets a limit that suits texts.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(2 * SLICE_BYTES)))
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from gradeloom.llm.batches import as_bytes, map_texts, slice_bounds
 from gradeloom.llm.columns import packed, text_or_empty, unpacked
-from gradeloom.llm.word_cache import WordCache, ship_tokenizer
+from gradeloom.llm.word_cache import CACHE_BYTES, WordCache, ship_tokenizer
 
 SPACE = "▁"
 _MAX_REMEMBERED_PAIRS = 250_000
@@ -127,17 +127,19 @@ def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, round_trip: bool = False, cache_bytes: int = CACHE_BYTES
+) -> DataFrame:
     """Add ``ids``, as the sentencepiece library gives them without begin id, end id or sampling.
 
     A null or empty text has no ids. With ``round_trip``, the same pass also adds ``decoded``, as
-    ``decode_pieces`` would. Nothing is shuffled.
+    ``decode_pieces`` would. Nothing is shuffled, and a worker remembers ``cache_bytes`` of words.
     """
     types = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 
     def build(model_bytes: bytes) -> Callable[[pa.Array], pa.Array]:
         processor, encoder = _processor(model_bytes), PrefixTableEncoder(model_bytes)
-        cache = WordCache(encoder.word_starts, encoder.encode_words)
+        cache = WordCache(encoder.word_starts, encoder.encode_words, cache_bytes)
 
         def encode(texts: pa.Array) -> pa.Array:
             normalised = [processor.normalize(text) for text in as_bytes(texts)]

@@ -42,7 +42,7 @@ def ship_tokenizer(spark: SparkSession, path: str, build: Callable[[bytes], T])
 
 
 class WordCache:
-    """Encodes texts word by word, remembering the ids of words up to ``CACHE_BYTES``.
+    """Encodes texts word by word, remembering the ids of words up to ``max_bytes``.
 
     ``find_cuts`` gives places in UTF-8 bytes at which cutting a text cannot change its ids.
     ``encode_words`` gives the ids of each stretch between cuts, as the bytes of ``ID_TYPE``.
@@ -52,11 +52,12 @@ class WordCache:
         self,
         find_cuts: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[list[bytes]], Iterable[bytes]],
+        max_bytes: int = CACHE_BYTES,
     ):
         self._find_cuts = find_cuts
         self._encode_words = encode_words
         self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._size, self._max_bytes = 0, max_bytes
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -79,7 +80,7 @@ class WordCache:
             found[place] = self._known[word] = ids
             self._size += len(word) + len(ids) + _ENTRY_OVERHEAD
         # Frequent words tend to be met early, so the latest entries are the ones to forget.
-        while self._size > CACHE_BYTES:
+        while self._size > self._max_bytes:
             word, ids = self._known.popitem()
             self._size -= len(word) + len(ids) + _ENTRY_OVERHEAD
         return found
