@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ``ids`` and their number, ``n_tokens``."""
-    encoded = pieces.encode_pieces(docs, tokenizer_path(jobs.PIECE_MODEL))
+    # Writing the ids takes much of an executor's memory, so the word cache is kept small.
+    encoded = pieces.encode_pieces(docs, tokenizer_path(jobs.PIECE_MODEL), cache_bytes=32 << 20)
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
