@@ -131,7 +131,7 @@ class _Matcher:
             if anchor not in partners or (first in last_match and stop - 1 in last_match):
                 continue
             _, source_id, source_variant, source_place = partners[anchor]
-            # The very first windows of an anchor are those that every later holder is compared with.
+            # An anchor's very first windows are those that every later holder is compared with.
             if (source_id, source_variant, source_place) != (doc_id, variant, place):
                 seeded[first:stop] = True
             if source_id < doc_id:
