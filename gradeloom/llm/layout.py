@@ -44,6 +44,11 @@ def lay_out(
     )
 
 
+def shuffle_key(identity: Sequence[str], seed: int) -> Column:
+    """The random number by which ``lay_out_shuffled`` orders a row."""
+    return F.xxhash64(F.lit(seed), *identity)
+
+
 def lay_out_shuffled(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], amount: Column, seed: int
 ) -> Layout:
@@ -51,6 +56,6 @@ def lay_out_shuffled(
 
     Buckets are the leading bits of the sort key, so their number does not affect the result.
     """
-    draw = F.xxhash64(F.lit(seed), *identity)
+    draw = shuffle_key(identity, seed)
     bits = (_BUCKETS_PER_TASK * parallelism(rows.sparkSession)).bit_length()
     return lay_out(rows, keys, F.shiftright(draw, 64 - bits), [draw, *identity], amount)

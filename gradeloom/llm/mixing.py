@@ -16,12 +16,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.execution import collect_summary, local_table
+from gradeloom.execution import collect_summary, local_table, materialize
 from gradeloom.llm.columns import packed, text_or_empty, unpacked, words
-from gradeloom.llm.layout import lay_out_shuffled
+from gradeloom.llm.layout import lay_out_shuffled, shuffle_key
 from gradeloom.operators.joins import join_lookup
 
 _BLOCKS_PER_SOURCE = 1_024
+_SOURCE = ("is_null", "name")
+_IDENTITY = ("doc_id", "size")
 
 
 @dataclass(frozen=True)
@@ -99,28 +101,31 @@ def _source_plans(totals: DataFrame, mix: Mix) -> DataFrame:
     return local_table(totals.sparkSession, plans, schema)
 
 
-def _planned(docs: DataFrame, mix: Mix, size: Column) -> DataFrame:
-    keys = ["is_null", "name"]
-    rows = packed(
+def _keyed(docs: DataFrame, size: Column) -> DataFrame:
+    return packed(
         docs,
         doc_id=F.col("doc_id"),
         is_null=F.isnull("source"),
         name=text_or_empty("source"),
         size=F.coalesce(size.cast("long"), F.lit(0)),
     )
-    laid_out, totals = lay_out_shuffled(rows, keys, ["doc_id", "size"], F.col("size"), mix.seed)
+
+
+def _planned(rows: DataFrame, mix: Mix, length: Column) -> DataFrame:
+    """Keyed rows of ``length`` words, with their source's plan and the excerpts that it takes."""
+    laid_out, totals = lay_out_shuffled(rows, _SOURCE, _IDENTITY, length, mix.seed)
 
     def excerpt(lap: Column, shard: Column) -> Column:
         place = F.col("offset") + lap * F.col("source_size")
         start = F.greatest(F.col("bounds")[shard] - place, F.lit(0))
-        end = F.least(F.col("bounds")[shard + 1] - place, F.col("size"))
+        end = F.least(F.col("bounds")[shard + 1] - place, length)
         return F.struct(shard.alias("shard"), start.alias("start"), end.alias("end"))
 
     laps = F.sequence(F.lit(0), F.lit(mix.max_repeats))
     shards = F.sequence(F.lit(0), F.lit(mix.shards - 1))
     overlaps = F.transform(laps, lambda lap: F.transform(shards, lambda shard: excerpt(lap, shard)))
     return (
-        join_lookup(laid_out, _source_plans(totals, mix), keys)
+        join_lookup(laid_out, _source_plans(totals, mix), _SOURCE)
         .withColumn("excerpts", F.filter(F.flatten(overlaps), lambda e: e["start"] < e["end"]))
         .withColumn("taken", F.expr("aggregate(excerpts, 0L, (n, e) -> n + e.end - e.start)"))
     )
@@ -139,14 +144,34 @@ def plan_mix(docs: DataFrame, mix: Mix, size: Column) -> DataFrame:
     within a few blocks, and each shard holds the same mix. Reruns agree, whatever the partitioning.
     Where only the plan is wanted, pass rows without their texts.
     """
-    return unpacked(_planned(docs, mix, size), "size", "source_size", "target", "taken", "excerpts")
+    planned = _planned(_keyed(docs, size), mix, F.col("size"))
+    return unpacked(planned, "size", "source_size", "target", "taken", "excerpts")
+
+
+def _copy_steps(rows: DataFrame, mix: Mix) -> DataFrame:
+    """Per source, the ``steps``: from which shuffle key on documents get how many ``copies``.
+
+    On either side of the block at which a source starts, the number of copies changes at most once.
+    So a source has only a few steps, however large it is.
+    """
+    lengths = rows.groupBy(*_SOURCE, *_IDENTITY).agg(F.sum("size").alias("length"))
+    planned = _planned(materialize(lengths), mix, F.col("length")).where("length > 0")
+    side = F.expr("int(offset >= bounds[0]) + int(offset + length > bounds[0])")
+    runs = planned.groupBy(*_SOURCE, side, F.expr("int(round(taken / length))").alias("copies"))
+    firsts = runs.agg(F.min(shuffle_key(_IDENTITY, mix.seed)).alias("first"))
+    return firsts.groupBy(*_SOURCE).agg(F.collect_list(F.struct("first", "copies")).alias("steps"))
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as whole, unchanged documents: one row for each time that ``plan_mix`` takes one.
 
-    Half a document or more counts as a whole one. Documents without words are left out.
+    Half a document or more counts as a whole one, and documents without words are left out. Rows
+    that agree in source, ``doc_id`` and size are rounded together, as one document. No text is
+    shuffled: the plan is made on sizes, and each row finds its share from its own shuffle key.
     """
-    copies = F.round(F.try_divide("taken", "size")).cast("int")
-    planned = _planned(docs, mix, word_count())
-    return unpacked(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
+    rows = _keyed(docs, word_count())
+    key = shuffle_key(_IDENTITY, mix.seed)
+    step = F.array_max(F.filter("steps", lambda step: step["first"] <= key))
+    copies = F.array_repeat(F.lit(0), F.when(F.col("size") > 0, step["copies"]))
+    stepped = join_lookup(rows, _copy_steps(rows, mix), _SOURCE)
+    return unpacked(stepped.withColumn("copy", F.explode(copies)))
