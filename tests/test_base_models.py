@@ -58,6 +58,13 @@ def test_combined_tfidf_ridge(spark, medium_dir):
     assert found == expect(medium_dir, RIDGE_3, features)
 
 
+def test_a_model_too_large_to_broadcast_reaches_the_same_optimum(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(term_matrices, "MAX_MODEL_TERMS", 0)
+    papers = read_table(spark, medium_dir, "papers")
+    found = scores_of(base_models.title_scores(papers, text_models.WORD_RIDGE))
+    assert found == expect(medium_dir, RIDGE_3, tfidf(WORD_PAIRS))
+
+
 def test_a_capped_vocabulary_keeps_the_most_frequent_terms(spark, odd_dir):
     block = ("char", 3, 4, 3, 37)
     model = replace(text_models.CHAR_RIDGE, blocks=(TermSpec(*block),))
