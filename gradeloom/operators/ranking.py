@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.execution import materialize, materialize_spread, parallelism
+from gradeloom.execution import collect_summary, materialize, materialize_spread, parallelism
 from gradeloom.functions.arrays import computed_once
 from gradeloom.operators.joins import join_lookup
 
@@ -109,10 +109,12 @@ def exact_quantiles(
         .agg(F.count("*").alias("ties"))
     )
     running = F.sum("ties").over(Window.partitionBy(*keys, "_bucket").orderBy("score"))
+    # At most two rows per point are left. Keeping each group together saves callers a shuffle.
     neighbours = (
         values.withColumn("below", F.col("_offset") + running - F.col("ties"))
         .withColumn("point", F.explode("points"))
         .where(is_read_from(F.col("below"), F.col("ties")))
+        .repartition(*keys)
     )
     low, high = F.min("score"), F.max("score")
     fraction = F.first(position % 1)
@@ -120,14 +122,20 @@ def exact_quantiles(
 
 
 def dictionary_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
-    """The distinct values of ``column``, numbered from 0 in ascending order as ``code``."""
+    """The distinct values of ``column``, numbered from 0 in ascending order as ``code``.
+
+    Each task sorts and numbers one range of values, and only the ranges' sizes are collected.
+    """
     ordered = materialize(
         rows.select(column)
         .distinct()
-        .repartitionByRange(column)
-        .withColumns({"_range": F.spark_partition_id(), "_column": F.lit(column)})
+        .orderBy(column)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    offsets = bucket_offsets(ordered, ["_column"], ["_range"]).select("_range", "_offset")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(column))
-    number = F.col("_offset") + within - 1
-    return join_lookup(ordered, offsets, ["_range"]).select(column, number.alias(code))
+    shifts, before = [0] * max(1, ordered.rdd.getNumPartitions()), 0
+    extents = ordered.groupBy("_range").agg(F.min("_place"), F.count("*"))
+    for number, first_place, size in sorted(collect_summary(extents, len(shifts))):
+        shifts[number] = before - first_place
+        before += size
+    shift = F.expr(f"array({', '.join(map(str, shifts))})[_range]")
+    return ordered.select(column, (F.col("_place") + shift).alias(code))

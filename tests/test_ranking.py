@@ -70,6 +70,13 @@ def test_dictionary_codes_follow_code_points_across_partitions(spark):
     assert codes == {name: place for place, name in enumerate(sorted(names))}
 
 
+@pytest.mark.parametrize("names", [[], [None], [None, "", "a"]])
+def test_dictionary_codes_put_null_first_and_may_be_empty(spark, names):
+    rows = local_table(spark, [(name,) for name in names[::-1] * 2], "venue string")
+    codes = dictionary_codes(rows, "venue", "code")
+    assert keyed(codes, "code", value="venue") == dict(enumerate(names))
+
+
 def test_a_rank_on_a_boundary_goes_up(spark):
     target = (0.25, 0.25, 0.25, 0.125, 0.125)
     labelled = calibration.calibrate(score_rows(spark, [1, 2, 2, 3]), ["model"], target)
