@@ -35,11 +35,21 @@ def confusion_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys, "label", "predicted").agg(F.count("*").alias("n"))
 
 
+def cell_list(condition: str = "true") -> Column:
+    """An aggregate: ``cells``, the at most 25 ``confusion_counts`` that meet ``condition``."""
+    cell = F.when(F.expr(condition), F.struct("label", "predicted", "n"))
+    return F.array_sort(F.collect_list(cell)).alias("cells")
+
+
+def kappa_of_cells() -> Column:
+    """The kappa of a row's ``cell_list``; null where it is undefined."""
+    return F.expr(_KAPPA_OF_CELLS)
+
+
 def _matrices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group, with its at most 25 ``cells``, ``n_papers`` and ``kappa``."""
-    cells = F.array_sort(F.collect_list(F.struct("label", "predicted", "n")))
-    matrices = counts.groupBy(*keys).agg(cells.alias("cells"), F.sum("n").alias("n_papers"))
-    return matrices.withColumn("kappa", F.expr(_KAPPA_OF_CELLS))
+    """One row per group, with its ``cells``, ``n_papers`` and ``kappa``."""
+    matrices = counts.groupBy(*keys).agg(cell_list(), F.sum("n").alias("n_papers"))
+    return matrices.withColumn("kappa", kappa_of_cells())
 
 
 def kappa_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
