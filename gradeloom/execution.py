@@ -43,13 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, and count them or add up their ``size``."""
-    # An Observation would save the second job, but in Spark 4.1 it leaves the session unable to
-    # serialize MLlib classifiers.
-    stored = materialize(rows)
-    # Spark does not know that a checkpoint is a single partition, and would shuffle its total.
-    summed = stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
-    return stored, summed.agg(F.sum(F.lit(1) if size is None else size)).collect()[0][0] or 0
+    """Materialize ``rows``, and count them or add up their ``size`` while they are written.
+
+    The total is taken in the job's last stage, where Spark counts a retried task only once.
+    """
+    observed = rows.observe("measure", F.sum(F.lit(1) if size is None else size))
+    stored = materialize(observed)
+    # In Spark 4.1, an Observation object leaves the session unable to serialize MLlib classifiers.
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    return stored, metrics.apply("measure").get(0) or 0
 
 
 class LoopState:
