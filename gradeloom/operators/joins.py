@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from gradeloom.execution import materialize, materialize_measured, parallelism
+from gradeloom.execution import materialize_measured, parallelism
 
 BROADCAST_SETTING = "spark.gradeloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -38,11 +38,45 @@ def row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(["8L", *fields]))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys above a fair share, of which there are fewer than shares, and how to split them."""
+    shares = min(parallelism(rows.sparkSession), MAX_HOT_KEYS)
+    counts = rows.groupingSets([keys, []], *keys).agg(
+        F.count("*").alias("_rows"), (F.grouping_id() != 0).alias("_is_total")
+    )
+    largest, total = materialize_measured(
+        counts.orderBy(F.desc("_rows")).limit(shares + 1), F.expr("if(_is_total, _rows, 0)")
+    )
+    ways = F.ceil(F.col("_rows") / max(1.0, total / shares)).cast("int").alias("_ways")
+    return largest.where("NOT _is_total").select(*keys, ways).where("_ways > 1")
+
+
+def split_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A shuffled ``left`` or ``inner`` join to a table with one row per key; reads ``rows`` twice.
+
+    Each key with more rows than one task's fair share is split over several tasks. Its rows are
+    dealt by the partition that they come from. That looks at none of their values, spreads even
+    identical rows, and deals them the same way again when a lost task is repeated.
+    """
+    hot = F.broadcast(_hot_keys(rows, keys))
+    ways, origin = F.coalesce("_ways", F.lit(1)), F.spark_partition_id()
+    # A null key matches nothing, so its rows may go anywhere.
+    is_unmatched = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    salt = F.when(is_unmatched, origin).otherwise(origin % ways)
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
+    copies = table.join(hot, list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
+    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to larger ones.
 
-    It is broadcast if it measures below the session's limit. Otherwise the join is shuffled, and
-    each key with more rows than one task's fair share is split over several tasks.
+    It is broadcast if it measures below the session's limit, and otherwise meets the rows in a
+    ``split_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -54,25 +88,7 @@ class Lookup:
         """Add the lookup's columns to ``rows``, by a ``left`` or ``inner`` join."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        ways = F.coalesce("_ways", F.lit(1))
-        draw = F.xxhash64("id") if "id" in rows.columns else F.xxhash64(*rows.columns)
-        # A null key matches nothing, so its rows may go anywhere.
-        is_unmatched = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
-        salt = F.when(is_unmatched, draw).otherwise(F.pmod(draw, ways))
-        salted = rows.join(hot, self.keys, "left").withColumn("_salt", salt)
-        copies = self.table.join(hot, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-        )
-        joined = salted.drop("_ways").join(copies.drop("_ways"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Keys above a fair share, of which there are fewer than shares, and how to split them."""
-        counts, total = materialize_measured(rows.groupBy(*self.keys).count(), F.col("count"))
-        fair_share = max(1.0, total / min(parallelism(rows.sparkSession), MAX_HOT_KEYS))
-        ways = F.ceil(F.col("count") / fair_share).alias("_ways")
-        return materialize(counts.select(*self.keys, ways).where("_ways > 1"))
+        return split_join(rows, self.table, self.keys, how)
 
 
 def join_lookup(
