@@ -33,6 +33,13 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``flat_bytes``: the raw bytes of the ``values`` between each two bounds."""
+    offsets = bounds.astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def map_texts(
     text: Column, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
 ) -> Column:

@@ -1,26 +1,43 @@
 """The corpus operators with their production settings, on the tables of a data folder.
 
-``documents`` has ``doc_id``, ``text`` and ``source``; ``labels`` has ``doc_id`` and ``quality``.
-Each job returns one compact row per document, with digests in place of texts and ids, so that two
-runs over a corpus can be compared.
+``documents`` has ``doc_id``, ``text`` and ``source``; ``labels`` has ``doc_id`` and ``quality``;
+``embeddings`` has ``vec_id`` and ``embedding``. Each job returns compact rows, with digests in
+place of texts and ids, so that two runs over a corpus can be compared.
 """
 
+import hashlib
 import uuid
-from itertools import cycle
+from collections.abc import Iterator
+from itertools import cycle, groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.execution import collect_summary, materialize, shared_folder
-from gradeloom.llm import mixing, pieces, pii, quality, sharding, simhash, substrings, token_files
+from gradeloom.llm import (
+    alignment,
+    mixing,
+    pieces,
+    pii,
+    prefix_trie,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    token_files,
+    top_k,
+)
 from gradeloom.llm.columns import words
 from gradeloom.llm.pii_candidates import STRICT_PATTERNS
+from gradeloom.llm.scratch import scratch_tables
 from gradeloom.llm.word_cache import tokenizer_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+_DIGESTS_PER_BATCH = 10_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -126,3 +143,68 @@ def token_stream(
     return token_files.read_tokens(spark, path).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def best_matches(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
+    """For each ``vec_id`` divisible by ``query_every``, the ``k`` best of all other embeddings.
+
+    Components are quantized to multiples of 1 / ``scale``, so scores are exact integers.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    rows = embeddings.select("vec_id", top_k.quantized(F.col("embedding"), scale).alias("vector"))
+    return top_k.top_k(rows.where(F.col("vec_id") % query_every == 0), rows, k)
+
+
+def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash each node's sorted runs of ids as they stream by, so that no list is ever held whole."""
+
+    def digests() -> Iterator[dict]:
+        runs = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (conv_id, depth), of_node in groupby(runs, key=lambda run: run[:2]):
+            digest = hashlib.sha256()
+            for place, (*_, listed) in enumerate(of_node):
+                digest.update(f",{listed}".encode() if place else listed.encode())
+            yield {"conv_id": conv_id, "depth": depth, "ends_sha256": digest.hexdigest()}
+
+    rows = digests()
+    while batch := list(islice(rows, _DIGESTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch)
+
+
+def trie_nodes(paths: DataFrame, shard_turns: int = prefix_trie.SHARD_TURNS) -> DataFrame:
+    """The trie of ``conversation_paths``, with a digest of the ids that end at each node."""
+    nodes, endings = prefix_trie.build_trie(paths, shard_turns)
+    node = ["conv_id", "depth"]
+    digests = (
+        endings.repartition(*node)
+        .sortWithinPartitions(*node, F.col("members")[0])
+        .selectExpr(*node, "array_join(CAST(members AS array<string>), ',') AS listed")
+        .mapInArrow(_digest_runs, "conv_id long, depth long, ends_sha256 string")
+    )
+    return nodes.join(digests, node, "left").select(
+        *nodes.drop("n_ends", "turn_key").columns,
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        "n_ends",
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual that is.
+
+    The corpus is tokenized once. Its alignments are stored while their links are counted and then
+    weighed by those counts.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    paths = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    with scratch_tables(spark) as store:
+        aligned = store(alignment.align_tokens(docs, *paths).drop("text"))
+        counts = materialize(alignment.pair_counts(aligned))
+        digest = F.sha2(alignment.group_listing(), 256)
+        listed = aligned.withColumn("digest", F.when(F.col("n_links") > 0, digest).otherwise(""))
+        return alignment.weigh_links(listed, counts).selectExpr(
+            "doc_id", *alignment.SIZES, "n_best", "count_sum", "digest AS groups_sha256"
+        )

@@ -5,103 +5,28 @@ whole documents: its ``part`` (the file's number), its ``offset`` among the part
 ``n_tokens``, the documents' ``doc_ids`` and ``lengths``, and the coded ``block``.
 """
 
-import json
-import os
-import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from gradeloom.execution import task_count
 from gradeloom.llm.batches import slice_bounds
+from gradeloom.llm.byte_pairs import LibraryEncoder
 from gradeloom.llm.columns import text_or_empty
 from gradeloom.llm.layout import lay_out
 from gradeloom.llm.range_coder import CorruptBlockError, decode_block, encode_block
-from gradeloom.llm.word_cache import ID_TYPE, WordCache, ship_tokenizer
+from gradeloom.llm.word_cache import ID_TYPE, ship_tokenizer
 from gradeloom.operators.joins import join_lookup
 
 SCHEMA = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block binary"
 )
 _MIN_PART_BYTES = 2 << 20
-_WORDS_PER_CALL = 256
-
-
-class _LibraryEncoder:
-    """Encodes words with the tokenizers library.
-
-    The standard byte-level pre-tokenizer always splits before a space that precedes a visible
-    character, and between a letter and a punctuation mark or line break. Texts are cut there, so
-    that the library sees each word once. Any other tokenizer is given whole texts.
-    """
-
-    def __init__(self, definition: bytes):
-        # A task has one core; the library's own threads would compete with the other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary, settings = self._tokenizer.get_vocab(), json.loads(definition)
-        self.size = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.size, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._opens_word, self._ends_word = np.zeros(256, bool), np.zeros((256, 256), bool)
-        self.cache = WordCache(self._find_cuts, self._encode_words)
-        if self._splits_words(settings):
-            # White space beyond ASCII starts with one of these bytes.
-            self._opens_word[sorted(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})] = True
-            self._ends_word[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?\n"))] = True
-            for token in settings["added_tokens"]:
-                content = list(token["content"].encode())
-                self._ends_word[content[:-1], content[1:]] = False
-                self._token_bytes[token["id"]] = len(content)
-
-    @staticmethod
-    def _splits_words(settings: dict) -> bool:
-        standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        extras = "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
-        added = settings["added_tokens"]
-        return (
-            settings["normalizer"] is None
-            and (settings["pre_tokenizer"] or {}).items() >= standard.items()
-            and not any(map(settings["model"].get, extras))
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
-            and not any(" " in token["content"] for token in added)
-        )
-
-    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
-        """The places in UTF-8 bytes at which the pre-tokenizer is certain to split."""
-        places = np.flatnonzero(data[1:-1] < ord("A"))
-        before, at, after = (data[shift:].take(places) for shift in range(3))
-        opens_word = (at == ord(" ")) & self._opens_word[after]
-        return places[opens_word | self._ends_word[before, at]] + 1
-
-    def _encode(self, texts: Iterable[bytes]) -> list[list[int]]:
-        strings = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """Each word's ids. Words that split from whatever precedes them share a call."""
-        openings = {bytes([ord(" "), byte]) for byte in np.flatnonzero(self._opens_word)}
-        chained = [word for word in words if word[:2] in openings]
-        alone = [word for word in words if word[:2] not in openings]
-        starts = range(0, len(chained), _WORDS_PER_CALL)
-        runs = self._encode(b"".join(chained[start : start + _WORDS_PER_CALL]) for start in starts)
-        ids = np.fromiter(chain.from_iterable(runs), ID_TYPE)
-        word_ends = np.cumsum([0, *map(len, chained)])
-        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        data, spans = ids.tobytes(), pairwise((bounds * ID_TYPE.itemsize).tolist())
-        of_chained = (data[start:end] for start, end in spans)
-        of_alone = (np.array(ids, ID_TYPE).tobytes() for ids in self._encode(alone))
-        return (next(of_chained if word[:2] in openings else of_alone) for word in words)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -157,7 +82,7 @@ def write_tokens(
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     parts = task_count(spark, total_bytes, min(_MIN_PART_BYTES, part_bytes), part_bytes)
     in_order = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    load = ship_tokenizer(spark, tokenizer_path, _LibraryEncoder)
+    load = ship_tokenizer(spark, tokenizer_path, LibraryEncoder)
     encode = partial(_encode_part, load=load, end_id=end_id, block_bytes=block_bytes)
     blocks = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(encode, SCHEMA)
     # With a row group per block, readers can split a file and hold one block at a time.
