@@ -83,10 +83,11 @@ def _sliced(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> Iterator[_Alig
 
 
 def _per_document(result_type: str, function: Callable[[_Aligned], pa.Array]) -> Column:
+    """A column of aligned documents. Unlike iterating functions, several share one worker."""
+
     @F.arrow_udf(result_type)
-    def apply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, _sliced(*batch))
+    def apply(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(docs) for docs in _sliced(a_ids, b_ids, steps)])
 
     return apply(*ALIGNMENT)
 

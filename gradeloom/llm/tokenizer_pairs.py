@@ -17,7 +17,7 @@ from gradeloom.llm.pieces import SPACE
 from gradeloom.llm.word_cache import WordCache, ship_tokenizer
 
 ID_BITS = 21
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 32 << 20
 
 
 class Tokens(NamedTuple):
