@@ -21,7 +21,7 @@ from gradeloom.llm.columns import packed, text_or_empty, unpacked, words
 from gradeloom.llm.layout import lay_out_shuffled, shuffle_key
 from gradeloom.operators.joins import join_lookup
 
-_BLOCKS_PER_SOURCE = 1_024
+_MIN_BLOCKS_PER_SOURCE = 256
 _SOURCE = ("is_null", "name")
 _IDENTITY = ("doc_id", "size")
 
@@ -31,7 +31,7 @@ class Mix:
     """What to mix. A source that ``weights`` lacks is left out; None stands for the null source.
 
     The sources share ``share`` times all words, but none gives over ``max_repeats`` times its own.
-    Blocks hold ``block_words``, or fewer if the average source would get under 1,024 of them.
+    Blocks hold ``block_words``, or fewer if any source would get under 256 of them.
     """
 
     weights: Mapping[str | None, float]
@@ -86,7 +86,8 @@ def _source_plans(totals: DataFrame, mix: Mix) -> DataFrame:
     caps = [mix.max_repeats * row.total for row in sources]
     budget = Fraction(mix.share) * sum(row.total for row in sources)
     targets = capped_targets(weights, caps, budget)
-    block = max(1, min(mix.block_words, sum(targets) // (_BLOCKS_PER_SOURCE * len(sources) or 1)))
+    least_target = min(filter(None, targets), default=0)
+    block = max(1, min(mix.block_words, least_target // _MIN_BLOCKS_PER_SOURCE))
     blocks, block_caps = round(sum(targets) / block), [cap // block for cap in caps]
     # More seats never cost a source one, so a shard's quotas are the gains from one to the next.
     through_shard = [
@@ -140,9 +141,9 @@ def plan_mix(docs: DataFrame, mix: Mix, size: Column) -> DataFrame:
     """Add what the mix takes from each document of a ``source``; a null ``size`` is 0.
 
     ``size``, ``source_size`` and ``target`` (the source's) are in words. ``excerpts`` lists word
-    ranges ``(shard, start, end)``, and ``taken`` adds them up. Each source gives its target to
-    within a few blocks, and each shard holds the same mix. Reruns agree, whatever the partitioning.
-    Where only the plan is wanted, pass rows without their texts.
+    ranges ``(shard, start, end)``, and ``taken`` adds them up. Each source, however small, gives
+    its target to within a few blocks, and each shard holds the same mix. Reruns agree, whatever the
+    partitioning. Where only the plan is wanted, pass rows without their texts.
     """
     planned = _planned(_keyed(docs, size), mix, F.col("size"))
     return unpacked(planned, "size", "source_size", "target", "taken", "excerpts")

@@ -63,6 +63,19 @@ def test_each_shard_holds_whole_blocks_in_the_same_mix(spark, request):
     assert plan(mix) == first
 
 
+def test_a_tiny_source_beside_a_huge_one_gets_its_target(spark):
+    docs = spark.range(5_020).selectExpr(
+        "id AS doc_id",
+        "if(id < 20, 'a', 'b') AS source",
+        "repeat('word ', if(id < 20, 50, 1000)) AS text",
+    )
+    mix = jobs.standard_mix(docs)
+    plan = mixing.plan_mix(docs, mix, mixing.word_count()).where("source = 'a'")
+    target, taken = plan.selectExpr("max(target)", "sum(taken)").first()
+    assert target == 2_000 and taken == pytest.approx(target, rel=0.01)
+    assert mixing.mix_documents(docs, mix).where("source = 'a'").count() == 40
+
+
 def test_whole_documents_are_dropped_or_repeated(spark):
     rows = [(place, prose(place, 30), "abc"[place % 3]) for place in range(90)]
     docs = table(spark, rows)
