@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gradeloom.execution import materialize
 from gradeloom.functions.arrays import using
 from gradeloom.llm.columns import packed, running, text_or_empty, unpacked
-from gradeloom.llm.pii_candidates import KINDS, candidate_spans, searchable, strict_spans
+from gradeloom.llm.pii_candidates import KINDS, candidate_spans, strict_spans
 from gradeloom.llm.pii_examples import generated_examples
 from gradeloom.llm.thresholds import calibrate
 
@@ -64,7 +64,8 @@ def fit_detector(
 
     A quarter of the texts is held out. The trees are fitted to a seeded sample of at most
     ``max_fit_rows`` of the other candidates, and all held-out candidates set the thresholds, where
-    a missed span costs 1. A kind without held-out true spans is never selected.
+    a missed span costs 1. A kind without held-out true spans is never selected. Unless the sample
+    has both true and false candidates, so also without examples, the detector selects nothing.
     """
     exploded = examples.select("text", "spans", F.inline(candidate_spans(text_or_empty())))
     is_true = F.exists(
@@ -86,6 +87,8 @@ def fit_detector(
     training = materialize(sample).select(
         array_to_vector("features").alias("features"), F.expr("double(is_positive) AS label")
     )
+    if training.select("label").distinct().count() < 2:
+        return Detector("0D", (math.inf,) * len(KINDS))
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=seed
     )
@@ -139,11 +142,8 @@ def _named(spans: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
-    rows = packed(docs, searched=searchable(text_or_empty())).select(
-        "row",
-        strict_spans(F.col("searched")).alias("strict"),
-        candidate_spans(F.col("searched")).alias("candidates"),
-    )
+    text = text_or_empty()
+    rows = packed(docs, strict=strict_spans(text), candidates=candidate_spans(text))
     scores = F.expr(f"transform(candidates.features, features -> {detector.probability})")
     thresholds = F.lit(list(detector.thresholds))
     selected = F.zip_with(

@@ -3,6 +3,7 @@
 Repetitions are possessive or bounded, so that matching takes linear time and constant stack.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from operator import add
 
@@ -22,15 +23,17 @@ STRICT_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+_LOOSE_EMAIL = (
+    r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]{1,63}+"
+    r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-z][\w-]{0,62}+){1,8}+"
+)
+_IPV6 = r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"
+
 # Anything that looks somewhat like a value of the kind. Different generators' matches overlap.
 GENERATORS = (
-    (
-        "email",
-        r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]{1,63}+"
-        r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-z][\w-]{0,62}+){1,8}+",
-    ),
+    ("email", _LOOSE_EMAIL),
     ("ip", r"(?<!\d)\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)"),
-    ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
+    ("ip", _IPV6),
     ("card", r"(?<!\d)\d{13,19}(?!\d)"),
     ("card", r"(?<!\d)\d{4}(?:[ .-]\d{4,6}){2,3}(?!\d)"),
     ("phone", r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
@@ -39,9 +42,17 @@ GENERATORS = (
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?\b"),
 )
 
+# By pattern, what every match of it contains. Most need a digit; a spelled-out address, nothing.
+GUARDS = {pattern: "[0-9]" for _, pattern in (*STRICT_PATTERNS.items(), *GENERATORS)}
+GUARDS |= {STRICT_PATTERNS["email"]: "@", _IPV6: ":", _LOOSE_EMAIL: ""}
+
 # What the trees may ask about a span's text and the text on either side of it, ignoring case.
 _OCTET = r"0*(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _VALID_IPV4 = rf"^{_OCTET}(?:\[?\.\]?{_OCTET}){{3}}$"
+_OTHER_NUMBERS = (
+    "order|invoice|serial|tracking|ticket|ref|sku|model|part|patent|isbn|doi|version|build"
+    "|section|pages?|pp|timestamp"
+)
 _SIGNALS = (
     ("value", _VALID_IPV4),
     ("value", r"^\+"),
@@ -50,10 +61,11 @@ _SIGNALS = (
     ("value", r"::|(?::.*){7}"),
     ("value", r"@|\bdot\b"),
     ("value", r"^(?:\d{4}[./-]\d\d[./-]\d\d|\d\d[./-]\d\d[./-]\d{4}|\d{4}-\d{4})$"),
-    ("before", r"\b(?:call|phone|tel|fax|mobile|cell)\b"),
+    ("value", r"^(?:\+1\D?)?\(?[2-9]\d\d\D{0,2}[2-9]\d\d\D?\d{4}$"),
+    ("before", r"\b(?:call|dial|ring|(?:tele)?phone|tel|fax|mobile|cell)\b"),
     ("before", r"\b(?:card|visa|amex|mastercard|iban|account|host|ip|e?mail|contact|write)\b"),
     ("before", r"\b(?:ssn|social security)\b"),
-    ("before", r"\b(?:order|invoice|serial|tracking|isbn|version|build|section|part|timestamp)\b"),
+    ("before", rf"\b(?:{_OTHER_NUMBERS})\b"),
     ("before", r"(?:[\w+]|\d[.:/-]|\) )\z"),
     ("after", r"^(?:\w|[.:/-]\d)"),
     ("after", r"^ ?(?:bytes|ms|km|kg|usd|eur|units|views)\b"),
@@ -61,13 +73,11 @@ _SIGNALS = (
 _CONTEXT_CHARS = 28
 
 
-def searchable(text: Column) -> Column:
-    """The text, or an empty one if it has no digit and no at sign, even spelled out."""
-    return F.when(text.rlike(r"[0-9@\[(]| (?i:dot) "), text).otherwise("")
-
-
 def _matches(text: Column, patterns: Iterable[tuple[str, str]]) -> Column:
-    """``(start, rank, end, value, before, after)`` of each kind's pattern's leftmost matches."""
+    """``(start, rank, end, value, before, after)`` of each kind's pattern's leftmost matches.
+
+    A pattern is passed over only where the text lacks a character that each of its matches holds.
+    """
 
     def search(kind: str, pattern: str) -> Column:
         return F.struct(
@@ -95,8 +105,12 @@ def _matches(text: Column, patterns: Iterable[tuple[str, str]]) -> Column:
     def with_gaps(found: Column) -> Column:
         return using(F.split(text, found["pattern"]), lambda gaps: locate(found, gaps))
 
-    searches = F.array(*(search(*entry) for entry in patterns))
-    fruitful = F.filter(searches, lambda found: F.size(found["values"]) > 0)
+    by_guard = defaultdict(list)
+    for kind, pattern in patterns:
+        by_guard[GUARDS[pattern]].append(search(kind, pattern))
+    searches = (F.when(text.rlike(guard), F.array(*group)) for guard, group in by_guard.items())
+    attempted = F.flatten(F.array_compact(F.array(*searches)))
+    fruitful = F.filter(attempted, lambda found: F.size(found["values"]) > 0)
     return F.flatten(F.transform(fruitful, with_gaps))
 
 

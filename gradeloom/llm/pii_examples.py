@@ -14,7 +14,8 @@ from gradeloom.execution import local_table
 SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # The kind of personal data, or None for a look-alike; the words that may lead up to it; its shapes.
-# In a shape, # is a digit, % a number to 255, ~ a hexadecimal digit, * a word and ! a Luhn digit.
+# In a shape, # is a digit, N one from 2, % a number to 255, ~ a hexadecimal digit and * a word;
+# ! is the Luhn check digit, and ? any other digit.
 _FAMILIES = (
     ("email", "|email|write to|contact", "*@*.com|*.##@*#.*.org|* @ *.com|*(at)*.net"),
     ("email", "|email|write to|contact", "* [at] * [dot] com|* at * dot org|*(at)*(dot)net"),
@@ -22,18 +23,20 @@ _FAMILIES = (
     ("ip", "|host|ip", "2001:db8::~~~~|fe80::~~:~~~~:~~~|2001:db8:~~~~:~~:~~~:~~~~:~~~~:~~~~"),
     ("card", "|card|visa|paid with", "4##############!|5### #### #### ###!|4###-####-####-###!"),
     ("card", "|card|amex", "37############!|37## ###### ####!|4###.####.####.###!"),
-    ("card", "|card|mastercard", "################|#### #### #### ####"),
-    ("phone", "|call|tel.|fax", "+1 (###) ###-####|(###) ###-####|###-###-####|###.###.####"),
+    ("card", "card|card no.|mastercard", "################|#### #### #### ####"),
+    ("phone", "||call|tel.|fax", "+1 (N##) N##-####|(N##) N##-####|N##-N##-####|N##.N##.####"),
     ("phone", "|call|phone", "+44 ## #### ####|+49 ### #######|0# ## ## ## ##|0### ### ####"),
-    ("phone", "call|phone:|mobile|tel", "##########|###-####|0###/######"),
+    ("phone", "call|phone:|mobile|tel", "##########|###-####|0###/######|###-###-####"),
     ("ssn", "|ssn|social security number", "###-##-####"),
     ("ssn", "ssn|SSN:|social security no.", "#########|### ## ####"),
-    ("iban", "|iban|account", "DE## #### #### #### #### ##|GB##BANK##############"),
+    ("iban", "|iban|account", "DE## #### #### #### #### ##|GB##WEST##############"),
     (None, "|see|hosted|available", "* at *.com|* at *.*.org"),
     (None, "version|build|section", "%.%.%.%.%|1.2.9##.#|10.0.1####.###"),
     (None, "|at|until", "1#:3#:4#|~~:~~:~~:~~:~~:~~|%.9##.%.%|%.%.%.%.%"),
     (None, "order|invoice|tracking|serial", "################|#### #### #### ####|##########"),
-    (None, "order|part|serial", "###-###-####|###-##-####|###-####|AB##############"),
+    (None, "order|part|serial|pages|ref", "N##-N##-####|###-##-####|###-####|AB##############"),
+    (None, "||number", "4##############?|5### #### #### ###?|####-####-####-###?|##############?"),
+    (None, "||see|from", "1##-###-####|0##-###-####|N##-1##-####|N##.0##.####|1## ### ####"),
     (None, "|isbn|timestamp", "978##########|978-#-####-####-#|17###########|17########"),
     (None, "|on|since", "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|19## 19## 20##"),
     (None, "|about|total", "######|#########|##########|####.##|## ### ###|0.################"),
@@ -47,14 +50,16 @@ def _word(chance: random.Random) -> str:
 def _value(shape: str, chance: random.Random) -> str:
     fillers = {
         "#": lambda: chance.choice(string.digits),
+        "N": lambda: chance.choice(string.digits[2:]),
         "%": lambda: str(chance.randrange(256)),
         "~": lambda: chance.choice("0123456789abcdef"),
         "*": lambda: _word(chance),
     }
-    value = re.sub("[#%~*]", lambda mark: fillers[mark[0]](), shape)
+    value = re.sub("[#N%~*]", lambda mark: fillers[mark[0]](), shape)
     digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
     total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
-    return value.replace("!", str(-total % 10))
+    wrong_digit = (chance.randint(1, 9) - total) % 10
+    return value.replace("!", str(-total % 10)).replace("?", str(wrong_digit))
 
 
 def example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:

@@ -1,13 +1,16 @@
 """All addresses and numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gradeloom.llm import pii, pii_examples
+from gradeloom.execution import local_table
+from gradeloom.llm import jobs, pii, pii_candidates, pii_examples
 from tests.llm.corpus import in_order, numbered, odd_rows, table, tuples
-from tests.support import keyed, records
+from tests.support import keyed, load, records
 
 
 def digits_of(value):
@@ -93,3 +96,66 @@ def test_rows_without_personal_data_pass_unchanged(spark, detector, rows):
     redacted = pii.redact_pii(docs, detector)
     assert redacted.columns == docs.columns
     assert tuples(redacted, "doc_id", "text", "source") == in_order(rows)
+
+
+def test_guards_cost_no_candidate(spark, monkeypatch):
+    chance = random.Random(1)
+    fragments = [*":.@ x", "dead", "beef", "::", " at ", " dot ", "[at]", "2025550143"]
+    texts = ["".join(chance.choices(fragments, k=chance.randint(1, 9))) for _ in range(2_000)]
+
+    def proposals():
+        searches = pii_candidates.candidate_spans, pii_candidates.strict_spans
+        found = {search.__name__: F.sort_array(search(F.col("text"))) for search in searches}
+        return keyed(table(spark, numbered(texts)).withColumns(found), "doc_id")
+
+    guarded = proposals()
+    monkeypatch.setattr(pii_candidates, "GUARDS", dict.fromkeys(pii_candidates.GUARDS, ""))
+    assert proposals() == guarded
+    plain_words = [row for row in guarded.values() if not re.search(r"[0-9@\[]|dot", row["text"])]
+    assert any(row["candidate_spans"] for row in plain_words)
+
+
+def test_handwritten_sentences_in_shapes_that_training_lacks(spark, detector):
+    private = {
+        "host dead:beef::cafe down": "host [IP] down",
+        "The gateway answers on fd00:12::9 again.": "The gateway answers on [IP] again.",
+        "Ring the front desk: 020 7946 0958.": "Ring the front desk: [PHONE].",
+        "My cell is 415 555 0132, evenings only": "My cell is [PHONE], evenings only",
+        "Reach Kim on (312)555-0188 after noon": "Reach Kim on [PHONE] after noon",
+        "Mail jo_b at mail dot example dot edu please": "Mail [EMAIL] please",
+        "Charge my Visa 4000-1234-5678-9011, thanks": "Charge my Visa [CARD], thanks",
+        "Their social security no. is 123456789.": "Their social security no. is [SSN].",
+        "Pay to IBAN FR14 2004 1010 0505 0001 3M02 606 today": "Pay to IBAN [IBAN] today",
+    }
+    harmless = [
+        "see pages 101-120-2019 of it",
+        "The sample held 4111111111111112 cells.",
+        "Bins 1000 2000 3000 4001 were empty.",
+        "Ticket 312-555-0188 was closed on 2019-04-30.",
+        "It ran from 12:30:45 until 13:02:10, in 1999-2004.",
+        "ISBN 978-0-306-40615-7 costs 1 250 000 euros.",
+        "The code is hosted at example.org now.",
+        "Pi is roughly 3.14159265358979 here.",
+    ]
+    cases = private | {text: text for text in harmless}
+    redacted = pii.redact_pii(table(spark, numbered(list(cases))), detector)
+    assert keyed(redacted, "doc_id", value="text") == dict(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_without_both_classes_only_well_formed_values_are_found(spark, count):
+    examples = [(f"order 202-555-01{number:02}", []) for number in range(count)]
+    untrained = pii.fit_detector(local_table(spark, examples, pii_examples.SCHEMA))
+    redacted = pii.redact_pii(table(spark, numbered(["call 202-555-0143 or a@b.co"])), untrained)
+    assert tuples(redacted, "text") == [("call 202-555-0143 or [EMAIL]",)]
+
+
+def test_the_shared_documents_match_brute_force(spark, medium_dir):
+    found = keyed(jobs.personal_data_spans(spark, medium_dir), "doc_id")
+    for doc in load(medium_dir, "documents"):
+        row, spans = found.pop(doc["doc_id"]), well_formed(doc["text"] or "")
+        listed = [":".join(map(str, span)) for span in spans]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in WELL_FORMED)
+        assert set(listed) <= set(row["spans"].split(","))
+    assert not found
