@@ -29,8 +29,11 @@ RATES = (
     "letterless_word_share",
     "top_word_share",
     "word_variety",
+    "duplicate_line_share",
+    "repeated_word_share",
 )
 
+_PADDING_LINES = 5
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = string.ascii_uppercase.encode()
 _PUNCTUATION = string.punctuation.encode()
@@ -71,6 +74,7 @@ def _measure(text: bytes) -> tuple[tuple[int, ...], tuple[float, ...]]:
     chars = len(solid) - _occurrences(solid, _UTF8_CONTINUATIONS)
     symbols = _occurrences(solid, _SYMBOLS)
     letterless = len(words) - len(text.translate(None, _NON_LETTERS).split())
+    duplicate_lines, repeated = len(lines) - len(set(lines)), _repeated_words(words)
     # Padded divisors keep a few odd words from making a short text an anomaly.
     padded_words, padded_chars = len(words) + MIN_WORDS, chars + 5 * MIN_WORDS
     rates = (
@@ -81,8 +85,10 @@ def _measure(text: bytes) -> tuple[tuple[int, ...], tuple[float, ...]]:
         letterless / padded_words,
         max(frequencies.values(), default=0) / padded_words,
         math.log(len(frequencies) + MIN_WORDS, padded_words),
+        duplicate_lines / (len(lines) + _PADDING_LINES),
+        repeated / padded_words,
     )
-    return (len(words), chars, symbols, len(lines) - len(set(lines)), _repeated_words(words)), rates
+    return (len(words), chars, symbols, duplicate_lines, repeated), rates
 
 
 def _statistics(forest: IsolationForest | None) -> Column:

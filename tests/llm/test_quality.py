@@ -9,6 +9,7 @@ from gradeloom.llm import jobs, quality
 from gradeloom.llm.isolation import IsolationForest
 from gradeloom.llm.thresholds import calibrate
 from tests.llm.corpus import in_order, numbered, odd_rows, prose, split_words, table, tuples
+from tests.support import load
 
 LABELS = "doc_id long, quality int"
 
@@ -59,6 +60,14 @@ def test_held_out_junk_is_rejected_and_clean_documents_stay(spark, medium_dir):
     assert kept[0] <= 0.1
 
 
+def test_the_shared_documents_match_brute_force(spark, medium_dir):
+    found = jobs.quality_verdicts(spark, medium_dir)
+    expected = [(doc["doc_id"], *counts_of(doc["text"])) for doc in load(medium_dir, "documents")]
+    assert tuples(found, "doc_id", *quality.COUNTS, "base_failed") == in_order(expected)
+    verdicts = set(tuples(found, "base_failed", "kept"))
+    assert verdicts == {(False, True), (False, False), (True, False)}
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = table(spark, [])
     model = quality.fit_quality_model(docs, local_table(spark, [(1, 0)], LABELS))
