@@ -24,9 +24,11 @@ from gradeloom.llm import (
     quality,
     sharding,
     simhash,
+    sketches,
     substrings,
     token_files,
     top_k,
+    urls,
 )
 from gradeloom.llm.columns import words
 from gradeloom.llm.pii_candidates import STRICT_PATTERNS
@@ -37,6 +39,12 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -83,6 +91,28 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_likeness(versions: DataFrame) -> DataFrame:
+    """Fingerprints of each ``text`` and its ``edited`` form, and its likeness to two other texts.
+
+    These are the edited one and ``next_text``. A width above that of the fingerprints tells that a
+    difference was too large for them, and was recovered from wider sketches.
+    """
+    to_next = sketches.compare_versions(versions, new="next_text").withColumnsRenamed(
+        {"likeness": "near_next", "width": "next_width"}
+    )
+    return sketches.compare_versions(to_next, new="edited").selectExpr(
+        "doc_id",
+        "bigint(length(text)) AS n_chars",
+        "sha2(edited, 256) AS edited_sha256",
+        "fingerprint",
+        "new_fingerprint AS edited_fingerprint",
+        "likeness AS near_edited",
+        "near_next",
+        "width AS edited_width",
+        "next_width",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that ``standard_mix`` takes from every document, and the shards that they go to."""
     docs = read_corpus_table(spark, data_dir)
@@ -120,6 +150,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
+def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every page's verdict: that of its longest rule, or else ``block`` if its URL is listed."""
+    judged = urls.judge_urls(pages.select("page_id", "url"), URL_RULES, urls.BlockList(listed))
+    return judged.drop("url")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of 3-word shingles, and its group at up to 3 differing bits."""
     docs = read_corpus_table(spark, data_dir)

@@ -59,8 +59,8 @@ def odd_rows() -> list[tuple]:
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str = SCHEMA) -> DataFrame:
-    """The rows over several partitions, beside columns with ``CLASHING`` names."""
-    extras = {name: F.lit("mine") for name in CLASHING}
+    """The rows over several partitions, beside a map and columns with ``CLASHING`` names."""
+    extras = {name: F.lit("mine") for name in CLASHING} | {"tags": F.expr("map('kept', true)")}
     return local_table(spark, rows, schema).repartition(3).withColumns(extras)
 
 

@@ -2,11 +2,13 @@ import heapq
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gradeloom.llm import sharding
+from gradeloom.llm import jobs, sharding
 from tests.llm.corpus import in_order, odd_rows, table, tuples
+from tests.support import load
 
 
 def one_at_a_time(sizes, shards):
@@ -45,6 +47,16 @@ def test_the_manifest_is_the_sequential_schedule_whatever_the_plan(spark, reques
     assert tuples(sharding.shard_manifest(table(spark, rows[::-1]), 8), "*") == manifest
 
 
+def test_the_shared_documents_match_the_sequential_schedule(spark, medium_dir):
+    texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in load(medium_dir, "documents")}
+    found = jobs.shard_assignments(spark, medium_dir)
+    expected = [(i, len(text) + 1, zlib.crc32(text), "bytes", None) for i, text in texts.items()]
+    assert tuples(found, "doc_id", "size", "text_crc32", "law", "grown_shard") == in_order(expected)
+    groups = [(len(text) + 1) * copies for text, copies in Counter(texts.values()).items()]
+    assert dict(tuples(found.groupBy("shard").sum("size"), "*")) == one_at_a_time(groups, 8)
+
+
+@pytest.mark.usefixtures("no_broadcast")
 def test_shards_are_written_to_folders(spark, tmp_path):
     sharding.write_shards(table(spark, odd_rows()), str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards"))

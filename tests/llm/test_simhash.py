@@ -7,9 +7,10 @@ import pytest
 import xxhash
 
 from gradeloom.execution import local_table
-from gradeloom.llm import simhash
+from gradeloom.llm import jobs, simhash
 from gradeloom.llm.components import connected_components
 from tests.llm.corpus import in_order, odd_rows, prose, split_words, table, tuples
+from tests.support import load
 
 
 def fingerprint_of(text):
@@ -70,6 +71,15 @@ def test_groups_match_a_search_over_all_pairs(spark, drifting):
     assert tuples(found, "*") == in_order(expected)
 
 
+def test_the_shared_documents_match_a_search_over_all_pairs(spark, medium_dir):
+    prints = {doc["doc_id"]: fingerprint_of(doc["text"]) for doc in load(medium_dir, "documents")}
+    least = {}
+    for group in components_of(list(prints.values())):
+        least |= dict.fromkeys(group, min(i for i, value in prints.items() if value in group))
+    expected = [(i, f"{value % 2**64:016x}", least[value]) for i, value in prints.items()]
+    assert tuples(jobs.near_duplicates(spark, medium_dir), "*") == in_order(expected)
+
+
 def test_exactly_one_row_of_each_group_stays(spark, drifting):
     docs = table(spark, [row for row, _, _ in drifting])
     kept = simhash.drop_near_duplicates(docs)

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from gradeloom.llm import jobs, token_files
 from gradeloom.llm.range_coder import MAX_VOCABULARY, CorruptBlockError, decode_block, encode_block
 from gradeloom.llm.word_cache import tokenizer_path
 from tests.llm.corpus import in_order, odd_rows, table, tuples
+from tests.support import load
 
 
 @settings(max_examples=30, deadline=None, database=None)
@@ -64,6 +66,15 @@ def test_files_hold_the_librarys_ids_in_document_order(spark, tmp_path, name):
     assert blocks > parts > 1
 
 
+def test_the_shared_documents_come_back_with_their_checksums(spark, medium_dir):
+    library, expected, start = Tokenizer.from_file(tokenizer_path(jobs.BYTE_TOKENIZER)), [], 0
+    for doc in sorted(load(medium_dir, "documents"), key=lambda doc: doc["doc_id"]):
+        ids = [*library.encode(doc["text"] or "", add_special_tokens=False).ids, 0]
+        expected.append((doc["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    assert tuples(jobs.token_stream(spark, medium_dir), "*") == in_order(expected)
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_tokens(table(spark, []), path, tokenizer_path(jobs.BYTE_TOKENIZER))
