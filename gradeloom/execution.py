@@ -69,7 +69,8 @@ class LoopState:
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be derived from the current ones but from no earlier ones."""
         path = next(self._paths)
-        rows.write.mode("overwrite").parquet(path)
+        # Rows may be large, so readers are given only a few at a time.
+        rows.write.option("parquet.block.row.count.limit", 2).parquet(path, "overwrite")
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

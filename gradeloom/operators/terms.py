@@ -4,15 +4,16 @@ Documents are rows with ``id`` and ``text``. They are tokenised once for all fol
 are kept per fold, and a fit without a fold is the total minus that fold.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import FOLDS
-from gradeloom.execution import collect_summary, materialize, union_all
+from gradeloom.execution import collect_summary, in_parallel, materialize, union_all
 from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.text import char_ngrams, word_ngrams, words
 from gradeloom.operators.joins import join_lookup
@@ -102,33 +103,49 @@ def _count_floors(
     return floors
 
 
-def _pruned(totals: DataFrame, fits: Sequence[tuple[TermSpec, str, int]]) -> Iterator[DataFrame]:
-    """The vocabulary of each (spec, suffix of its count columns, number of documents)."""
+def _pruned(totals: DataFrame, fits: Sequence[tuple[TermSpec, str, int]]) -> DataFrame:
+    """The vocabulary of each (spec, suffix of its count columns, number of documents), by ``fit``.
+
+    One scan serves all fits, and only the terms above a floor are ranked.
+    """
 
     def eligible_count(spec: TermSpec, suffix: str) -> Column:
         is_eligible = (F.col(f"doc_count{suffix}") >= spec.min_docs) & spec.covers(F.col("term"))
-        return F.when(is_eligible, F.col(f"total_count{suffix}")).alias("total_count")
-
-    counts = [eligible_count(spec, suffix) for spec, suffix, _ in fits]
-    floors = _count_floors(totals, counts, [spec.max_terms for spec, _, _ in fits])
-    for (spec, suffix, n_docs), count, floor in zip(fits, counts, floors):
-        kept = totals.select("term", F.col(f"doc_count{suffix}").alias("doc_count"), count)
-        kept = kept.where(f"total_count >= {floor or 0}")
-        if floor is not None:
-            kept = kept.orderBy(F.desc("total_count"), "term").limit(spec.max_terms)
-        yield kept.withColumn("idf", F.expr(f"ln({1 + n_docs} / (1 + doc_count)) + 1"))
+        return F.when(is_eligible, F.col(f"total_count{suffix}"))
+
+    def of_fit(values: Iterable) -> str:
+        return f"array({', '.join('NULL' if x is None else str(x) for x in values)})[fit]"
+
+    specs, suffixes, n_docs = zip(*fits)
+    counts, limits = list(map(eligible_count, specs, suffixes)), [spec.max_terms for spec in specs]
+    floors = _count_floors(totals, counts, limits)
+    kept = (
+        totals.select("*", F.posexplode(F.array(*counts)).alias("fit", "n"))
+        .withColumn("doc_count", F.expr(of_fit(f"doc_count{suffix}" for suffix in suffixes)))
+        .where(f"n >= {of_fit(floor or 0 for floor in floors)}")
+        .selectExpr("fit", "term", "doc_count", "n AS total_count")
+    )
+    parts = [] if all(floors) else [kept.where(f"{of_fit(floors)} IS NULL")]
+    if any(floors):
+        commonest_first = Window.partitionBy("fit").orderBy(F.desc("total_count"), "term")
+        place = F.row_number().over(commonest_first)
+        ranked = kept.where(f"{of_fit(floors)} IS NOT NULL").withColumn("place", place)
+        parts.append(ranked.where(f"place <= {of_fit(limits)}").drop("place"))
+    idf = F.expr(f"ln((1 + {of_fit(n_docs)}) / (1 + doc_count)) + 1")
+    return union_all(parts).withColumn("idf", idf)
 
 
 def corpus_vocabulary(docs: DataFrame, spec: TermSpec) -> DataFrame:
     """``(term, doc_count, total_count, idf)``, fitted on all documents."""
     totals = materialize(_term_totals(docs, spec).where(F.col("doc_count") >= spec.min_docs))
-    return next(_pruned(totals, [(spec, "", docs.count())]))
+    return _pruned(totals, [(spec, "", docs.count())]).drop("fit")
 
 
-def fold_vocabularies(docs: DataFrame, specs: Sequence[TermSpec]) -> dict[TermSpec, DataFrame]:
-    """``(fold, term, doc_count, total_count, idf)`` per spec, fitted on the other folds.
+def fold_vocabularies(docs: DataFrame, specs: Sequence[TermSpec]) -> DataFrame:
+    """``(spec, fold, term, doc_count, total_count, idf)``, fitted on the other folds.
 
-    The specs are of one kind and share a single pass over the documents, which need a ``fold``.
+    The specs, numbered from 0, are of one kind and share a single pass over the documents, which
+    need a ``fold``.
     """
 
     def outside(fold: int, column: str) -> Column:
@@ -137,14 +154,17 @@ def fold_vocabularies(docs: DataFrame, specs: Sequence[TermSpec]) -> dict[TermSp
     per_fold = _term_totals(docs, TermSpec.spanning(specs), "fold")
     counts = [outside(fold, column) for fold in FOLDS for column in ("doc_count", "total_count")]
     totals = per_fold.groupBy("term").agg(F.sum("doc_count").alias("doc_count"), *counts)
-    totals = materialize(totals.where(F.col("doc_count") >= min(spec.min_docs for spec in specs)))
-    n_docs = docs.selectExpr(*(f"count_if(fold != {fold})" for fold in FOLDS)).first()
+    frequent = totals.where(F.col("doc_count") >= min(spec.min_docs for spec in specs))
+    sizes = docs.selectExpr(*(f"count_if(fold != {fold})" for fold in FOLDS))
+    totals, n_docs = in_parallel(docs.sparkSession, [partial(materialize, frequent), sizes.first])
     fits = [(spec, f"_{fold}", n_docs[fold]) for spec in specs for fold in FOLDS]
-    vocabularies = _pruned(totals, fits)
-    return {
-        spec: union_all([next(vocabularies).selectExpr(f"{fold} AS fold", "*") for fold in FOLDS])
-        for spec in specs
-    }
+    numbers = f"int(fit div {len(FOLDS)}) AS spec", f"fit % {len(FOLDS)} AS fold"
+    return _pruned(totals, fits).selectExpr(*numbers, "*").drop("fit")
+
+
+def fold_vocabulary(docs: DataFrame, spec: TermSpec) -> DataFrame:
+    """``fold_vocabularies`` for a single spec."""
+    return fold_vocabularies(docs, [spec]).drop("spec")
 
 
 def tfidf_weights(

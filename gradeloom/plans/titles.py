@@ -24,18 +24,14 @@ def _graded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return papers.selectExpr("id", "label", "title AS text")
 
 
-def _fold_vocabulary(titles: DataFrame, spec: TermSpec) -> DataFrame:
-    return terms.fold_vocabularies(titles, [spec])[spec]
-
-
 def word_ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each fold's pruned vocabulary of one to three title words, from the other folds."""
-    return _fold_vocabulary(_fittable_titles(spark, data_dir), terms.WORD_TRIPLES)
+    return terms.fold_vocabulary(_fittable_titles(spark, data_dir), terms.WORD_TRIPLES)
 
 
 def char_ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each fold's pruned vocabulary of character n-grams, from the other folds."""
-    return _fold_vocabulary(_fittable_titles(spark, data_dir), terms.LONG_CHARS)
+    return terms.fold_vocabulary(_fittable_titles(spark, data_dir), terms.LONG_CHARS)
 
 
 def word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +46,7 @@ def held_out_tfidf_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = _fittable_titles(spark, data_dir)
 
     def block(spec: TermSpec) -> DataFrame:
-        weights = terms.tfidf_weights(titles, spec, _fold_vocabulary(titles, spec), ["fold"])
+        weights = terms.tfidf_weights(titles, spec, terms.fold_vocabulary(titles, spec), ["fold"])
         return weights.select("id", F.lit(spec.kind).alias("block"), "term", "weight")
 
     return union_all(in_parallel(spark, (partial(block, spec) for spec in terms.COMBINED_BLOCKS)))

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from gradeloom.execution import local_table
-from gradeloom.operators import term_matrices, text_models
+from gradeloom.operators import sharded_linear, term_matrices, text_models
 from gradeloom.operators.boosting import Boosting, cross_fit_boosting
 from gradeloom.operators.cross_fitting import cross_fit
 from gradeloom.operators.encoding import with_smoothed_means
@@ -58,11 +58,38 @@ def test_combined_tfidf_ridge(spark, medium_dir):
     assert found == expect(medium_dir, RIDGE_3, features)
 
 
-def test_a_model_too_large_to_broadcast_reaches_the_same_optimum(spark, medium_dir, monkeypatch):
+@pytest.fixture
+def small_shards(monkeypatch):
+    """Let no model be broadcast, and cut even a small one into several shards and tiles."""
     monkeypatch.setattr(term_matrices, "MAX_MODEL_TERMS", 0)
+    monkeypatch.setattr(sharded_linear, "SHARD_TERMS", 500)
+    monkeypatch.setattr(sharded_linear, "TILE_ENTRIES", 6_000)
+
+
+@pytest.mark.usefixtures("small_shards")
+def test_a_model_too_large_to_broadcast_reaches_the_same_optimum(spark, medium_dir, monkeypatch):
+    plans, store = [], sharded_linear.LoopState.replace
+
+    def lose_tiles_midway(state, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        store(state, rows)
+        if len(plans) == 5:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True).cache()
+
+    monkeypatch.setattr(sharded_linear.LoopState, "replace", lose_tiles_midway)
     papers = read_table(spark, medium_dir, "papers")
     found = scores_of(base_models.title_scores(papers, text_models.WORD_RIDGE))
     assert found == expect(medium_dir, RIDGE_3, tfidf(WORD_PAIRS))
+    stay_in_place = r"CoGroupsInArrow .*\n(.*(Sort|Project) .*\n)*.*InMemoryTableScan"
+    assert len(plans) > 5 and all(re.search(stay_in_place, plan) for plan in plans[1:])
+
+
+def test_a_sharded_logistic_model_matches_the_broadcast_one(spark, medium_dir, request):
+    expected = scores_of(base_models.balanced_title_logistic(spark, medium_dir))
+    request.getfixturevalue("small_shards")
+    found = scores_of(base_models.balanced_title_logistic(spark, medium_dir))
+    assert found == pytest.approx(expected, abs=1e-4)
 
 
 def test_a_capped_vocabulary_keeps_the_most_frequent_terms(spark, odd_dir):
@@ -78,7 +105,7 @@ def test_word_char_logistic(spark, odd_dir):
     assert found == expect(odd_dir, fit, tfidf(WORD_PAIRS, SHORT_CHARS))
 
 
-@pytest.mark.parametrize("max_terms", [10_000, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_terms", [10_000, 0], ids=["broadcast", "sharded"])
 def test_balanced_logistic_when_folds_lack_labels(spark, odd_dir, tmp_path, monkeypatch, max_terms):
     monkeypatch.setattr(term_matrices, "MAX_MODEL_TERMS", max_terms)
     papers = [
