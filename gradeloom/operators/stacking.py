@@ -1,19 +1,19 @@
 """Combining base models: lining their scores up, blending them and stacking them."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean, pstdev
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import FOLDS, SEEDS
 from gradeloom.execution import collect_summary, distinct_names, materialize, union_all
-from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.scores import is_finite
+from gradeloom.operators.blocks import to_matrix, to_vectors
 from gradeloom.operators.cuts import CUT_COLUMNS, grid_cuts
 from gradeloom.operators.folds import fold_lists
 from gradeloom.operators.kappa import best_first
@@ -133,26 +133,23 @@ def repeated_stack(
     by_seed = fold_moments(repeats, ["repeat"]).values()
     fits = np.array([[fold_coefficients(moments, a) for moments in by_seed] for a in alphas])
 
-    def seed_score(repeat: int) -> str:
-        width = fits.shape[-1]
-        fit = f"{repeat * (len(FOLDS) + 1)} + coalesce(folds[{repeat}], {len(FOLDS)})"
-        values = [*(f"features[{place}]" for place in range(width - 1)), "1"]
-        terms = (f"{x} * get(weights, {width} * ({fit}) + {i})" for i, x in enumerate(values))
-        return " + ".join(terms)
-
-    models = [
-        {"alpha": float(alpha), "weights": np.where(np.isnan(fit), None, fit).ravel().tolist()}
-        for alpha, fit in zip(alphas, fits)
-    ]
-    schema = "array<struct<alpha: double, weights: array<double>>>"
-    table = F.from_json(F.lit(json.dumps(models)), schema)
-    seed_scores = F.expr(f"array({', '.join(map(seed_score, range(len(seeds))))})")
+    @F.arrow_udf("array<double>")
+    def score_all(features: pa.Array, folds: pa.Array) -> pa.Array:
+        values, own_fits = to_matrix(features), (np.arange(len(seeds)), to_matrix(folds, int))
+        # Adding up feature by feature gives equal rows exactly equal scores, wherever they lie.
+        terms = (x[:, None] * fits[..., place][:, *own_fits] for place, x in enumerate(values.T))
+        scores = sum(terms) + fits[..., -1][:, *own_fits]
+        return to_vectors(scores.swapaxes(0, 1).reshape(len(values), -1))
+
+    folds = F.coalesce("folds", F.array_repeat(F.lit(len(FOLDS)), len(seeds)))
+    each_alpha = F.posexplode(F.lit([float(alpha) for alpha in alphas])).alias("trial", "alpha")
     total = " + ".join(f"seed_scores[{repeat}]" for repeat in range(len(seeds)))
     return (
-        folded.select("*", F.inline(table))
-        .withColumn("seed_scores", computed_once(seed_scores))
+        folded.withColumn("scores", score_all("features", folds))
+        .select("*", each_alpha)
+        .withColumn("seed_scores", F.slice("scores", F.col("trial") * len(seeds) + 1, len(seeds)))
         .withColumn("score", F.expr(f"({total}) / {len(seeds)}"))
-        .drop("features", "weights")
+        .drop("features", "scores", "trial")
     )
 
 
