@@ -1,15 +1,20 @@
-"""Small files on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from gradeloom.execution import shared_folder
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,10 +58,49 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(path)
 
 
+def _concatenate(spark: SparkSession, sources: list, target) -> None:
+    """Let storage chain the files' blocks if it can, as HDFS does, and else stream their bytes."""
+    hadoop = spark._jvm.org.apache.hadoop
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if is_instance_of(spark.sparkContext._gateway, system, hadoop.fs.ChecksumFileSystem):
+        system = system.getRawFileSystem()
+    with closing(system.create(target, False)) as output:
+        if not system.hasPathCapability(target, _CAN_CONCATENATE):
+            for source in sources:
+                with closing(system.open(source)) as part:
+                    hadoop.io.IOUtils.copyBytes(part, output, _COPY_BUFFER_BYTES)
+            return
+    listed = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(sources))
+    for place, source in enumerate(sources):
+        listed[place] = source
+    system.concat(target, listed)
+
+
+def join_parts(spark: SparkSession, folder: str, header: str, path: str) -> None:
+    """Make one file of a ``header`` and the parts that a job has just written to a scratch folder.
+
+    The file appears whole or not at all. An earlier one is kept beside it, as ``*.replaced-*``.
+    """
+    system, target = _locate(spark, path)
+    if system.isDirectory(target):
+        raise IsADirectoryError(path)
+    parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    names = ["joined", "header", *sorted(parts, key=lambda name: int(name.split("-")[1]))]
+    joined, *sources = (_locate(spark, f"{folder}/{name}")[1] for name in names)
+    with closing(system.create(sources[0], False)) as stream:
+        stream.write(header.encode())
+    _concatenate(spark, sources, joined)
+    _, earlier = _locate(spark, f"{path}.replaced-{time.time_ns()}")
+    is_free = not system.exists(target) or system.rename(target, earlier)
+    if not is_free or not system.rename(joined, target):
+        raise OSError(f"Could not put a file at {path}")
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder inside the shared one, which is removed again at the end of the block."""
-    path = f"{shared_folder(spark)}/gradeloom/scratch-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder in ``parent`` or the shared one, which is removed at the end of the block."""
+    parent = parent or f"{shared_folder(spark)}/gradeloom"
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise FileExistsError(path)

@@ -9,6 +9,7 @@ folder that is not among a table's ``live_folders``, but never by age alone.
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from itertools import islice
 from typing import Any, NotRequired, TypedDict
 
@@ -40,9 +41,19 @@ class Upsert(TypedDict):
     order: str
 
 
+class Patch(TypedDict):
+    """A newer layer's row replaces those with its ``keys``; a null ``value`` removes them."""
+
+    keys: list[str]
+    value: str
+
+
 @dataclass(frozen=True)
 class Version:
-    """One complete write. ``details`` holds whatever the writer wanted kept with it."""
+    """One complete write. ``details`` holds whatever the writer wanted kept with it.
+
+    A version that ``appends`` keeps all of the previous one, without listing its layers again.
+    """
 
     number: int
     folder: str
@@ -51,10 +62,12 @@ class Version:
     details: dict[str, Any]
     kept: Sequence[Layer] = ()
     upsert: Upsert | None = None
+    patch: Patch | None = None
+    appends: bool = False
 
     @property
     def layers(self) -> list[Layer]:
-        """This write and the earlier ones that it keeps, newest first."""
+        """This write and the earlier ones that it lists, newest first."""
         return [{"folder": self.folder, "details": self.details}, *self.kept]
 
 
@@ -65,6 +78,12 @@ def winning_rows(rows: DataFrame, upsert: Upsert) -> DataFrame:
     return winners.select(*upsert["keys"], "values.*").select(*rows.columns)
 
 
+def patched(rows: DataFrame, changes: DataFrame, patch: Patch) -> DataFrame:
+    """``rows`` after ``changes``. While these are few, Spark leaves the rows unshuffled."""
+    untouched = rows.join(changes.select(*patch["keys"]), patch["keys"], "left_anti")
+    return changes.dropna(subset=patch["value"]).unionByName(untouched)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The versions of one output under ``path``. There is one writer at a time."""
@@ -83,13 +102,26 @@ class VersionedTable:
         """The newest complete version, if any."""
         return next(self.history(), None)
 
+    def details(self) -> dict[str, Any] | None:
+        """What was kept with the newest version; None if there is none."""
+        return version.details if (version := self.latest()) else None
+
+    def all_layers(self, version: Version) -> list[Layer]:
+        """The layers that a version lists and those that it appends to, newest first."""
+        layers, earlier = version.layers, (v for v in self.history() if v.number < version.number)
+        step = version
+        while step.appends and (step := next(earlier, None)):
+            layers += step.layers
+        return layers
+
     def location(self, version: Version) -> str:
         """The folder with a version's files."""
         return f"{self.path}/{version.folder}"
 
     def live_folders(self) -> list[str]:
         """The markers, and the data of the last two versions; a replayed batch reads the older."""
-        folders = {layer["folder"] for last in islice(self.history(), 2) for layer in last.layers}
+        last_two = islice(self.history(), 2)
+        folders = {layer["folder"] for version in last_two for layer in self.all_layers(version)}
         return [f"{self.path}/{folder}" for folder in ["_versions", *sorted(folders)]]
 
     def write(
@@ -98,6 +130,8 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         keep: Sequence[Layer] = (),
         upsert: Upsert | None = None,
+        patch: Patch | None = None,
+        appends: bool = False,
         **details: Any,
     ) -> Version:
         """Store ``rows`` and the layers to ``keep`` as the next version.
@@ -107,15 +141,19 @@ class VersionedTable:
         previous = self.latest()
         number = previous.number + 1 if previous else 1
         folder, schema = f"v{number:08d}-{uuid.uuid4().hex[:8]}", rows.schema.jsonValue()
-        version = Version(number, folder, schema, list(partition_by), details, keep, upsert)
+        layering = keep, upsert, patch, appends
+        version = Version(number, folder, schema, list(partition_by), details, *layering)
         writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*partition_by).save(self.location(version))
         files.write_json(self.spark, f"{self.path}/_versions/{number:08d}.json", asdict(version))
         return version
 
     def read_layers(self, version: Version, layers: Sequence[Layer]) -> DataFrame:
-        """The rows of some of a version's layers, before any upsert is applied."""
+        """The rows of some of a version's layers, before any upsert or patch is applied."""
         schema, options = StructType.fromJson(version.schema), _FORMAT_OPTIONS[self.file_format]
+        if not version.partition_by:
+            paths = [f"{self.path}/{layer['folder']}" for layer in layers]
+            return self.spark.read.load(paths, self.file_format, schema, **options)
 
         def load(layer: Layer) -> DataFrame:
             path = f"{self.path}/{layer['folder']}"
@@ -133,5 +171,8 @@ class VersionedTable:
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"No complete version under {self.path}")
-        rows = self.read_layers(version, version.layers)
+        if version.patch:
+            layers = (self.read_layers(version, [layer]) for layer in reversed(version.layers))
+            return reduce(partial(patched, patch=version.patch), layers)
+        rows = self.read_layers(version, self.all_layers(version))
         return winning_rows(rows, version.upsert) if version.upsert and version.kept else rows

@@ -1,5 +1,5 @@
 import os
-from contextlib import chdir
+from contextlib import ExitStack, chdir
 from pathlib import Path
 
 import pytest
@@ -42,3 +42,15 @@ def no_broadcast(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a setting of the session for the length of a test."""
+    with ExitStack() as restore:
+
+        def change(name: str, value) -> None:
+            spark.conf.set(name, value)
+            restore.callback(spark.conf.unset, name)
+
+        yield change

@@ -10,7 +10,7 @@ from gradeloom.execution import collect_summary, local_table
 from gradeloom.operators.validation import ValidationError
 from gradeloom.plans import ingestion, scores, submissions
 from gradeloom.reporting import MAX_INLINE_ROWS, JobRun, read_report
-from gradeloom.sources import abstracts, csv_records
+from gradeloom.sources import abstracts, csv_records, csv_splitting
 from gradeloom.sources.stores import ScoreStore
 from gradeloom.sources.tables import SCHEMAS, read_table, stream_table
 from gradeloom.sources.versions import VersionedTable
@@ -56,22 +56,21 @@ def test_csv_files_are_typed_checked_and_cleaned(spark, tmp_path):
 
 def test_csv_columns_go_by_their_headings(spark, tmp_path):
     path = tmp_path / "papers.csv"
-    path.write_text("Venue,notes,title,ID\nkr,ignored,A title,7\n")
+    path.write_text("\ufeffVenue,notes,title,ID\nkr,ignored,A title,7\n")
     (paper,) = csv_records.latest_papers(
-        csv_records.read_csv_files(spark, {"public": str(path)})
+        csv_records.read_csv_files(spark, {"public": str(path)}, by_heading=True)
     ).collect()
     assert paper[:8] == (7, "public", "A title", "kr", None, "", "", None)
     with pytest.raises(ValueError, match="label"):
-        csv_records.read_csv_files(spark, {"train": str(path)})
+        csv_records.read_csv_files(spark, {"train": str(path)}, by_heading=True)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_an_unclosed_quote_costs_one_line_and_later_names_win(spark, tmp_path, multi_line):
+def test_an_unclosed_quote_costs_one_line_and_later_names_win(spark, tmp_path):
     # Made-up records, the second one broken on purpose.
     lines = ["id,title,venue,year,authors,doi", "1,Old,kr,,,", '2,"Open,kr,,,', "3,C,kr,,,"]
     (tmp_path / "part-0.csv").write_text("\r\n".join([*lines, '4,"D",kr,,,', "5,E,kr,,,"]))
     (tmp_path / "part-1.csv").write_text(f"1,New,kr,,{'Long name ' * 99},\n")
-    found = csv_records.read_csv_files(spark, {"public": str(tmp_path)}, multi_line)
+    found = csv_records.read_csv_files(spark, {"public": str(tmp_path)})
     titles = keyed(csv_records.latest_papers(found), "id", value="title")
     assert titles == {1: "New", 3: "C", 4: "D", 5: "E"}
     (rejected,) = csv_records.rejected_lines(found).collect()
@@ -83,7 +82,7 @@ def test_many_tasks_read_label_files_in_order(spark, tmp_path):
         (tmp_path / f"{part}.csv").write_text("id,Label\n" + "".join(f"{i},1\n" for i in ids))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
     try:
-        lines = csv_records.read_lines(spark, str(tmp_path / "1.csv"), "labels", multi_line=False)
+        lines = csv_splitting.split_files(spark, {"labels": str(tmp_path / "1.csv")})
         places = keyed(csv_records.read_label_csv(spark, str(tmp_path)), "id", value="pos")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
