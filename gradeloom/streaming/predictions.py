@@ -1,18 +1,18 @@
 """Following the prediction log while training workers write it.
 
-Rows may come days late or twice, and still count exactly once. That rules out a watermark, so what
-is remembered grows with the log, in files and in the RocksDB state store.
+Rows may come days late or twice, and still count exactly once. That rules out a watermark, so the
+state grows with the log. It is keyed and lies in RocksDB, so a batch reads only the keys it names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import LABELS
-from gradeloom.execution import materialize, union_all
 from gradeloom.functions.metadata import UNKNOWN_VENUE, venue_or
 from gradeloom.functions.scores import TUNED_CUTS_ALL, finite_or_null, label_rounded, label_strict
-from gradeloom.operators.kappa import confusion_counts, kappa_of_counts
-from gradeloom.operators.prediction_log import PREDICTION_KEY, held_out_predictions, latest_attempts
+from gradeloom.functions.splits import is_graded
+from gradeloom.operators.kappa import kappa_of_counts
+from gradeloom.operators.prediction_log import PREDICTION_KEY
 from gradeloom.reporting import JobRun
 from gradeloom.sources.tables import read_table, stream_table
 from gradeloom.streaming.sinks import KeyedTable, drain
@@ -24,10 +24,41 @@ _METRICS = f"{_TRAINING}, n_papers bigint, kappa double"
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def _attempts(run: JobRun) -> KeyedTable:
-    """The last attempt seen at each prediction."""
-    schema = f"{_TRAINING}, id bigint, log_id bigint, score double"
-    return KeyedTable(run.table(f"attempts/{run.job}"), schema, PREDICTION_KEY, order="log_id")
+def running_means(log: DataFrame) -> DataFrame:
+    """``(model, id, n_scores, score, label)`` of a streamed log, for the output mode ``update``.
+
+    The state of a model and paper is the set of attempts at its few predictions. A paper whose
+    last finite score is withdrawn comes out with no scores, which hides its earlier mean.
+    """
+    prediction = F.struct("replicate", "fold").alias("prediction")
+    attempt = F.struct(prediction, "log_id", finite_or_null().alias("score"))
+    seen = log.groupBy("model", "id").agg(F.sort_array(F.collect_set(attempt)).alias("attempts"))
+    latest = "filter(attempts, (a, i) -> NOT a.prediction <=> get(attempts, i + 1).prediction)"
+    means = seen.withColumn("scores", F.expr(f"array_compact({latest}.score)")).selectExpr(
+        "model",
+        "id",
+        "bigint(size(scores)) AS n_scores",
+        "try_divide(aggregate(scores, 0D, (total, score) -> total + score), size(scores)) AS score",
+    )
+    return means.withColumn("label", label_strict(F.col("score"), TUNED_CUTS_ALL))
+
+
+def revisions(log: DataFrame, *columns: str) -> DataFrame:
+    """Each prediction that a batch of a streamed log names, for the output mode ``update``.
+
+    It comes with ``columns``, which must follow from its key, the ``score`` that counts now, and
+    the ``previous`` one that counted before the batch. Either is null if there is no finite one.
+    The state of a prediction is its attempts, each stamped with the time of its batch.
+    """
+    stamped = log.withColumns({"score": finite_or_null(), "arrived": F.current_timestamp()})
+    attempts = F.collect_set(F.struct("log_id", "score", "arrived")).alias("attempts")
+    seen = stamped.groupBy(*PREDICTION_KEY, *columns).agg(attempts)
+    return seen.withColumn("now", F.current_timestamp()).selectExpr(
+        *PREDICTION_KEY,
+        *columns,
+        "array_max(attempts).score AS score",
+        "array_max(filter(attempts, attempt -> attempt.arrived != now)).score AS previous",
+    )
 
 
 def stream_average_scores(
@@ -38,21 +69,9 @@ def stream_average_scores(
 ) -> DataFrame:
     """Maintain each paper's mean score and provisional grade; a retry replaces its attempt."""
     with JobRun(spark, "stream_average_scores", output_dir) as run:
-        attempts = _attempts(run)
-        schema = "model string, id bigint, n_scores bigint, score double, label int"
-        means = KeyedTable(run.table("running_means"), schema, ["model", "id"])
-
-        def apply(log: DataFrame, batch: int) -> None:
-            attempts.upsert(latest_attempts(log), batch)
-            touched = attempts.read(matching=log.select("model", "id").distinct())
-            # A paper whose last finite score was withdrawn stays, with no scores, to hide its mean.
-            updates = touched.groupBy("model", "id").agg(
-                F.count(finite_or_null()).alias("n_scores"), F.avg(finite_or_null()).alias("score")
-            )
-            label = label_strict(F.col("score"), TUNED_CUTS_ALL)
-            means.upsert(updates.withColumn("label", label), batch)
-
-        drain(run, stream_table(spark, data_dir, "fold_scores", files_per_batch), apply)
+        updates = running_means(stream_table(spark, data_dir, "fold_scores", files_per_batch))
+        means = KeyedTable(run.table("running_means"), updates.schema.toDDL(), ["model", "id"])
+        drain(run, updates, means.upsert, mode="update")
     return means.read().where("n_scores > 0")
 
 
@@ -66,28 +85,25 @@ def stream_fold_kappa(
 
     A batch moves only the predictions it touches between the cells of the confusion matrices.
     """
-    papers = read_table(spark, data_dir, "papers")
+    graded = read_table(spark, data_dir, "papers").where(is_graded()).select("id", "fold", "label")
+    log = stream_table(spark, data_dir, "fold_scores", files_per_batch)
     cell_key = [*_TRAINING_KEY, "label", "predicted"]
-
-    def cells_of(attempts: DataFrame) -> DataFrame:
-        return confusion_counts(held_out_predictions(attempts, papers), _TRAINING_KEY)
-
     with JobRun(spark, "stream_fold_kappa", output_dir) as run:
-        attempts = _attempts(run)
         cells = KeyedTable(run.table("fold_confusion"), _CELLS, cell_key)
         metrics = KeyedTable(run.table("fold_kappa"), _METRICS, _TRAINING_KEY)
 
-        def apply(log: DataFrame, batch: int) -> None:
-            arrived = materialize(latest_attempts(log.join(papers, ["id", "fold"], "left_semi")))
-            attempts.upsert(arrived, batch)
-            touched = arrived.select(*PREDICTION_KEY)
-            added = cells_of(attempts.read(matching=touched))
-            removed = cells_of(attempts.read(batch, touched)).withColumn("n", -F.col("n"))
-            changes = union_all([cells.read(batch), added, removed])
-            cells.upsert(changes.groupBy(*cell_key).agg(F.sum("n").alias("n")), batch)
+        def apply(revised: DataFrame, batch: int) -> None:
+            in_and_out = "stack(2, score, 1L, previous, -1L) AS (score, n)"
+            moves = (
+                revised.selectExpr(*cell_key[:-1], in_and_out)
+                .where("score IS NOT NULL")
+                .select(*cell_key[:-1], label_rounded(F.col("score")).alias("predicted"), "n")
+            )
+            counts = cells.read(batch).unionByName(moves).groupBy(*cell_key)
+            cells.upsert(counts.agg(F.sum("n").alias("n")), batch)
             metrics.upsert(kappa_of_counts(cells.read(), _TRAINING_KEY), batch)
 
-        drain(run, stream_table(spark, data_dir, "fold_scores", files_per_batch), apply)
+        drain(run, revisions(log.join(graded, ["id", "fold"]), "label"), apply, mode="update")
     return metrics.read().where("n_papers > 0")
 
 
@@ -122,10 +138,5 @@ def stream_daily_grade_mix(
     mix = daily_grade_mix(stream_table(spark, data_dir, "fold_scores", files_per_batch))
     with JobRun(spark, "stream_daily_grade_mix", output_dir) as run:
         table = KeyedTable(run.table("daily_grade_mix"), mix.schema.toDDL(), mix.columns[:3])
-
-        def apply(changed: DataFrame, batch: int) -> None:
-            # Even a batch that is already stored must run, or its state would not be saved.
-            table.upsert(materialize(changed), batch)
-
-        drain(run, mix, apply, mode="update")
+        drain(run, mix, table.upsert, mode="update")
     return table.read()

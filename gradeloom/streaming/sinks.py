@@ -1,16 +1,16 @@
 """Tables that micro-batches update exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.execution import collect_summary, local_table
+from gradeloom.execution import local_table
 from gradeloom.reporting import JobRun
 from gradeloom.sources.versions import Upsert, VersionedTable, winning_rows
 
-BUCKETS = 4_096
 LAYERS_PER_MERGE = 4
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,8 +27,7 @@ class AppendedTable:
         """Add a batch's rows."""
         latest = self._table.latest()
         if latest is None or latest.details["batch"] < batch:
-            kept = latest.layers if latest else []
-            self._table.write(rows.select(*self._empty.columns), keep=kept, batch=batch)
+            self._table.write(rows.select(*self._empty.columns), appends=True, batch=batch)
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -40,24 +39,24 @@ class KeyedTable:
 
     A batch writes only its own rows, as a layer over the earlier ones, and readers take each key's
     winning row: the one highest in ``order``, or else the newest. Only layers that span equally
-    many batches are merged, so a row is rewritten a logarithmic number of times. Files are sorted
-    by a hash bucket of the last key, which lets a lookup skip the pages of all other buckets.
-    Layers remember their batch, so a batch that is replayed changes nothing.
+    many batches are merged, so a row is rewritten a logarithmic number of times. Layers remember
+    their batch, so a batch that is replayed changes nothing.
     """
 
     def __init__(
         self, table: VersionedTable, schema: str, keys: Sequence[str], order: str = "_batch"
     ):
         self._table, self._upsert = table, Upsert(keys=list(keys), order=order)
-        self._bucket = F.pmod(F.hash(keys[-1]), F.lit(BUCKETS)).alias("_bucket")
         self._empty = local_table(table.spark, [], schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch's rows, at most one per key."""
         latest = self._table.latest()
         if latest and latest.details["batch"] >= batch:
+            # A batch that is already stored must still run, or its stream's state is not saved.
+            rows.write.format("noop").mode("append").save()
             return
-        rows = rows.select(*self._empty.columns, self._bucket, F.expr(f"{batch}L AS _batch"))
+        rows = rows.select(*self._empty.columns, F.expr(f"{batch}L AS _batch"))
         layers, merged, level = latest.layers if latest else [], 0, 0
         levels, peers = [layer["details"]["level"] for layer in layers], LAYERS_PER_MERGE - 1
         while levels[merged : merged + peers] == [level] * peers:
@@ -65,23 +64,24 @@ class KeyedTable:
         if merged:
             earlier = self._table.read_layers(latest, layers[:merged])
             rows = winning_rows(rows.unionByName(earlier), self._upsert)
-        in_order = rows.sortWithinPartitions("_bucket")
-        self._table.write(in_order, (), layers[merged:], self._upsert, batch=batch, level=level)
+        self._table.write(rows, (), layers[merged:], self._upsert, batch=batch, level=level)
 
-    def read(self, before_batch: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
-        """The table, now or before a batch; with ``matching``, only the keys found in it."""
+    def read(self, before_batch: float = math.inf) -> DataFrame:
+        """The table, now or before a batch."""
         earlier = (old for old in self._table.history() if old.details["batch"] < before_batch)
         if (version := next(earlier, None)) is None:
             return self._empty
-        rows = self._table.read_layers(version, version.layers)
-        if matching is not None:
-            if version.kept:
-                touched = collect_summary(matching.select(self._bucket).distinct())
-                listed = ", ".join(str(bucket) for (bucket,) in touched)
-                rows = rows.where(f"_bucket IN ({listed or 'NULL'})")
-            rows = rows.join(matching, matching.columns, "left_semi")
-        rows = winning_rows(rows, self._upsert) if version.kept else rows
-        return rows.select(*self._empty.columns)
+        return self._table.read(version).select(*self._empty.columns)
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session lacks a value, for the length of the block."""
+    with ExitStack() as restore:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            restore.callback(spark.conf.unset, name)
+        yield
 
 
 def drain(
@@ -89,17 +89,29 @@ def drain(
 ) -> None:
     """Hand everything that has arrived to ``apply(rows, batch)``, keeping track in the run.
 
-    State is kept in RocksDB, off the heap, unless the session names a store of its own.
+    State is kept in RocksDB, off the heap, unless the session names a store of its own. The report
+    tells of the latest batches how many rows they read, and how many keys they touched and left.
     """
-    run.spark.conf.set(_STATE_STORE, run.spark.conf.get(_STATE_STORE, _ROCKS_DB))
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(apply)
         .option("checkpointLocation", run.path(f"progress/{run.job}"))
         .trigger(availableNow=True)
-        .start()
     )
+    # A query takes its own copy of the settings when it starts.
+    with _default_setting(run.spark, _STATE_STORE, _ROCKS_DB):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    batches = [
+        {
+            "batch": progress.batchId,
+            "rows": progress.numInputRows,
+            "keys_touched": sum(state.numRowsUpdated for state in progress.stateOperators),
+            "keys_held": sum(state.numRowsTotal for state in progress.stateOperators),
+        }
+        for progress in query.recentProgress
+    ]
+    run.report(batches=batches)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from gradeloom import definitions
 from gradeloom.functions.scores import TUNED_CUTS_TV
 from gradeloom.plans.features import frontmatter_flags
-from gradeloom.reporting import JobRun
+from gradeloom.reporting import JobRun, read_report
 from gradeloom.sources.versions import VersionedTable
 from gradeloom.streaming import papers, predictions, sinks
 from tests import brute_force
@@ -63,7 +63,27 @@ def test_many_batches_merge_only_like_layers_and_resume_from_live_folders(spark,
     table = apply(resumed, range(17, 21))
     assert [layer["details"]["level"] for layer in resumed.latest().layers] == [0, 1, 2]
     assert keyed(resumed.read(), "id", value="value") == {id_: min(id_, 20) for id_ in range(22)}
-    assert sorted(table.read(matching=spark.range(3, 30, 16)).collect()) == [(3, 3), (19, 19)]
+    assert keyed(table.read(20), "id", value="value") == {id_: min(id_, 19) for id_ in range(21)}
+
+
+@pytest.mark.parametrize("name", ["stream_average_scores", "stream_fold_kappa"])
+def test_a_batch_touches_only_its_own_keys_and_revises_earlier_ones(spark, tmp_path, name):
+    training = [{"id": i, "split": "train", "label": 1 + i % 5, "fold": 0} for i in range(100)]
+    data_dir, out = write_tables(tmp_path, papers=training), f"{tmp_path}/out"
+    for batch, log_id in enumerate([20, 30, 10, 40]):
+        scores = {i: None if i % 7 == batch else 1.0 + i * batch % 5 for i in range(30)}
+        attempts = [
+            {"log_id": 100 * log_id + i, "id": 20 * batch + i, "score": score}
+            | {"model": "m", "replicate": 0, "fold": 0}
+            for i, score in scores.items()
+        ]
+        write_tables(tmp_path, fold_scores=attempts)
+    settings = spark.conf.getAll
+    found = getattr(predictions, name)(spark, data_dir, out, files_per_batch=1)
+    assert_same_rows(found, run_sql(data_dir, definitions.sql(name))[1])
+    batches = read_report(spark, out, name)["batches"]
+    assert [(batch["rows"], batch["keys_touched"]) for batch in batches] == [(30, 30)] * 4
+    assert batches[-1]["keys_held"] == 90 and spark.conf.getAll == settings
 
 
 def test_days_are_utc_in_any_session(spark, odd_dir):
@@ -93,7 +113,10 @@ def test_embedding_papers(spark, odd_dir, monkeypatch, tmp_path):
     )
     found = keyed(store, "id")
     stored = VersionedTable(spark, f"{tmp_path}/out/streamed_embeddings")
-    assert len(found) == len(rows) == stored.read().count() and len(stored.latest().layers) == 4
+    assert len(found) == len(rows) == stored.read().count()
+    assert len(stored.all_layers(stored.latest())) == 4 and not stored.latest().kept
+    assert store._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert copy_of_live_folders(stored, tmp_path / "live").read().count() == len(rows)
     for paper in rows:
         text, row = f"{paper['title'] or ''}. {paper['abstract'] or ''}", found[paper["id"]]
         assert row["embedding"] == pytest.approx(elm(text, "mean", 384), abs=1e-6)
