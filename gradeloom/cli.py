@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.catalog import all_jobs
-from gradeloom.plans import feature_bank, grading, ingestion, regressors, stages
+from gradeloom.plans import feature_bank, grading, ingestion, refreshing, regressors, stages
 from gradeloom.plans.embeddings import ENCODERS
 from gradeloom.plans.submissions import PREVIOUS_BEST
 from gradeloom.reporting import JobRun, logger
@@ -19,8 +19,8 @@ from gradeloom.sources.deliveries import SPLITS, Delivery
 def _grade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     common = spark, args.data_dir, args.output, args.expected
     if args.rebuild_stack:
-        return grading.rebuild_final_stack(*common, all_strategies=args.all_strategies)
-    return grading.grade_from_saved_run(*common, bundle=args.bundle)
+        return grading.rebuild_final_stack(*common, args.all_strategies, args.file)
+    return grading.grade_from_saved_run(*common, bundle=args.bundle, single_file=args.file)
 
 
 def _regress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -30,11 +30,16 @@ def _regress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return feature_bank.run_all_stages(spark, args.data_dir, args.output, args.reuse_scores)
+    common = spark, args.data_dir, args.output, args.reuse_scores
+    return feature_bank.run_all_stages(*common, strict=args.strict, single_file=args.file)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return refreshing.refresh_grades(spark, args.data_dir, args.output, args.strict)
 
 
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
-    return Delivery.from_paths(spark, vars(args), args.template, args.abstracts, not args.one_line)
+    return Delivery.from_paths(spark, vars(args), args.template, args.abstracts, args.by_heading)
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -42,7 +47,8 @@ def _import_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _cold_start(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return stages.grade_from_raw_files(spark, args.data_dir, args.output, _delivery(spark, args))
+    common = spark, args.data_dir, args.output, _delivery(spark, args)
+    return stages.grade_from_raw_files(*common, strict=args.strict, single_file=args.file)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,15 +88,20 @@ def build_parser() -> argparse.ArgumentParser:
     run_all = command("run-all", _run_all, "run every stage from raw papers to grades")
     run_all.add_argument("--reuse-scores", action="store_true", help="keep stored regressor scores")
 
-    for files in (
-        command("import", _import_files, "build input tables from files", reads_tables=False),
-        command("cold-start", _cold_start, "go from files and encoder weights to a submission"),
-    ):
+    refresh = command("refresh", _refresh, "refit and regrade as far as the papers have changed")
+    importing = command("import", _import_files, "build input tables from files", False)
+    cold_start = command("cold-start", _cold_start, "go from files and encoder weights to grades")
+
+    for staged in (run_all, refresh, cold_start):
+        staged.add_argument("--strict", action="store_true", help="fail on a stale stored stage")
+    for publishing in (grade, run_all, cold_start):
+        publishing.add_argument("--file", help="also write the submission as this one CSV file")
+    for files in (importing, cold_start):
         for split in SPLITS:
             files.add_argument(f"--{split}", required=True, help=f"CSV file or folder of {split}")
         files.add_argument("--template", required=True, help="CSV of the ids to grade, in order")
-        files.add_argument("--abstracts", nargs="+", default=(), help="JSON of id to abstract")
-        files.add_argument("--one-line", action="store_true", help="no record spans lines (faster)")
+        files.add_argument("--abstracts", nargs="+", default=(), help="JSON or JSON Lines files")
+        files.add_argument("--by-heading", action="store_true", help="find columns by their names")
 
     run = command("run", _run_job, "run any one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")

@@ -14,3 +14,6 @@ FOLDS = (0, 1, 2, 3, 4)
 # Seeds of the repeated cross-validations. Single fits use the first.
 SEEDS = (42, 123, 456, 789, 1234)
 SEED = SEEDS[0]
+
+# The fields of a paper that models of its title and venue, and the grades from them, depend on.
+GRADING_FIELDS = ("id", "split", "title", "venue", "year", "label", "fold")
