@@ -13,6 +13,14 @@ SLICE_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Cap the session's Arrow batches at a size that suits texts, unless it has a cap of its own.
+
+    This lowers executors' peak memory. It is for jobs to call; operators leave the session alone.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(2 * SLICE_BYTES)))
+
+
 def slice_bounds(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes add up to less than ``limit`` plus the last one's."""
     counts = sizes.fill_null(0).to_numpy()
@@ -43,12 +51,7 @@ def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def map_texts(
     text: Column, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
 ) -> Column:
-    """A value for each non-null text. Each task calls ``start`` once to get its batch function.
-
-    Unless the session limits the bytes of Arrow batches itself, this sets a limit that suits texts.
-    """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(2 * SLICE_BYTES)))
+    """A value for each non-null text. Each task calls ``start`` once to get its batch function."""
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

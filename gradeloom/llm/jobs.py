@@ -30,6 +30,7 @@ from gradeloom.llm import (
     top_k,
     urls,
 )
+from gradeloom.llm.batches import limit_text_batches
 from gradeloom.llm.columns import words
 from gradeloom.llm.pii_candidates import STRICT_PATTERNS
 from gradeloom.llm.scratch import scratch_tables
@@ -49,7 +50,11 @@ _DIGESTS_PER_BATCH = 10_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with whatever columns it has."""
+    """Read ``<data_dir>/<name>.parquet`` with whatever columns it has, at the start of a job.
+
+    The session is readied for texts by ``limit_text_batches``.
+    """
+    limit_text_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
