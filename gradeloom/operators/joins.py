@@ -11,6 +11,7 @@ from gradeloom.execution import materialize_measured, parallelism
 BROADCAST_SETTING = "spark.gradeloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
+_COUNTED_SHARE = 1 / 64
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -39,9 +40,13 @@ def row_bytes(schema: StructType) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys above a fair share, of which there are fewer than shares, and how to split them."""
+    """Keys above a fair share, of which there are fewer than shares, and how to split them.
+
+    The counts are estimates. They only balance the work, and any estimate gives the same join.
+    """
     shares = min(parallelism(rows.sparkSession), MAX_HOT_KEYS)
-    counts = rows.groupingSets([keys, []], *keys).agg(
+    drawn = rows.select(*keys).sample(_COUNTED_SHARE, seed=0)
+    counts = drawn.groupingSets([keys, []], *keys).agg(
         F.count("*").alias("_rows"), (F.grouping_id() != 0).alias("_is_total")
     )
     largest, total = materialize_measured(
