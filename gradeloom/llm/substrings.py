@@ -8,6 +8,8 @@
    ``min_words`` or more are repeats.
 4. A window that its anchor's first holder lacks may still be in another document. Such windows
    meet once more, by a 128-bit digest, which makes the result exact.
+
+In each of these joins, the holders of a very common passage are split over many tasks.
 """
 
 from collections import defaultdict
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from gradeloom.llm.batches import as_bytes, slice_bounds
 from gradeloom.llm.columns import packed, text_or_empty, unpacked
 from gradeloom.llm.scratch import scratch_tables
-from gradeloom.operators.joins import Lookup
+from gradeloom.operators.joins import Lookup, split_join
 
 _KEY = ["doc_id", "variant"]
 _TILE_WORDS = 32
@@ -168,7 +170,7 @@ def _seeds(texts: DataFrame, matcher: _Matcher, store: Callable) -> DataFrame:
     counted = anchors.withColumn("met", F.count("*").over(meeting))
     shared = store(counted.where("turn > 0 OR met > 1").drop("turn", "met"))
     firsts = shared.groupBy("anchor").agg(F.min(F.struct(*_KEY, "place")).alias("first"))
-    return shared.join(firsts, "anchor").selectExpr(
+    return split_join(shared, firsts, ["anchor"], "inner").selectExpr(
         *_KEY,
         "place",
         "first.doc_id AS source_id",
@@ -188,22 +190,25 @@ def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["source_id", "source_variant", "tile", "words"])
 
 
-def _source_tiles(texts: DataFrame, seeds: DataFrame, matcher: _Matcher) -> DataFrame:
+def _source_tiles(
+    texts: DataFrame, seeds: DataFrame, matcher: _Matcher, store: Callable
+) -> DataFrame:
     """Per document, the ``tiles`` of earlier documents' words that surround its seeds."""
     first = f"greatest(source_place - {matcher.reach}, 0) div {_TILE_WORDS}"
     last = f"(source_place + {matcher.min_words - 1}) div {_TILE_WORDS}"
     tile_key = ["source_id", "source_variant", "tile"]
-    requests = (
+    requests = store(
         seeds.where("source_id < doc_id")
         .withColumn("tile", F.expr(f"explode(sequence(int({first}), int({last})))"))
         .select(*_KEY, *tile_key)
+        .distinct()
     )
     holders = [F.col("source_id").alias("doc_id"), F.col("source_variant").alias("variant")]
     wanted = requests.groupBy(*holders).agg(F.collect_set("tile").alias("wanted"))
     tiles = texts.join(wanted, _KEY).mapInArrow(
         _cut_tiles, "source_id long, source_variant int, tile int, words binary"
     )
-    delivered = requests.distinct().join(tiles, tile_key)
+    delivered = split_join(requests, tiles, tile_key, "inner")
     return delivered.groupBy(*_KEY).agg(F.collect_list(F.struct(*tile_key, "words")).alias("tiles"))
 
 
@@ -216,16 +221,17 @@ def _repeats(docs: DataFrame, matcher: _Matcher) -> Lookup:
         seeds = store(_seeds(texts, matcher, store))
         seed = F.struct("place", "source_id", "source_variant", "source_place")
         seeded = texts.join(seeds.groupBy(*_KEY).agg(F.collect_set(seed).alias("seeds")), _KEY)
+        tiles = _source_tiles(texts, seeds, matcher, store)
         matches = store(
-            seeded.join(_source_tiles(texts, seeds, matcher), _KEY, "left").mapInArrow(
+            seeded.join(tiles, _KEY, "left").mapInArrow(
                 matcher.matches,
                 "doc_id long, variant int, digest binary, spans array<struct<start int, end int>>",
             )
         )
         unsettled = matches.where("digest IS NOT NULL")
         earliest = unsettled.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
-        late = unsettled.join(earliest, "digest").where("doc_id > earliest").drop("earliest")
-        spans = matches.where("digest IS NULL").unionByName(late)
+        late = split_join(unsettled, earliest, ["digest"], "inner").where("doc_id > earliest")
+        spans = matches.where("digest IS NULL").unionByName(late.drop("earliest"))
         singles = spans.select(*_KEY, F.explode("spans").alias("span"))
         return Lookup(singles.groupBy(*_KEY).agg(F.collect_set("span").alias("spans")), _KEY)
 
