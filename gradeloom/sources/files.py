@@ -82,6 +82,7 @@ def join_parts(spark: SparkSession, folder: str, header: str, path: str) -> None
     The file appears whole or not at all. An earlier one is kept beside it, as ``*.replaced-*``.
     """
     system, target = _locate(spark, path)
+    target = system.makeQualified(target)
     if system.isDirectory(target):
         raise IsADirectoryError(path)
     parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
@@ -90,6 +91,7 @@ def join_parts(spark: SparkSession, folder: str, header: str, path: str) -> None
     with closing(system.create(sources[0], False)) as stream:
         stream.write(header.encode())
     _concatenate(spark, sources, joined)
+    system.mkdirs(target.getParent())
     _, earlier = _locate(spark, f"{path}.replaced-{time.time_ns()}")
     is_free = not system.exists(target) or system.rename(target, earlier)
     if not is_free or not system.rename(joined, target):
