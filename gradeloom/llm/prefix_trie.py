@@ -75,7 +75,8 @@ def conversation_paths(turns: DataFrame, size: Column | None = None) -> DataFram
 
     ``size`` defaults to the code points of the text. Turns are ordered by ``turn``, null first, and
     then by role and text; only such tied turns take their text into the shuffle. A repeated row is
-    a further turn, a row without ``conv_id`` is left out, and other columns are ignored.
+    a further turn, a row without ``conv_id`` is left out, and other columns are ignored. A path is
+    one row, of under 100 bytes a turn however long the texts are.
     """
     size = F.length(text_or_empty()) if size is None else size
     step = F.struct(turn_key().alias("key"), F.zeroifnull(size.cast("long")).alias("size"))
@@ -237,10 +238,13 @@ def build_trie(
 ) -> Trie:
     """The trie of ``conversation_paths``, which have one row per ``conv_id``.
 
-    A conversation with an empty path is a member of the root alone, and ends there. Without any
-    conversation there is no node, not even a root. The other arguments only shape the work.
+    A conversation with an empty or null path is a member of the root alone, and ends there. A row
+    without ``conv_id`` is left out. Without any conversation there is no node, not even a root. The
+    other arguments only shape the work.
     """
-    flat = paths.selectExpr("unhex(array_join(path.key, '')) path", "conv_id", "path.size sizes")
+    flat = paths.where("conv_id IS NOT NULL").selectExpr(
+        "unhex(concat_ws('', path.key)) AS path", "conv_id", "nvl(path.size, array()) AS sizes"
+    )
     flat, turns = materialize_measured(flat, F.size("sizes") + 1)
     least = min(_MIN_SHARD_TURNS, shard_turns)
     shards = min(MAX_SHARDS, task_count(paths.sparkSession, turns, least, shard_turns))
