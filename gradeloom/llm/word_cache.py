@@ -2,11 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 
 from gradeloom.llm.batches import as_bytes, flat_bytes
@@ -14,7 +17,14 @@ from gradeloom.llm.batches import as_bytes, flat_bytes
 MAX_TOKENIZER_BYTES = 64 << 20
 CACHE_BYTES = 96 << 20
 ID_TYPE = np.dtype("<i4")
-_ENTRY_OVERHEAD = 130
+
+# A key is a word padded with zeros, and its length. Longer words are rare, and are not remembered.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(0xFF)
+_KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+# What an entry may take on average: its ids, and besides them its key, their offset and its slots.
+_ID_BYTES_PER_WORD = 32
+_BYTES_PER_WORD = _ID_BYTES_PER_WORD + _KEY_BYTES + 8 + 12
 
 T = TypeVar("T")
 
@@ -41,6 +51,67 @@ def ship_tokenizer(spark: SparkSession, path: str, build: Callable[[bytes], T])
     return load
 
 
+class _WordTable:
+    """A hash table of fixed size from words to their ids, which handles many words per operation.
+
+    Entries are numbered from 1, and a slot that holds 0 is free. Keys are compared in full.
+    """
+
+    def __init__(self, capacity: int):
+        self._slots = np.zeros(3 * capacity + 1, np.int32)
+        self._keys = np.zeros((capacity + 1, len(_KEY_MULTIPLIERS)), np.uint64)
+        self._offsets = np.zeros(capacity + 2, np.int64)
+        self._ids = np.zeros(capacity * _ID_BYTES_PER_WORD, np.uint8)
+        self._next = 1
+
+    @staticmethod
+    def keys(words: pa.Array) -> np.ndarray:
+        """The keys of words that are not empty. That of a word too long to remember is all zero."""
+        data, bounds = flat_bytes(words)
+        lengths = np.diff(bounds)
+        lengths[lengths >= _KEY_BYTES] = 0
+        windows = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)
+        keys = windows[bounds[:-1]] & _KEY_MASKS.take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys @ _KEY_MULTIPLIERS >> 32) * len(self._slots) >> 32).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's entry, or 0."""
+        entries, slots = np.zeros(len(keys), np.int32), self._first_slots(keys)
+        pending = np.arange(len(keys))
+        while len(pending):
+            entries[pending] = met = self._slots.take(slots, mode="wrap")
+            differs = reduce(or_, (self._keys.take(met, axis=0) ^ keys.take(pending, axis=0)).T)
+            goes_on = np.flatnonzero((met != 0) & (differs != 0))
+            pending, slots = pending[goes_on], slots[goes_on] + 1
+        return entries
+
+    def ids(self, entries: np.ndarray) -> pa.Array:
+        """The ids of each entry, as bytes."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._ids)]
+        return pa.Array.from_buffers(pa.large_binary(), self._next, buffers).take(entries)
+
+    def add(self, keys: np.ndarray, ids: pa.Array) -> None:
+        """Remember distinct new words while there is room. Frequent words tend to come early."""
+        wanted = np.flatnonzero(keys[:, -1])[: len(self._keys) - self._next]
+        data, bounds = flat_bytes(ids.take(wanted))
+        start = self._offsets[self._next]
+        count = np.searchsorted(start + bounds, len(self._ids), "right") - 1
+        entries = np.arange(self._next, self._next + count)
+        self._keys[entries], self._next = keys[wanted[:count]], self._next + count
+        self._offsets[entries + 1] = start + bounds[1 : count + 1]
+        self._ids[start : start + bounds[count]] = data[: bounds[count]]
+        slots = self._first_slots(self._keys[entries])
+        while len(entries):
+            is_free = self._slots[slots] == 0
+            self._slots[slots[is_free]] = entries[is_free]
+            lost = self._slots[slots] != entries
+            entries, slots = entries[lost], (slots[lost] + 1) % len(self._slots)
+
+
 class WordCache:
     """Encodes texts word by word, remembering the ids of words up to ``max_bytes``.
 
@@ -56,8 +127,7 @@ class WordCache:
     ):
         self._find_cuts = find_cuts
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size, self._max_bytes = 0, max_bytes
+        self._known = _WordTable(max_bytes // _BYTES_PER_WORD)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -67,20 +137,16 @@ class WordCache:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encodings = pa.array(self._look_up(as_bytes(words.dictionary)), pa.large_binary())
-        ids, word_bounds = flat_bytes(encodings.take(words.indices))
+        ids, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         offsets = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(ID_TYPE))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in missing]
-        for place, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
-            found[place] = self._known[word] = ids
-            self._size += len(word) + len(ids) + _ENTRY_OVERHEAD
-        # Frequent words tend to be met early, so the latest entries are the ones to forget.
-        while self._size > self._max_bytes:
-            word, ids = self._known.popitem()
-            self._size -= len(word) + len(ids) + _ENTRY_OVERHEAD
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        keys = self._known.keys(words)
+        entries = self._known.find(keys)
+        old, new = np.flatnonzero(entries), np.flatnonzero(entries == 0)
+        encoded = pa.array(list(self._encode_words(as_bytes(words.take(new)))), pa.large_binary())
+        self._known.add(keys[new], encoded)
+        places = np.empty(len(words), np.int64)
+        places[np.r_[old, new]] = np.arange(len(words))
+        return pa.concat_arrays([self._known.ids(entries[old]), encoded]).take(places)
