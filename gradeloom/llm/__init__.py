@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models.
 
-Operators take a table of documents with ``doc_id`` and ``text``. Unless one says otherwise:
+Most operators take a table of documents with ``doc_id`` and ``text``. Unless one says otherwise:
 
 - a null text is an empty text, and a text of any length is processed whole;
 - a word is a run of characters other than ASCII white space;
