@@ -15,13 +15,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
     The tables outlive any executor, and are removed at the end of the block.
     """
+    # Spark frees the shuffle files behind a finished write only on a garbage collection.
+    free_shuffles = spark.sparkContext._jvm.System.gc
     with files.scratch_folder(spark) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
             rows.write.parquet(path, compression="zstd")
-            # Spark frees the shuffle files behind a finished write only on a garbage collection.
-            spark.sparkContext._jvm.System.gc()
+            free_shuffles()
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
+    free_shuffles()
