@@ -144,6 +144,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *counts,
         F.sha2(_span_list("strict_spans"), 256).alias("base_sha256"),
         _span_list("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Finding and redacting personal data by gradient boosting on candidate spans.
+"""Finding and redacting personal data and credentials by gradient boosting on candidate spans.
 
 Well-formed addresses and numbers are always taken. Besides, high-recall generators propose
 overlapping spans, boosted trees score each by its format and context, and a calibrated threshold

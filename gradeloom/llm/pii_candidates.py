@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arrays import using
 from gradeloom.llm.columns import running
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 # Well-formed values. An address starts where a run of its characters starts, or the last one ended.
 STRICT_PATTERNS = {
@@ -28,6 +28,8 @@ _LOOSE_EMAIL = (
     r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-z][\w-]{0,62}+){1,8}+"
 )
 _IPV6 = r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"
+_LONG_TOKEN = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+(?:\.[\w-]{16,}+){0,2}+={0,2}+"
+_ASSIGNED_VALUE = r"""(?<!\w)(?<=[=:] ?["']?)[\w!#$%&*+@^~-]{8,}+"""
 
 # Anything that looks somewhat like a value of the kind. Different generators' matches overlap.
 GENERATORS = (
@@ -40,11 +42,13 @@ GENERATORS = (
     ("phone", r"(?<!\d)\+?\d{2,5}(?:[ ./-]?\d{2,8}){2,4}(?!\d)"),
     ("ssn", r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?\b"),
+    ("secret", _LONG_TOKEN),
+    ("secret", _ASSIGNED_VALUE),
 )
 
 # By pattern, what every match of it contains. Most need a digit; a spelled-out address, nothing.
 GUARDS = {pattern: "[0-9]" for _, pattern in (*STRICT_PATTERNS.items(), *GENERATORS)}
-GUARDS |= {STRICT_PATTERNS["email"]: "@", _IPV6: ":", _LOOSE_EMAIL: ""}
+GUARDS |= {STRICT_PATTERNS["email"]: "@", _IPV6: ":", _ASSIGNED_VALUE: "[=:]", _LOOSE_EMAIL: ""}
 
 # What the trees may ask about a span's text and the text on either side of it, ignoring case.
 _OCTET = r"0*(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -53,6 +57,9 @@ _OTHER_NUMBERS = (
     "order|invoice|serial|tracking|ticket|ref|sku|model|part|patent|isbn|doi|version|build"
     "|section|pages?|pp|timestamp"
 )
+# How the access tokens of well-known services begin.
+_ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k[_-]|eyJ"
+_ASSIGNS = r"(?: is)?\W{1,5}\z"
 _SIGNALS = (
     ("value", _VALID_IPV4),
     ("value", r"^\+"),
@@ -62,6 +69,8 @@ _SIGNALS = (
     ("value", r"@|\bdot\b"),
     ("value", r"^(?:\d{4}[./-]\d\d[./-]\d\d|\d\d[./-]\d\d[./-]\d{4}|\d{4}-\d{4})$"),
     ("value", r"^(?:\+1\D?)?\(?[2-9]\d\d\D{0,2}[2-9]\d\d\D?\d{4}$"),
+    ("value", rf"(?-i)^(?:{_ISSUER_PREFIXES})"),
+    ("before", rf"(?:key|token|secret|bearer|credentials?|passw(?:or)?d|pwd){_ASSIGNS}"),
     ("before", r"\b(?:call|dial|ring|(?:tele)?phone|tel|fax|mobile|cell)\b"),
     ("before", r"\b(?:card|visa|amex|mastercard|iban|account|host|ip|e?mail|contact|write)\b"),
     ("before", r"\b(?:ssn|social security)\b"),
@@ -161,6 +170,7 @@ def candidate_spans(text: Column) -> Column:
             F.length(_digits(value)),
             F.regexp_count(value, F.lit(r"\w+")),
             F.regexp_count(value, F.lit(r"\.")),
+            F.regexp_count(value, F.lit(r"[a-z][A-Z]|[A-Za-z]\d|\d[A-Za-z]")),
             _is_card_number(value),
             *(span[part].rlike(f"(?i){pattern}") for part, pattern in _SIGNALS),
         ]

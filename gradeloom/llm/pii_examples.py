@@ -1,6 +1,6 @@
 """Generated sentences to train a personal-data detector on, for want of annotated documents.
 
-All names, addresses and numbers are made up.
+All names, addresses, numbers and credentials are made up.
 """
 
 import random
@@ -13,9 +13,12 @@ from gradeloom.execution import local_table
 
 SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
+_KEY_LEADS = "api key|token is|Bearer|api_key = \"|secret: '|ACCESS_TOKEN=|\"credential\": \""
+_HEX_DIGESTS = f"{'~' * 32}|{'~' * 40}|{'~' * 64}|~~~~~~~~-~~~~-~~~~-~~~~-{'~' * 12}"
+
 # The kind of personal data, or None for a look-alike; the words that may lead up to it; its shapes.
 # In a shape, # is a digit, N one from 2, % a number to 255, ~ a hexadecimal digit and * a word;
-# ! is the Luhn check digit, and ? any other digit.
+# ^ is a letter or digit, ! the Luhn check digit, and ? any other digit.
 _FAMILIES = (
     ("email", "|email|write to|contact", "*@*.com|*.##@*#.*.org|* @ *.com|*(at)*.net"),
     ("email", "|email|write to|contact", "* [at] * [dot] com|* at * dot org|*(at)*(dot)net"),
@@ -30,6 +33,13 @@ _FAMILIES = (
     ("ssn", "|ssn|social security number", "###-##-####"),
     ("ssn", "ssn|SSN:|social security no.", "#########|### ## ####"),
     ("iban", "|iban|account", "DE## #### #### #### #### ##|GB##WEST##############"),
+    ("secret", f"||||{_KEY_LEADS}", f"AKIA{'^' * 16}|ghp_{'^' * 36}|sk-{'^' * 48}"),
+    ("secret", f"||||{_KEY_LEADS}", f"xoxb-######-{'^' * 24}|eyJ{'^' * 30}.{'^' * 40}.{'^' * 43}"),
+    ("secret", _KEY_LEADS, f"{'^' * 20}|{'^' * 32}|{'^' * 18}/{'^' * 21}|{_HEX_DIGESTS}"),
+    ("secret", "password:|password = \"|PWD=|passwd: '", f"{'^' * 12}|*##$*|*_*####"),
+    (None, "||commit|sha256|checksum:|id = \"|etag=", _HEX_DIGESTS),
+    (None, "|see|name = \"|note:|mode=", "*_*_*_*#|*/*/20##/*/*|*-*-*-20##-*|*##*|**"),
+    (None, "key:|sort key = \"|token:|the secret:|password:", "**|*_*|*-*"),
     (None, "|see|hosted|available", "* at *.com|* at *.*.org"),
     (None, "version|build|section", "%.%.%.%.%|1.2.9##.#|10.0.1####.###"),
     (None, "|at|until", "1#:3#:4#|~~:~~:~~:~~:~~:~~|%.9##.%.%|%.%.%.%.%"),
@@ -53,9 +63,10 @@ def _value(shape: str, chance: random.Random) -> str:
         "N": lambda: chance.choice(string.digits[2:]),
         "%": lambda: str(chance.randrange(256)),
         "~": lambda: chance.choice("0123456789abcdef"),
+        "^": lambda: chance.choice(string.ascii_letters + string.digits),
         "*": lambda: _word(chance),
     }
-    value = re.sub("[#N%~*]", lambda mark: fillers[mark[0]](), shape)
+    value = re.sub("[#N%~^*]", lambda mark: fillers[mark[0]](), shape)
     digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
     total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
     wrong_digit = (chance.randint(1, 9) - total) % 10
@@ -68,12 +79,15 @@ def example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     for _ in range(chance.randint(1, 2)):
         kind, leads, shapes = chance.choice(_FAMILIES)
         filler = [_word(chance) for _ in range(chance.choice([0, 2, 6, 6, 6, 6]))]
-        lead = chance.choice(leads.split("|")).split()
-        text += "".join(f"{word} " for word in filler + lead)
+        lead = chance.choice(leads.split("|"))
+        quote = lead[-1] if lead.endswith(('"', "'")) else ""
+        is_attached = not lead or quote or lead.endswith("=")
+        text += "".join(f"{word} " for word in filler) + (lead if is_attached else f"{lead} ")
         value = _value(chance.choice(shapes.split("|")), chance)
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
-        text += value + chance.choice([" ", " ", ". ", ", ", "\n", " " if kind else " units "])
+        ending = chance.choice([" ", " ", ". ", ", ", "\n", " " if kind else " units "])
+        text += value + quote + ending
     return text + _word(chance), spans
 
 

@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All addresses, numbers and credentials here are made up for the tests."""
 
 import hashlib
 import random
@@ -142,6 +142,29 @@ def test_handwritten_sentences_in_shapes_that_training_lacks(spark, detector):
     assert keyed(redacted, "doc_id", value="text") == dict(enumerate(cases.values()))
 
 
+def test_credentials_are_redacted_but_digests_and_names_stay(spark, detector):
+    # Made up for the test: none of these opens anything.
+    token, digest = "n0tReal7x" * 3, hashlib.sha1(b"made up").hexdigest()
+    private = {
+        f'export SERVICE_KEY="{token}" first': 'export SERVICE_KEY="[SECRET]" first',
+        f"Authorization: Bearer {token}\nAccept: */*": "Authorization: Bearer [SECRET]\nAccept: */*",
+        f"{{'client_secret': '{digest}'}}": "{'client_secret': '[SECRET]'}",
+        f"I pasted glpat-{token} by mistake.": "I pasted [SECRET] by mistake.",
+        "Log in with password: made4Up&77 today": "Log in with password: [SECRET] today",
+    }
+    harmless = [
+        f"Fixed in revision {digest} last week.",
+        f"The lock file says integrity={digest}.",
+        "The key: understanding comes first.",
+        "Read docs/releases/2021/03/upgrade-notes before you start.",
+        'Set partition_key = "customer_region" there.',
+        "Donaudampfschifffahrtsgesellschaft was founded in 1829.",
+    ]
+    cases = private | {text: text for text in harmless}
+    redacted = pii.redact_pii(table(spark, numbered(list(cases))), detector)
+    assert keyed(redacted, "doc_id", value="text") == dict(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("count", [0, 40])
 def test_without_both_classes_only_well_formed_values_are_found(spark, count):
     examples = [(f"order 202-555-01{number:02}", []) for number in range(count)]
@@ -158,4 +181,5 @@ def test_the_shared_documents_match_brute_force(spark, medium_dir):
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in WELL_FORMED)
         assert set(listed) <= set(row["spans"].split(","))
+        assert row["n_spans"] == row["spans"].count(":") // 2
     assert not found
