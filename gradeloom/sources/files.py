@@ -1,17 +1,24 @@
 """Files and folders on any file system that Spark can reach."""
 
 import json
+import math
+import os
 import time
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import accumulate
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from gradeloom.execution import shared_folder
 
+STRIPE_BYTES = 128 << 20
+
+_MOUNTED_SCHEME = "file"
 _CAN_CONCATENATE = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1 << 20
 
@@ -58,10 +65,43 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(path)
 
 
+def _concatenate_in_tasks(spark: SparkSession, sources: list[str], target: str) -> None:
+    """On a disk that all machines mount, let each task fill one stripe of a new file in place.
+
+    Stripes share no page, so the write caches of different machines cannot undo each other. A
+    repeated task writes the same bytes again.
+    """
+    *starts, size = 0, *accumulate(map(os.path.getsize, sources))
+    with open(target, "xb") as output:
+        output.truncate(size)
+
+    def fill(stripe: Row) -> None:
+        place, end = stripe.id, min(stripe.id + STRIPE_BYTES, size)
+        with open(target, "r+b") as output:
+            output.seek(place)
+            while place < end:
+                number = bisect_right(starts, place) - 1
+                with open(sources[number], "rb") as part:
+                    part.seek(place - starts[number])
+                    chunk = part.read(min(_COPY_BUFFER_BYTES, end - place))
+                if not chunk:
+                    raise EOFError(f"{sources[number]} is shorter than it was.")
+                place += output.write(chunk)
+
+    spark.range(0, size, STRIPE_BYTES, max(1, math.ceil(size / STRIPE_BYTES))).foreach(fill)
+
+
 def _concatenate(spark: SparkSession, sources: list, target) -> None:
-    """Let storage chain the files' blocks if it can, as HDFS does, and else stream their bytes."""
+    """Join files in tasks on a mounted disk, or by chaining their blocks, as HDFS can.
+
+    Storage that allows neither has their bytes streamed into it.
+    """
     hadoop = spark._jvm.org.apache.hadoop
     system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.getUri().getScheme() == _MOUNTED_SCHEME:
+        joined, *parts = (system.makeQualified(at).toUri().getPath() for at in (target, *sources))
+        _concatenate_in_tasks(spark, parts, joined)
+        return
     if is_instance_of(spark.sparkContext._gateway, system, hadoop.fs.ChecksumFileSystem):
         system = system.getRawFileSystem()
     with closing(system.create(target, False)) as output:
