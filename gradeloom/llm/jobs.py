@@ -32,6 +32,7 @@ from gradeloom.llm import (
 )
 from gradeloom.llm.batches import limit_text_batches
 from gradeloom.llm.columns import words
+from gradeloom.llm.legs import LEG_TURNS
 from gradeloom.llm.pii_candidates import STRICT_PATTERNS
 from gradeloom.llm.scratch import scratch_tables
 from gradeloom.llm.word_cache import tokenizer_path
@@ -215,9 +216,11 @@ def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(batch)
 
 
-def trie_nodes(paths: DataFrame, shard_turns: int = prefix_trie.SHARD_TURNS) -> DataFrame:
+def trie_nodes(
+    paths: DataFrame, shard_turns: int = prefix_trie.SHARD_TURNS, leg_turns: int = LEG_TURNS
+) -> DataFrame:
     """The trie of ``conversation_paths``, with a digest of the ids that end at each node."""
-    nodes, endings = prefix_trie.build_trie(paths, shard_turns)
+    nodes, endings = prefix_trie.build_trie(paths, shard_turns, leg_turns=leg_turns)
     node = ["conv_id", "depth"]
     digests = (
         endings.repartition(*node)

@@ -6,12 +6,16 @@ them, so it is in the skeleton: the small trie of the splitters, which every tas
 over a shard finishes all other nodes. For skeleton nodes it gives partial aggregates, which are
 arranged so that they only have to be added up. Splitters include the ``conv_id``, so even a huge
 group of copies is spread over many shards.
+
+A very long conversation is spread as well. It is cut into legs, which are sorted and walked like
+paths of their own, and each leg is told the totals that lie below its end.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -21,9 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradeloom.execution import collect_summary, materialize, materialize_measured, task_count
+from gradeloom.execution import (
+    collect_summary,
+    materialize,
+    materialize_measured,
+    task_count,
+    union_all,
+)
+from gradeloom.llm import legs
 from gradeloom.llm.batches import as_bytes
 from gradeloom.llm.columns import packed, text_or_empty, unpacked
+from gradeloom.llm.legs import KEY_BYTES, LEG_TURNS
 from gradeloom.operators.joins import Lookup, join_lookup, split_join
 from gradeloom.operators.ranking import dictionary_codes
 
@@ -31,7 +43,6 @@ SHARD_TURNS = 2_000_000
 MAX_SHARDS = 32_768
 MAX_SKELETON_NODES = 1 << 20
 
-_KEY_BYTES = 16
 _MIN_SHARD_TURNS = 2_000
 _DRAWS_PER_SHARD = 32
 _RUN_IDS = 4_096
@@ -67,16 +78,19 @@ def turn_key() -> Column:
     """A 128-bit digest of ``role`` and ``text``, in which null is the empty string."""
     role = text_or_empty("role")
     spelled_out = F.concat_ws(":", F.length(role), role, text_or_empty())
-    return F.substring(F.sha2(spelled_out, 256), 1, 2 * _KEY_BYTES)
+    return F.substring(F.sha2(spelled_out, 256), 1, 2 * KEY_BYTES)
 
 
-def conversation_paths(turns: DataFrame, size: Column | None = None) -> DataFrame:
-    """``(conv_id, path)`` from ``(conv_id, turn, role, text)``; a step is a ``key`` and a ``size``.
+def conversation_paths(
+    turns: DataFrame, size: Column | None = None, max_turns: int = LEG_TURNS
+) -> DataFrame:
+    """``(conv_id, start, path)`` from ``(conv_id, turn, role, text)``, a step being a turn.
 
-    ``size`` defaults to the code points of the text. Turns are ordered by ``turn``, null first, and
-    then by role and text; only such tied turns take their text into the shuffle. A repeated row is
-    a further turn, a row without ``conv_id`` is left out, and other columns are ignored. A path is
-    one row, of under 100 bytes a turn however long the texts are.
+    A step has a ``key`` and a ``size``, which defaults to the code points of the text. Turns are
+    ordered by ``turn``, null first, and then by role and text; only such tied turns take their text
+    into the shuffle. A repeated row is a further turn, a row without ``conv_id`` is left out, and
+    other columns are ignored. A conversation of over ``max_turns`` comes in several rows of at most
+    that many, each after ``start`` earlier turns.
     """
     size = F.length(text_or_empty()) if size is None else size
     step = F.struct(turn_key().alias("key"), F.zeroifnull(size.cast("long")).alias("size"))
@@ -87,16 +101,17 @@ def conversation_paths(turns: DataFrame, size: Column | None = None) -> DataFram
         step.alias("step"),
     )
     ties = rows.groupBy("conv_id", "place").count().where("count > 1")
-    in_order = F.sort_array(
-        F.collect_list(F.struct("place", F.expr("if(count > 1, wording, NULL)"), "step"))
-    )
-    marked = join_lookup(rows, ties, ["conv_id", "place"])
-    return marked.groupBy("conv_id").agg(in_order["step"].alias("path"))
+    entry = F.struct("place", F.expr("if(count > 1, wording, NULL)"), "step").alias("entry")
+    entries = join_lookup(rows, ties, ["conv_id", "place"]).select("conv_id", entry)
+    long = Lookup(rows.groupBy("conv_id").count().where(F.col("count") > max_turns), ["conv_id"])
+    short = long.attach(entries).where("count IS NULL").groupBy("conv_id")
+    whole = short.agg(F.expr("0L AS start"), legs.steps_in_order(F.col("entry")).alias("path"))
+    return whole.unionByName(legs.sorted_stretches(long.attach(entries, "inner"), max_turns))
 
 
 def _keys(path: bytes) -> list[bytes]:
-    """The key of every node on a path, the root's being empty."""
-    return [b"", *(path[start : start + _KEY_BYTES] for start in range(0, len(path), _KEY_BYTES))]
+    """The key of every node on a path, from the origin at its top."""
+    return [path[start : start + KEY_BYTES] for start in range(0, len(path), KEY_BYTES)]
 
 
 class Skeleton(NamedTuple):
@@ -131,10 +146,12 @@ class _Node:
 
     key: bytes
     size: int
+    depth: int
     joint: int | None
     is_owned: bool
     conv_id: float = math.inf
     n_convs: int = 0
+    n_ends: int = 0
     n_children: int = 0
     n_leaves: int = 0
     saved_tokens: int = 0
@@ -150,13 +167,13 @@ def _leave(stack: list[_Node], skeleton: Skeleton) -> Iterator[dict]:
     # counts it as a leaf, and that shard takes this back.
     if node.joint not in skeleton.inner:
         node.n_leaves += node.is_owned - bool(node.n_children)
-    name = {"joint": node.joint, "conv_id": node.conv_id, "depth": len(stack)}
+    name = {"joint": node.joint, "conv_id": node.conv_id, "depth": node.depth}
     for start in range(0, len(node.ends), _RUN_IDS):
         yield name | {"members": node.ends[start : start + _RUN_IDS]}
     for child in node.finished_children:
         yield child | {"parent_conv_id": node.conv_id}
-    sums = node.n_convs, len(node.ends), node.n_children, node.n_leaves, node.saved_tokens
-    row = name | dict(zip(_SUMS, sums), turn_key=node.key.hex() or None)
+    sums = node.n_convs, node.n_ends, node.n_children, node.n_leaves, node.saved_tokens
+    row = name | dict(zip(_SUMS, sums), turn_key=node.key.hex() if stack else None)
     if not stack:
         yield row
         return
@@ -170,10 +187,24 @@ def _leave(stack: list[_Node], skeleton: Skeleton) -> Iterator[dict]:
         yield row | {"parent_joint": parent.joint}
 
 
+def _arrive(node: _Node, conv_id: int, below: list[int] | None) -> None:
+    """End a conversation at a node, or add the totals that its later legs have found below it."""
+    if below is None:
+        node.ends.append(conv_id)
+        node.n_ends += 1
+        return
+    n_children, n_ends, more_leaves, saved_tokens = below
+    node.n_children += n_children
+    node.n_ends += n_ends
+    # The further leaves replace this node as a leaf, which leaving it would take back once more.
+    node.n_leaves += more_leaves + bool(n_children)
+    node.saved_tokens += saved_tokens
+
+
 def walk(conversations: Iterable[tuple], skeleton: Skeleton) -> Iterator[dict]:
-    """The rows of ``_PARTS`` for one shard's sorted ``(path, conv_id, sizes)``."""
+    """The rows of ``_PARTS`` for one shard's sorted ``(path, conv_id, start, sizes, below)``."""
     stack: list[_Node] = []
-    for path, conv_id, sizes in conversations:
+    for path, conv_id, start, sizes, below in conversations:
         keys, shared = _keys(path), 0
         while shared < min(len(keys), len(stack)) and stack[shared].key == keys[shared]:
             shared += 1
@@ -181,12 +212,12 @@ def walk(conversations: Iterable[tuple], skeleton: Skeleton) -> Iterator[dict]:
             yield from _leave(stack, skeleton)
         for key, size in islice(zip(keys, [0, *sizes]), shared, None):
             joint = skeleton.joints.get((stack[-1].joint if stack else _ABOVE_ROOT, key))
-            stack.append(_Node(key, size, joint, is_owned=joint is None))
+            stack.append(_Node(key, size, start + len(stack), joint, is_owned=joint is None))
         for node in stack:
             node.n_convs += 1
             node.conv_id = min(node.conv_id, conv_id)
             node.is_owned = node.is_owned or skeleton.owners[node.joint] == conv_id
-        stack[-1].ends.append(conv_id)
+        _arrive(stack[-1], conv_id, below)
     while stack:
         yield from _leave(stack, skeleton)
 
@@ -198,7 +229,7 @@ def _splitters(paths: DataFrame, turns: int, shards: int, max_nodes: int) -> lis
     """
     draw = F.shiftrightunsigned(F.xxhash64("conv_id"), 1) / float(1 << 63)
     chance = (F.size("sizes") + 1) * (_DRAWS_PER_SHARD * shards / max(1, turns))
-    opening = F.substring("path", 1, max_nodes // shards * _KEY_BYTES).alias("path")
+    opening = F.substring("path", 1, (1 + max_nodes // shards) * KEY_BYTES).alias("path")
     drawn = paths.where(draw < chance).select(F.struct(opening, "conv_id").alias("splitter"))
     place = F.col("place") + 1
     chosen = dictionary_codes(drawn, "splitter", "place").where(
@@ -228,28 +259,17 @@ def _parts(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
         paths.withColumn("shard", shard_of("path", "conv_id"))
         .repartitionById(len(skeleton.splitters) + 1, "shard")
         .sortWithinPartitions("path", "conv_id")
-        .select("path", "conv_id", "sizes")
+        .select("path", "conv_id", "start", "sizes", "below")
         .mapInArrow(walk_shard, _PARTS)
     )
 
 
-def build_trie(
-    paths: DataFrame, shard_turns: int = SHARD_TURNS, max_skeleton_nodes: int = MAX_SKELETON_NODES
-) -> Trie:
-    """The trie of ``conversation_paths``, which have one row per ``conv_id``.
-
-    A conversation with an empty or null path is a member of the root alone, and ends there. A row
-    without ``conv_id`` is left out. Without any conversation there is no node, not even a root. The
-    other arguments only shape the work.
-    """
-    flat = paths.where("conv_id IS NOT NULL").selectExpr(
-        "unhex(concat_ws('', path.key)) AS path", "conv_id", "nvl(path.size, array()) AS sizes"
-    )
-    flat, turns = materialize_measured(flat, F.size("sizes") + 1)
+def _forest(paths: DataFrame, turns: int, shard_turns: int, max_skeleton_nodes: int) -> Trie:
+    """One trie per origin, of stored paths with about so many ``turns``. Tops have no turn key."""
     least = min(_MIN_SHARD_TURNS, shard_turns)
     shards = min(MAX_SHARDS, task_count(paths.sparkSession, turns, least, shard_turns))
-    skeleton = skeleton_of(_splitters(flat, turns, shards, max_skeleton_nodes))
-    parts = materialize(_parts(flat, skeleton))
+    skeleton = skeleton_of(_splitters(paths, turns, shards, max_skeleton_nodes))
+    parts = materialize(_parts(paths, skeleton))
 
     aggregates = parts.where("members IS NULL").drop("members")
     joints = materialize(
@@ -269,6 +289,39 @@ def build_trie(
     )
 
 
+def build_trie(
+    paths: DataFrame,
+    shard_turns: int = SHARD_TURNS,
+    max_skeleton_nodes: int = MAX_SKELETON_NODES,
+    leg_turns: int = LEG_TURNS,
+) -> Trie:
+    """The trie of ``conversation_paths``. Only the order of a conversation's ``start``s counts.
+
+    A conversation with an empty or null path is a member of the root alone, and ends there. A row
+    without ``conv_id`` is left out. Without any conversation there is no node, not even a root. The
+    other arguments only shape the work.
+    """
+    flat = paths.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id", "start", "unhex(concat_ws('', path.key)) path", "nvl(path.size, array()) sizes"
+    )
+    forest = partial(_forest, shard_turns=shard_turns, max_skeleton_nodes=max_skeleton_nodes)
+    weight, nothing_below = F.size("sizes") + 1, {"below": F.lit(None).cast("array<long>")}
+    from_root = {"path": F.concat(F.lit(legs.ROOT), "path")} | nothing_below
+    flat, turns = materialize_measured(flat, weight)
+    long_ids = flat.where(f"start != 0 OR size(sizes) >= {leg_turns}").select("conv_id")
+    if long_ids.isEmpty():
+        return forest(flat.withColumns(from_root), turns)
+
+    marked = join_lookup(flat, long_ids.distinct().withColumn("is_long", F.lit(True)), ["conv_id"])
+    short = marked.where("is_long IS NULL").drop("is_long").withColumns(from_root)
+    cut = legs.aligned_legs(marked.where("is_long"), leg_turns)
+    cut, long_turns = materialize_measured(cut, weight)
+    later = forest(cut.where("start > 0").withColumns(nothing_below), long_turns)
+    told = legs.with_totals_below(cut, later.nodes.where("turn_key IS NULL"), leg_turns)
+    nodes, endings = forest(materialize(union_all([short, told])), turns)
+    return Trie(nodes.where("depth = 0 OR turn_key IS NOT NULL"), endings)
+
+
 def with_last_turn(nodes: DataFrame, turns: DataFrame) -> DataFrame:
     """Add the ``role`` and ``text`` of each node's last turn, which are null for the root."""
     wording = text_or_empty("role").alias("role"), text_or_empty().alias("text")

@@ -147,7 +147,7 @@ def test_credentials_are_redacted_but_digests_and_names_stay(spark, detector):
     token, digest = "n0tReal7x" * 3, hashlib.sha1(b"made up").hexdigest()
     private = {
         f'export SERVICE_KEY="{token}" first': 'export SERVICE_KEY="[SECRET]" first',
-        f"Authorization: Bearer {token}\nAccept: */*": "Authorization: Bearer [SECRET]\nAccept: */*",
+        f"Authorization: Bearer {token}\nAge: 12": "Authorization: Bearer [SECRET]\nAge: 12",
         f"{{'client_secret': '{digest}'}}": "{'client_secret': '[SECRET]'}",
         f"I pasted glpat-{token} by mistake.": "I pasted [SECRET] by mistake.",
         "Log in with password: made4Up&77 today": "Log in with password: [SECRET] today",

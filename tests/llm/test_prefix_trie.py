@@ -96,6 +96,34 @@ def test_a_huge_group_of_copies_is_spread_over_shards(spark):
     assert tuples(found, *COLUMNS) == in_order(brute_force(conversations_of(rows)))
 
 
+@pytest.mark.parametrize("max_turns, leg_turns, shard_turns", [(3, 2, 80), (100, 1, 1_000_000)])
+def test_nodes_match_brute_force_however_conversations_are_cut(
+    spark, max_turns, leg_turns, shard_turns
+):
+    rows = [(conv_id + 1_000, *rest) for conv_id, *rest in branching_rows(300, 2)] + odd_turns()
+    paths = prefix_trie.conversation_paths(table(spark, rows, SCHEMA), max_turns=max_turns)
+    found = jobs.trie_nodes(paths, shard_turns, leg_turns)
+    assert tuples(found, *COLUMNS) == in_order(brute_force(conversations_of(rows)))
+    assert found.agg(F.sum("n_ends")).first()[0] == len(conversations_of(rows))
+
+
+def test_a_conversation_with_most_rows_is_never_one_row(spark):
+    length, shared = 30_000, 2 * prefix_trie.LEG_TURNS
+    rows = [(9, None, "user", "again")] * length + [(4, n, "user", "again") for n in range(shared)]
+    paths = paths_of(spark, rows)
+    assert paths.agg(F.max(F.size("path"))).first()[0] <= prefix_trie.LEG_TURNS
+
+    def node(depth):
+        conv_id, parent = (4 if at <= shared else 9 for at in (depth, depth - 1))
+        saved = 5 * max(0, shared - max(1, depth) + 1)
+        totals = 1 + (depth <= shared), int(depth < length), 1, saved
+        return conv_id, depth, parent if depth else None, *totals
+
+    nodes, endings = prefix_trie.build_trie(paths)
+    assert tuples(nodes, *COLUMNS[:-1]) == in_order(map(node, range(length + 1)))
+    assert tuples(endings, "*") == [(4, shared, [4]), (9, length, [9])]
+
+
 def test_nodes_get_their_texts_back_and_sizes_can_be_any_measure(spark):
     rows = [(1, 0, "user", "a b c"), (2, 0, "user", "a b c"), (2, 1, None, "d")]
     turns = table(spark, rows, SCHEMA)
