@@ -1,6 +1,7 @@
 """Documents as sparse matrices inside tasks, with one column per vocabulary term."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from gradeloom.execution import materialize_measured, task_count
 from gradeloom.operators import sparse
 from gradeloom.operators.blocks import regrouped, whole
-from gradeloom.operators.terms import TermSpec
+
+if TYPE_CHECKING:
+    from gradeloom.operators.terms import TermSpec
 
 # Up to this many terms, a model's coefficients are sent to every executor.
 MAX_MODEL_TERMS = 2_000_000
@@ -28,7 +31,7 @@ def collect_vocabulary(vocabulary: DataFrame) -> pa.Table | None:
     return stored.toArrow().sort_by("term") if n_terms <= MAX_MODEL_TERMS else None
 
 
-def sized_for_passes(docs: DataFrame, specs: Sequence[TermSpec]) -> DataFrame:
+def sized_for_passes(docs: DataFrame, specs: Sequence["TermSpec"]) -> DataFrame:
     """Partition documents so that each task's share is worth a pass and can be cached."""
     characters = docs.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).first()[0] or 0
     per_character = sum(

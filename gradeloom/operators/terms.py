@@ -4,21 +4,32 @@ Documents are rows with ``id`` and ``text``. They are tokenised once for all fol
 are kept per fold, and a fit without a fold is the total minus that fold.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.conventions import FOLDS
-from gradeloom.execution import collect_summary, in_parallel, materialize, union_all
+from gradeloom.execution import (
+    collect_summary,
+    in_parallel,
+    materialize,
+    materialize_measured,
+    union_all,
+)
 from gradeloom.functions.arrays import computed_once
 from gradeloom.functions.text import char_ngrams, word_ngrams, words
-from gradeloom.operators.joins import join_lookup
+from gradeloom.operators.blocks import groups, whole
+from gradeloom.operators.joins import broadcast_limit, join_lookup, row_bytes, split_join
+from gradeloom.operators.term_matrices import count_entries, in_blocks
 
 _BANDS_PER_DOUBLING = 16
+_BATCH_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,10 +46,10 @@ class TermSpec:
     min_docs: int
     max_terms: int | None
 
-    def terms(self) -> Column:
+    def terms(self, text: Column | str = "text") -> Column:
         """Every occurrence of a term in ``text``."""
         ngrams = word_ngrams if self.kind == "word" else char_ngrams
-        return ngrams("text", self.shortest, self.longest)
+        return ngrams(text, self.shortest, self.longest)
 
     def covers(self, term: Column) -> Column:
         """Whether a term of this kind has an allowed length."""
@@ -167,6 +178,34 @@ def fold_vocabulary(docs: DataFrame, spec: TermSpec) -> DataFrame:
     return fold_vocabularies(docs, [spec]).drop("spec")
 
 
+def _weights_in_place(
+    docs: DataFrame, spec: TermSpec, vocabulary: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """``tfidf_weights`` from a vocabulary that goes to the tasks, so that no term is shuffled."""
+    parts = groups(vocabulary.toArrow().sort_by("term"), keys)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {key: (whole(part["term"]), part["idf"].to_numpy()) for key, part in parts}
+    )
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, ["terms"]):
+            for key, part in groups(block, keys):
+                if key not in shared.value:
+                    continue
+                known, idf = shared.value[key]
+                rows, columns, counts = count_entries(part["terms"], known)
+                raw = (1 + np.log(counts)) * idf[columns]
+                weights = raw / np.sqrt(np.bincount(rows, raw * raw))[rows]
+                found = part.drop_columns("terms").take(rows)
+                found = found.append_column("term", known.take(columns))
+                yield from found.append_column("weight", [weights]).to_batches(_BATCH_ROWS)
+
+    texts = docs.groupBy("id", *keys).agg(F.collect_list("text").alias("texts"))
+    terms = F.flatten(F.transform("texts", lambda text: spec.terms(text))).alias("terms")
+    schema = f"{docs.select('id', *keys).schema.toDDL()}, term string, weight double"
+    return texts.select("id", *keys, terms).mapInArrow(weigh, schema)
+
+
 def tfidf_weights(
     docs: DataFrame, spec: TermSpec, vocabulary: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -174,9 +213,12 @@ def tfidf_weights(
 
     With ``keys=["fold"]`` each document uses the vocabulary that was fitted without it.
     """
-    occurrences = docs.select("id", *keys, F.explode(spec.terms()).alias("term"))
     idf = vocabulary.select(*keys, "term", "idf")
-    known = join_lookup(occurrences, idf, [*keys, "term"], "inner")
+    idf, size = materialize_measured(idf, row_bytes(idf.schema))
+    if 0 < size <= broadcast_limit(docs):
+        return _weights_in_place(docs, spec, idf, keys)
+    occurrences = docs.select("id", *keys, F.explode(spec.terms()).alias("term"))
+    known = split_join(occurrences, idf, [*keys, "term"], "inner")
     raw = known.groupBy("id", *keys, "term").agg(F.expr("(1 + ln(count(*))) * max(idf) AS raw"))
     length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id", *keys)))
     return raw.select("id", *keys, "term", (F.col("raw") / length).alias("weight"))
